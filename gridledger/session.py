@@ -16,7 +16,16 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session to UTC and size partition listing to the cluster.
+
+    Listing a day-partitioned table otherwise starts one task per folder;
+    one listing task per core is enough at any table size.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+        str(max(1, spark.sparkContext.defaultParallelism)),
+    )
     return spark
 
 
