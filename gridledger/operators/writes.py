@@ -23,6 +23,9 @@ from gridledger.sources.tables import bounded
 log = logging.getLogger(__name__)
 
 DAY = "day"
+# Up to this many partitions are read by naming their folders; more are read
+# through one listing of the table with a partition filter.
+EXPLICIT_PARTITIONS_MAX = 64
 
 
 def with_partition(schema: T.StructType, name: str, dtype) -> T.StructType:
@@ -35,9 +38,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, column: str
     if column is None:
         return spark.read.schema(schema).parquet(path)
     base = path.rstrip("/")
-    folders = [f"{base}/{column}={v}" for v in values]
-    if not folders:
+    values = list(values)
+    if not values:
         return spark.createDataFrame([], schema)
+    if len(values) > EXPLICIT_PARTITIONS_MAX:
+        return spark.read.schema(schema).parquet(base).where(F.col(column).isin(values))
+    folders = [f"{base}/{column}={v}" for v in values]
     return spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
 
@@ -54,8 +60,17 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
     w.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite", dynamic: bool = False) -> None:
+    """Write a table.  Partitioned writes are rebalanced on the partition columns.
+
+    The rebalance clusters each partition's rows into few files, and adaptive
+    execution splits a partition that is too large across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -73,42 +88,50 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def replace_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame, column: str, touched: list
+    spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame, column: str, touched: list,
+    reads_target: bool = True, may_empty: bool = True,
 ) -> None:
     """Make the partitions ``touched`` hold exactly ``new_rows``.
 
-    ``schema`` includes the partition column.  A touched partition that gets
-    no new rows is rewritten empty, since dynamic overwrite alone would leave
-    its old files in place.
+    ``schema`` includes the partition column.  When ``new_rows`` is computed
+    from the target itself (``reads_target``), it is first written to a
+    staging folder of this run.  A touched partition that gets no new rows
+    is rewritten empty, since dynamic overwrite alone would leave its old
+    files in place; callers whose rewrite can only add rows to each touched
+    partition pass ``may_empty=False``.
     """
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    write_table(conform(new_rows, schema), staging, [column])
-    staged = read_table(spark, staging, schema)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column).parquet(path))
-    present = {r[0] for r in staged.select(column).distinct().collect()}
-    dtype = next(f.dataType for f in schema.fields if f.name == column)
-    for value in touched:
-        if value not in present:
-            empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={_partition_text(value, dtype)}")
-    _remove_own_folder(spark, staging)
-
-
-def _partition_text(value, dtype) -> str:
-    return str(value)
+    rows = conform(new_rows, schema)
+    staging = None
+    if reads_target:
+        staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+        write_table(rows, staging, [column])
+        rows = read_table(spark, staging, schema)
+    write_table(rows, path, [column], dynamic=True)
+    if may_empty:
+        source = read_table(spark, staging, schema) if staging else read_table(spark, path, schema, column, touched)
+        present = {r[0] for r in source.select(column).distinct().collect()}
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+        for value in touched:
+            if value not in present:
+                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    if staging:
+        _remove_own_folder(spark, staging)
 
 
 def existing_partitions(spark: SparkSession, path: str, column: str, values) -> list:
-    """The values whose partition folder exists (a load may touch days the table has never held)."""
+    """The values whose partition folder exists (a load may touch days the table has never held).
+
+    One listing of the table folder answers for all values.
+    """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for v in values:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}={v}")
-        if p.getFileSystem(conf).exists(p):
-            out.append(v)
-    return out
+    root = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{column}="
+    names = {st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
+             if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+    return [v for v in values if str(v) in names]
 
 
 def replace_time_range(
@@ -136,9 +159,7 @@ def replace_time_range(
 
 def replace_periods(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, key: str = "period") -> None:
     """Replace every period present in the batch, whatever its codes; an empty batch changes nothing."""
-    conformed = conform(batch, schema)
-    (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key).parquet(path))
+    write_table(conform(batch, schema), path, [key], dynamic=True)
 
 
 def replace_whole(spark: SparkSession, path: str, schema: T.StructType, new_table: DataFrame) -> None:

@@ -22,6 +22,9 @@ from gridledger.session import new_run_dir
 from gridledger.sources.tables import Tables
 
 DAY = writes.DAY
+# Beyond this many runs of consecutive days, a day set is matched by one
+# bounding range (pushed to the scan) and a hash lookup of the day.
+MAX_RANGES = 16
 REFRESH_FROM = "2025-12-01 00:00:00"
 
 
@@ -41,12 +44,18 @@ def day_ranges(col: str, days) -> Column:
             start = d
         prev = d
     runs.append((start, prev))
-    cond = F.lit(False)
-    for a, b in runs:
+
+    def between(a, b):
         lo = dt.datetime(a.year, a.month, a.day, tzinfo=dt.timezone.utc)
         hi = dt.datetime(b.year, b.month, b.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-        cond = cond | ((F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi)))
-    return cond
+        return (F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi))
+
+    if len(runs) > MAX_RANGES:
+        return between(days[0], days[-1]) & F.col(col).cast("date").isin(days)
+    conds = [between(a, b) for a, b in runs]
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]
 
 
 def collect_days(df: DataFrame, col: str = "day") -> list[dt.date]:
@@ -58,15 +67,9 @@ def _schema_with_day(df: DataFrame) -> T.StructType:
     return writes.with_partition(df.schema, DAY, T.DateType())
 
 
-def store_by_day(df: DataFrame, path: str, ts_col: str, files_per_day: int = 1) -> T.StructType:
-    """Write a fact partitioned by the UTC day of ``ts_col``; returns the stored schema.
-
-    Rows are spread over ``files_per_day`` files per day so that a large day
-    is written by several tasks.
-    """
-    out = df.withColumn(DAY, F.col(ts_col).cast("date"))
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-    writes.write_table(out.repartition(F.col(DAY), salt), path, [DAY])
+def store_by_day(df: DataFrame, path: str, ts_col: str) -> T.StructType:
+    """Write a fact partitioned by the UTC day of ``ts_col``; returns the stored schema."""
+    writes.write_table(df.withColumn(DAY, F.col(ts_col).cast("date")), path, [DAY])
     return _schema_with_day(df)
 
 
@@ -140,7 +143,8 @@ def price_fact_incremental_refresh(spark: SparkSession, tables_dir: str, since:
     if days:
         rebuilt = _price_fact_of(t, t.prices_raw.where(day_ranges("datetime", days)), t.fx_rates_raw)
         writes.replace_partitions(
-            spark, path, schema, rebuilt.withColumn(DAY, F.col("prices_datetime_utc").cast("date")), DAY, days
+            spark, path, schema, rebuilt.withColumn(DAY, F.col("prices_datetime_utc").cast("date")), DAY, days,
+            reads_target=False, may_empty=False,
         )
     return writes.read_table(spark, path, schema).drop(DAY)
 
@@ -177,7 +181,8 @@ def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str =
     if days:
         rebuilt = market_fact(_Subset(t, day_ranges("datetime", days), day_ranges("datetime", days)))
         writes.replace_partitions(
-            spark, path, schema, rebuilt.withColumn(DAY, F.col("generation_datetime_utc").cast("date")), DAY, days
+            spark, path, schema, rebuilt.withColumn(DAY, F.col("generation_datetime_utc").cast("date")), DAY, days,
+            reads_target=False, may_empty=False,
         )
     return writes.read_table(spark, path, schema).drop(DAY)
 
