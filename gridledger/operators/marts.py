@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import month_start, round_half_away, saving_percentage
+from gridledger.functions.columns import month_start
 
 
 def filter_priced_rows(market: DataFrame, since: str = "2019-01-01") -> DataFrame:
@@ -30,20 +30,45 @@ def offpeak_price(market: DataFrame, q: float = 0.3, since: str = "2019-01-01")
     )
 
 
+MICRO = 1_000_000
+
+
+def _div_half_away(a, b):
+    """Integer ``a / b`` rounded half away from zero, for ``b > 0``."""
+    return (F.signum(a) * F.expr(f"(2 * abs({a}) + {b}) div (2 * {b})")).cast("long")
+
+
 def peak_shift_savings(market: DataFrame, q: float = 0.3, min_rows: int = 100, since: str = "2019-01-01") -> DataFrame:
-    """Per month and zone with more than ``min_rows`` rows: mean and percentile cost per GWh and the saving."""
+    """Per month and zone with more than ``min_rows`` rows: mean and percentile cost per GWh and the saving.
+
+    Prices are EUR cents times a four-decimal rate, so every SEK price is a
+    whole number of millionths.  The mean, the percentile and the saving are
+    therefore computed and rounded (half away from zero) in exact integer
+    millionths, and the rounded figures do not depend on summation order.
+    The percentile's interpolation weight is a whole number of tenths for
+    ``q = 0.3``, so ten times the percentile is an integer as well.
+    """
     rows = filter_priced_rows(market, since)
+    micro = F.round(F.col("price_sek_per_mwh") * F.lit(float(MICRO))).cast("long")
     g = rows.groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.avg("price_sek_per_mwh").alias("_m"),
-        F.percentile("price_sek_per_mwh", F.lit(q)).alias("_q"),
+        F.sum(micro).cast("decimal(38,0)").alias("_x"),
+        F.percentile(micro, F.lit(q)).alias("_qd"),
+    )
+    g = g.where(F.col("_n") > F.lit(min_rows)).withColumn(
+        "_y", F.round(F.col("_qd") * F.lit(10.0)).cast("decimal(38,0)")
+    ).withColumn("_n", F.col("_n").cast("decimal(38,0)"))
+    # avg * 1000 * 100 = x / (10 n); percentile * 1000 * 100 = y / 100
+    # saving * 10 = 100 * (10 x - y n) / x
+    saving = F.when(F.col("_x") == 0, F.lit(None)).otherwise(
+        F.signum(F.col("_x")) * _div_half_away("_s", "abs(_x)") / F.lit(10.0)
     )
-    return g.where(F.col("_n") > F.lit(min_rows)).select(
+    return g.withColumn("_s", F.lit(100) * (F.lit(10) * F.col("_x") - F.col("_y") * F.col("_n"))).select(
         "month",
         "bidding_zone_id",
-        round_half_away(F.col("_m") * 1000.0, 2).alias("avg_cost_per_gwh"),
-        round_half_away(F.col("_q") * 1000.0, 2).alias("optimized_cost_per_gwh"),
-        round_half_away(saving_percentage("_m", "_q"), 1).alias("cost_saving_percentage"),
+        (_div_half_away("_x", "(10 * _n)") / F.lit(100.0) + F.lit(0.0)).alias("avg_cost_per_gwh"),
+        (_div_half_away("_y", "100") / F.lit(100.0) + F.lit(0.0)).alias("optimized_cost_per_gwh"),
+        (saving + F.lit(0.0)).cast("double").alias("cost_saving_percentage"),
     )
 
 
