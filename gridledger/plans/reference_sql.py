@@ -481,3 +481,250 @@ SELECT l.utc_start AS datetime, {_TYPE_NAME} AS production_type, l.actual_genera
 FROM long l JOIN bidding_zones z ON l.area_code = z.area_code
 WHERE l.actual_generation_mw IS NOT NULL AND NOT isnan(l.actual_generation_mw)
 """
+
+
+# -- loads: the table after the load ------------------------------------------------------------------
+
+def _ts(text: str) -> str:
+    return f"TIMESTAMPTZ '{text}+00'"
+
+
+_GEN_LONG = f"""
+long AS (
+    UNPIVOT rows ON COLUMNS(* EXCLUDE (utc_start, area_code, extract_id, fetched_at))
+    INTO NAME type_column VALUE mw
+),
+batch AS (
+    SELECT l.utc_start AS datetime, {_TYPE_NAME} AS production_type, l.mw AS actual_generation_mw, z.bidding_zone,
+           win.now AS ingested_at
+    FROM long l JOIN bidding_zones z ON l.area_code = z.area_code, win
+    WHERE l.mw IS NOT NULL AND NOT isnan(l.mw) AND l.utc_start >= win.lo AND l.utc_start < win.hi
+)
+"""
+
+
+def _generation_load(lo: str, hi: str, now: str, newest: str, all_zones: bool) -> str:
+    if newest == "extract":
+        rows = """
+newest AS (
+    SELECT area_code, arg_max(extract_id, (fetched_at, extract_id)) AS eid
+    FROM generation_wide, win WHERE fetched_at <= win.now GROUP BY 1
+),
+rows AS (SELECT w.* FROM generation_wide w JOIN newest n ON w.area_code = n.area_code AND w.extract_id = n.eid),"""
+    else:
+        rows = """
+rows AS (
+    SELECT generation_wide.* FROM generation_wide, win WHERE fetched_at <= win.now
+    QUALIFY row_number() OVER (PARTITION BY area_code, utc_start ORDER BY fetched_at DESC, extract_id DESC) = 1
+),"""
+    zone_cond = "" if all_zones else " AND coalesce(g.bidding_zone IN (SELECT bidding_zone FROM batch), false)"
+    return f"""
+WITH win AS (SELECT {_ts(lo)} AS lo, {_ts(hi)} AS hi, {_ts(now)} AS now),
+{rows}
+{_GEN_LONG}
+SELECT g.* FROM generation_raw g, win
+WHERE NOT (g.datetime >= win.lo AND g.datetime < win.hi{zone_cond})
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+GENERATION_DAILY_LOAD_SQL = _generation_load(
+    "2025-12-28 23:00:00", "2025-12-30 23:00:00", "2025-12-31 14:30:00", "extract", False)
+GENERATION_RANGE_REPLACE_ALL_ZONES_SQL = _generation_load(
+    "2025-12-28 23:00:00", "2025-12-30 23:00:00", "2025-12-31 14:30:00", "extract", True)
+GENERATION_BACKFILL_LOAD_SQL = _generation_load(
+    "2025-11-30 23:00:00", "2025-12-30 23:00:00", "2026-01-01 17:00:00", "row", False)
+
+PRICE_DAILY_LOAD_SQL = f"""
+WITH win AS (SELECT {_ts("2025-12-28 23:00:00")} AS lo, {_ts("2025-12-30 23:00:00")} AS hi,
+                    {_ts("2025-12-31 14:30:00")} AS now),
+newest AS (
+    SELECT area_code, arg_max(extract_id, (fetched_at, extract_id)) AS eid
+    FROM price_extracts, win WHERE fetched_at <= win.now GROUP BY 1
+),
+batch AS (
+    SELECT p.utc_start AS datetime, p.price_eur_mwh, z.bidding_zone, win.now AS ingested_at
+    FROM price_extracts p JOIN newest n ON p.area_code = n.area_code AND p.extract_id = n.eid
+         JOIN bidding_zones z ON p.area_code = z.area_code, win
+    WHERE p.utc_start >= win.lo AND p.utc_start < win.hi
+)
+SELECT g.* FROM prices_raw g, win
+WHERE NOT (g.datetime >= win.lo AND g.datetime < win.hi
+           AND coalesce(g.bidding_zone IN (SELECT bidding_zone FROM batch), false))
+UNION ALL
+SELECT * FROM batch
+"""
+
+_FX_QUOTES = """
+fxq AS (
+    SELECT payload_id, fetched_at,
+           CASE WHEN ok AND regexp_full_match(j->>'date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(j->>'date' AS DATE) END AS date,
+           CASE WHEN ok THEN j->>'base' END AS base,
+           CASE WHEN ok THEN j->>'quote' END AS quote,
+           CASE WHEN ok THEN TRY_CAST(j->>'rate' AS DOUBLE) END AS rate
+    FROM (SELECT payload_id, fetched_at,
+                 CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j,
+                 json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN CAST(body AS JSON) END) = 'OBJECT' AS ok
+          FROM api_payloads WHERE source = 'fx_latest')
+)
+"""
+
+FX_DAILY_LOAD_SQL = f"""
+WITH {_FX_QUOTES},
+latest AS (
+    SELECT * FROM fxq WHERE fetched_at <= {_ts("2025-12-31 17:30:00")}
+    ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+),
+q AS (SELECT date, base, quote, rate FROM latest WHERE date = DATE '2025-12-30')
+SELECT * FROM fx_rates_raw WHERE NOT (date = DATE '2025-12-30' AND EXISTS (SELECT 1 FROM q))
+UNION ALL
+SELECT date, base, quote, rate, {_ts("2025-12-31 17:30:00")} FROM q
+"""
+
+FX_HISTORY_BACKFILL_SQL = f"""
+WITH latest AS (
+    SELECT * FROM api_payloads WHERE source = 'fx_series' AND fetched_at <= {_ts("2025-07-01 18:10:00")}
+    ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), e AS (
+    SELECT unnest(json_extract(CAST(body AS JSON), '$[*]')) AS el FROM latest
+    WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+), t AS (
+    SELECT CASE WHEN regexp_full_match(el->>'date', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN TRY_CAST(el->>'date' AS DATE) END AS date,
+           el->>'base' AS base, el->>'quote' AS quote, TRY_CAST(el->>'rate' AS DOUBLE) AS rate
+    FROM e WHERE json_type(el) = 'OBJECT'
+)
+SELECT * FROM fx_rates_raw
+UNION ALL
+SELECT date, base, quote, rate, {_ts("2025-07-01 18:10:00")} FROM t
+WHERE date IS NOT NULL AND rate IS NOT NULL AND base = 'EUR' AND quote = 'SEK'
+  AND date BETWEEN DATE '2020-01-01' AND DATE '2025-07-01'
+  AND NOT EXISTS (SELECT 1 FROM fx_rates_raw WHERE date < DATE '2024-01-01')
+  AND NOT EXISTS (SELECT 1 FROM fx_rates_raw f WHERE f.date = t.date AND f.base = t.base AND f.quote = t.quote)
+"""
+
+_IPI_ITEMS = """
+items AS (
+    SELECT payload_id, fetched_at, unnest(json_extract(CAST(body AS JSON), '$.data[*]')) AS it
+    FROM api_payloads
+    WHERE source = 'ipi_data' AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+), parsed AS (
+    SELECT payload_id, fetched_at, it->'key'->>0 AS nace_code, it->'key'->>1 AS period,
+           TRY_CAST(it->'values'->>0 AS DOUBLE) AS calendar_adj, TRY_CAST(it->'values'->>1 AS DOUBLE) AS not_adj,
+           TRY_CAST(it->'values'->>2 AS DOUBLE) AS season_adj, TRY_CAST(it->'values'->>3 AS DOUBLE) AS trend,
+           TRY_CAST(it->'values'->>4 AS DOUBLE) AS mom_pct, TRY_CAST(it->'values'->>5 AS DOUBLE) AS yoy_pct
+    FROM items
+)
+"""
+
+IPI_NEW_PERIOD_LOAD_SQL = "WITH " + _LATEST_PERIODS + ", " + _IPI_ITEMS + f"""
+, meta AS (
+    SELECT latest_period FROM polls WHERE fetched_at <= {_ts("2026-01-01 00:00:00")}
+    ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), reply AS (
+    SELECT payload_id FROM api_payloads WHERE source = 'ipi_data' AND fetched_at <= {_ts("2026-01-01 00:00:00")}
+    ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), coded AS (
+    SELECT p.* FROM parsed p JOIN reply r ON p.payload_id = r.payload_id
+    WHERE p.nace_code IN ('28', '29', '29-30')
+), batch AS (
+    SELECT nace_code, period, calendar_adj, not_adj, season_adj, trend, mom_pct, yoy_pct,
+           {_ts("2026-01-01 00:00:00")} AS ingested_at
+    FROM coded
+    WHERE period IN (SELECT DISTINCT period FROM coded WHERE period IS NOT NULL ORDER BY period DESC LIMIT 36)
+      AND (SELECT latest_period FROM meta) <> '2025M08'
+)
+SELECT * FROM ipi_raw WHERE period NOT IN (SELECT period FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+PAYLOAD_QUARANTINE_SQL = """
+WITH p AS (
+    SELECT payload_id, source, json_valid(body) AS valid,
+           CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) END AS top,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+    FROM api_payloads
+), r AS (
+    SELECT payload_id, source,
+        CASE
+            WHEN source = 'fx_latest' THEN
+                CASE WHEN NOT valid OR top <> 'OBJECT' THEN 'invalid_json'
+                     WHEN coalesce(json_type(j->'date') = 'VARCHAR'
+                                   AND regexp_full_match(j->>'date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                   AND json_type(j->'base') = 'VARCHAR' AND json_type(j->'quote') = 'VARCHAR'
+                                   AND json_type(j->'rate') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER'), false)
+                          THEN NULL
+                     ELSE 'missing_field' END
+            WHEN source = 'fx_series' THEN CASE WHEN NOT valid OR top <> 'ARRAY' THEN 'invalid_json' END
+            WHEN source = 'ipi_data' THEN CASE WHEN NOT valid OR top <> 'OBJECT' THEN 'invalid_json' END
+            WHEN source = 'ipi_metadata' THEN
+                CASE WHEN NOT valid OR top <> 'OBJECT' THEN 'invalid_json'
+                     WHEN coalesce(list_contains(json_extract_string(j, '$.variables[*].code'), 'Tid'), false) THEN NULL
+                     ELSE 'missing_field' END
+            ELSE 'unknown_source'
+        END AS reason
+    FROM p
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+LOAD_RERUN_CHECK_SQL = """
+SELECT 'first' AS side, datetime, production_type, actual_generation_mw, bidding_zone
+FROM generation_raw WHERE false
+"""
+
+
+# -- streams: the final table, whatever the arrival order ------------------------------------------------
+
+def _stream_cover(table: str) -> str:
+    return f"""
+units AS (
+    SELECT DISTINCT e.extract_id, e.fetched_at, z.bidding_zone
+    FROM {table} e JOIN bidding_zones z ON e.area_code = z.area_code
+), cover AS (
+    SELECT bidding_zone, CAST(timezone('{TZ}', fetched_at) AS DATE) - d AS day, extract_id, fetched_at
+    FROM units, (VALUES (1), (2)) t(d)
+), win AS (
+    SELECT bidding_zone, day, arg_max(extract_id, (fetched_at, extract_id)) AS eid FROM cover GROUP BY 1, 2
+)
+"""
+
+
+PRICE_EXTRACT_STREAM_INGEST_SQL = "WITH " + _stream_cover("price_extracts") + f"""
+SELECT p.utc_start AS datetime, p.price_eur_mwh, w.bidding_zone, p.fetched_at AS ingested_at
+FROM price_extracts p JOIN bidding_zones z ON p.area_code = z.area_code
+     JOIN win w ON w.bidding_zone = z.bidding_zone AND w.eid = p.extract_id
+               AND w.day = CAST(timezone('{TZ}', p.utc_start) AS DATE)
+"""
+
+GENERATION_EXTRACT_STREAM_INGEST_SQL = "WITH " + _stream_cover("generation_wide") + f"""
+, long AS (
+    UNPIVOT generation_wide ON COLUMNS(* EXCLUDE (utc_start, area_code, extract_id, fetched_at))
+    INTO NAME type_column VALUE mw
+)
+SELECT l.utc_start AS datetime, {_TYPE_NAME} AS production_type, l.mw AS actual_generation_mw, w.bidding_zone,
+       l.fetched_at AS ingested_at
+FROM long l JOIN bidding_zones z ON l.area_code = z.area_code
+     JOIN win w ON w.bidding_zone = z.bidding_zone AND w.eid = l.extract_id
+               AND w.day = CAST(timezone('{TZ}', l.utc_start) AS DATE)
+WHERE l.mw IS NOT NULL AND NOT isnan(l.mw)
+"""
+
+FX_PAYLOAD_STREAM_INGEST_SQL = "WITH " + _FX_QUOTES + f"""
+SELECT date, base, quote, rate, fetched_at AS ingested_at FROM fxq
+WHERE date IS NOT NULL AND date = CAST(timezone('{TZ}', fetched_at) AS DATE) - 1
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+IPI_PAYLOAD_STREAM_INGEST_SQL = "WITH " + _IPI_ITEMS + """
+, coded AS (SELECT * FROM parsed WHERE nace_code IN ('28', '29', '29-30') AND period IS NOT NULL)
+, ranked AS (SELECT *, dense_rank() OVER (PARTITION BY payload_id ORDER BY period DESC) AS rk FROM coded)
+, kept AS (SELECT * FROM ranked WHERE rk <= 36)
+, win AS (SELECT period, arg_max(payload_id, (fetched_at, payload_id)) AS pid FROM kept GROUP BY period)
+SELECT k.nace_code, k.period, k.calendar_adj, k.not_adj, k.season_adj, k.trend, k.mom_pct, k.yoy_pct,
+       k.fetched_at AS ingested_at
+FROM kept k JOIN win w ON k.period = w.period AND k.payload_id = w.pid
+"""
