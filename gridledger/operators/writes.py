@@ -23,6 +23,10 @@ from gridledger.sources.tables import bounded
 log = logging.getLogger(__name__)
 
 DAY = "day"
+# Tables of at least this many bytes are partitioned by day, smaller ones by
+# month, so that partitions are neither tiny nor huge.
+DAY_GRAIN_MIN_BYTES = 64 * 1024 ** 3
+GRAINS = ("day", "month")
 # Up to this many partitions are read by naming their folders; more are read
 # through one listing of the table with a partition filter.
 EXPLICIT_PARTITIONS_MAX = 64
@@ -32,6 +36,55 @@ def with_partition(schema: T.StructType, name: str, dtype) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def choose_grain(spark: SparkSession, source_path: str) -> str:
+    """``day`` for tables of at least ``DAY_GRAIN_MIN_BYTES``, else ``month``."""
+    return "day" if stored_bytes(spark, source_path) >= DAY_GRAIN_MIN_BYTES else "month"
+
+
+def detect_grain(spark: SparkSession, path: str) -> str:
+    """The grain of a stored table, read from its partition folder names."""
+    p, fs = _fs(spark, path)
+    for grain in GRAINS:
+        if fs.exists(p) and any(st.getPath().getName().startswith(f"{grain}=") for st in fs.listStatus(p)):
+            return grain
+    raise ValueError(f"no day or month partitions under {path}")
+
+
+def grain_value(day_col, grain: str):
+    """The partition value (a DATE) of a date column at a grain."""
+    col = F.col(day_col) if isinstance(day_col, str) else day_col
+    return col if grain == "day" else F.trunc(col, "month")
+
+
+def grain_values(days, grain: str) -> list:
+    return sorted({d if grain == "day" else d.replace(day=1) for d in days})
+
+
+def days_of(parts, grain: str) -> list:
+    """Every day inside the given partitions."""
+    import calendar
+    import datetime as dt
+
+    if grain == "day":
+        return sorted(parts)
+    out = []
+    for m in parts:
+        n = calendar.monthrange(m.year, m.month)[1]
+        out.extend(m + dt.timedelta(days=i) for i in range(n))
+    return out
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, column: str | None = None,
                values=None) -> DataFrame:
     """Read a table, or only the partitions ``column=value`` for ``values`` (listing just those folders)."""
@@ -82,9 +135,8 @@ def append_rows(spark: SparkSession, path: str, batch: DataFrame, schema: T.Stru
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def replace_partitions(
@@ -123,9 +175,7 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values) ->
 
     One listing of the table folder answers for all values.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = _fs(spark, path)
     if not fs.exists(root):
         return []
     prefix = f"{column}="
@@ -136,17 +186,19 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values) ->
 
 def replace_time_range(
     spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, lo, hi, touched_days: list,
-    scope: str = "batch",
+    scope: str = "batch", grain: str = DAY,
 ) -> None:
     """Replace ``lo <= datetime < hi`` with the batch, clipped to the window.
 
     With ``scope="batch"`` only the zones present in the batch are replaced;
-    ``scope="all"`` deletes the window in every zone first.  Only the UTC-day
-    partitions that overlap the window are read and rewritten.
+    ``scope="all"`` deletes the window in every zone first.  Only the
+    partitions (of the table's grain) that overlap the window are read and
+    rewritten.
     """
+    parts = grain_values(touched_days, grain)
     in_window = (F.col("datetime") >= lo) & (F.col("datetime") < hi)
-    current = read_table(spark, path, schema, DAY, existing_partitions(spark, path, DAY, touched_days))
-    batch = batch.where(in_window).withColumn(DAY, F.col("datetime").cast("date"))
+    current = read_table(spark, path, schema, grain, existing_partitions(spark, path, grain, parts))
+    batch = batch.where(in_window).withColumn(grain, grain_value(F.col("datetime").cast("date"), grain))
     if scope == "all":
         kept = current.where(~in_window)
     else:
@@ -154,7 +206,7 @@ def replace_time_range(
         kept = current.join(zones, "bidding_zone", "left").where(
             ~(in_window & F.col("_in_batch").isNotNull())
         ).drop("_in_batch")
-    replace_partitions(spark, path, schema, kept.unionByName(batch.select(*kept.columns)), DAY, list(touched_days))
+    replace_partitions(spark, path, schema, kept.unionByName(batch.select(*kept.columns)), grain, parts)
 
 
 def replace_periods(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, key: str = "period") -> None:

@@ -63,19 +63,20 @@ def collect_days(df: DataFrame, col: str = "day") -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def _schema_with_day(df: DataFrame) -> T.StructType:
-    return writes.with_partition(df.schema, DAY, T.DateType())
+def store_by_grain(df: DataFrame, path: str, ts_col: str, grain: str) -> T.StructType:
+    """Write a fact partitioned by the UTC day or month of ``ts_col``; returns the stored schema."""
+    writes.write_table(df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain)), path, [grain])
+    return writes.with_partition(df.schema, grain, T.DateType())
 
 
-def store_by_day(df: DataFrame, path: str, ts_col: str) -> T.StructType:
-    """Write a fact partitioned by the UTC day of ``ts_col``; returns the stored schema."""
-    writes.write_table(df.withColumn(DAY, F.col(ts_col).cast("date")), path, [DAY])
-    return _schema_with_day(df)
+def with_part(df: DataFrame, ts_col: str, grain: str) -> DataFrame:
+    return df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain))
 
 
 # -- generation fact ------------------------------------------------------------------
 
-def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType, t: Tables, since) -> None:
+def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType, t: Tables, since,
+                            grain: str) -> None:
     """Delete the stored rows of every key ingested since ``since`` and rebuild those keys from all raw rows."""
     raw = t.generation_raw
     changed = raw.where(F.col("ingested_at") >= ts_lit(since)).select(
@@ -87,7 +88,8 @@ def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType
     keys_cond = ["datetime", "production_type", "bidding_zone"]
     affected = raw.where(day_ranges("datetime", days)).join(changed, keys_cond, "left_semi")
     rebuilt = facts.generation_fact(staging.stage_generation(affected), t.bidding_zones, t.production_types)
-    stored = writes.read_table(spark, path, schema, DAY, writes.existing_partitions(spark, path, DAY, days))
+    parts = writes.grain_values(days, grain)
+    stored = writes.read_table(spark, path, schema, grain, writes.existing_partitions(spark, path, grain, parts))
     gone = changed.select(
         F.col("datetime").cast("timestamp_ntz").alias("_t"), F.col("production_type").alias("_p"),
         F.col("bidding_zone").alias("_z"),
@@ -98,8 +100,8 @@ def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType
         & stored["bidding_zone_id"].eqNullSafe(gone["_z"]),
         "left_anti",
     )
-    new = kept.unionByName(rebuilt.withColumn(DAY, F.col("generation_datetime_utc").cast("date")))
-    writes.replace_partitions(spark, path, schema, new, DAY, days)
+    new = kept.unionByName(with_part(rebuilt, "generation_datetime_utc", grain))
+    writes.replace_partitions(spark, path, schema, new, grain, parts)
 
 
 def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM) -> DataFrame:
@@ -108,9 +110,10 @@ def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str =
     path = f"{new_run_dir(spark, 'fact_incremental_refresh')}/fct_generation"
     before = t.generation_raw.where(F.col("ingested_at") < ts_lit(since))
     first = facts.generation_fact(staging.stage_generation(before), t.bidding_zones, t.production_types)
-    schema = store_by_day(first, path, "generation_datetime_utc")
-    refresh_generation_fact(spark, path, schema, t, since)
-    return writes.read_table(spark, path, schema).drop(DAY)
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    schema = store_by_grain(first, path, "generation_datetime_utc", grain)
+    refresh_generation_fact(spark, path, schema, t, since, grain)
+    return writes.read_table(spark, path, schema).drop(grain)
 
 
 # -- price fact and market fact (day-local) ---------------------------------------------------
@@ -138,15 +141,17 @@ def price_fact_incremental_refresh(spark: SparkSession, tables_dir: str, since:
     path = f"{new_run_dir(spark, 'price_fact_incremental_refresh')}/fct_prices"
     old = F.col("ingested_at") < ts_lit(since)
     first = _price_fact_of(t, t.prices_raw.where(old), t.fx_rates_raw.where(old))
-    schema = store_by_day(first, path, "prices_datetime_utc")
-    days = touched_days(t, since, with_generation=False)
-    if days:
+    grain = writes.choose_grain(spark, t.path("prices_raw"))
+    schema = store_by_grain(first, path, "prices_datetime_utc", grain)
+    parts = writes.grain_values(touched_days(t, since, with_generation=False), grain)
+    if parts:
+        days = writes.days_of(parts, grain)
         rebuilt = _price_fact_of(t, t.prices_raw.where(day_ranges("datetime", days)), t.fx_rates_raw)
         writes.replace_partitions(
-            spark, path, schema, rebuilt.withColumn(DAY, F.col("prices_datetime_utc").cast("date")), DAY, days,
+            spark, path, schema, with_part(rebuilt, "prices_datetime_utc", grain), grain, parts,
             reads_target=False, may_empty=False,
         )
-    return writes.read_table(spark, path, schema).drop(DAY)
+    return writes.read_table(spark, path, schema).drop(grain)
 
 
 class _Subset:
@@ -176,15 +181,17 @@ def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str =
     path = f"{new_run_dir(spark, 'market_fact_daily_refresh')}/fct_energy_market_hourly"
     old = F.col("ingested_at") < ts_lit(since)
     first = market_fact(_Subset(t, old, old, old))
-    schema = store_by_day(first, path, "generation_datetime_utc")
-    days = touched_days(t, since, with_generation=True)
-    if days:
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    schema = store_by_grain(first, path, "generation_datetime_utc", grain)
+    parts = writes.grain_values(touched_days(t, since, with_generation=True), grain)
+    if parts:
+        days = writes.days_of(parts, grain)
         rebuilt = market_fact(_Subset(t, day_ranges("datetime", days), day_ranges("datetime", days)))
         writes.replace_partitions(
-            spark, path, schema, rebuilt.withColumn(DAY, F.col("generation_datetime_utc").cast("date")), DAY, days,
+            spark, path, schema, with_part(rebuilt, "generation_datetime_utc", grain), grain, parts,
             reads_target=False, may_empty=False,
         )
-    return writes.read_table(spark, path, schema).drop(DAY)
+    return writes.read_table(spark, path, schema).drop(grain)
 
 
 # -- published fact and mart tables ---------------------------------------------------------------
@@ -193,8 +200,9 @@ def market_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The market fact, written once as a day-partitioned table (both marts read it)."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_hourly_fact')}/fct_energy_market_hourly"
-    schema = store_by_day(market_fact(t), path, "generation_datetime_utc")
-    return writes.read_table(spark, path, schema).drop(DAY)
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    schema = store_by_grain(market_fact(t), path, "generation_datetime_utc", grain)
+    return writes.read_table(spark, path, schema).drop(grain)
 
 
 def industry_energy_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.operators import facts, marts, quality, staging, writes
-from gridledger.plans.refresh import store_by_day
+from gridledger.plans.refresh import store_by_grain
 from gridledger.session import new_run_dir
 from gridledger.sources.calendar import date_dimension
 from gridledger.sources.tables import Tables
@@ -40,8 +40,9 @@ def build_models(spark: SparkSession, t: Tables, root: str) -> dict[str, DataFra
     def publish(layer, name, df, kind):
         if kind == "table" and name == "fct_energy_market_hourly":
             path = f"{root}/{layer}/{name}"
-            schema = store_by_day(df, path, "generation_datetime_utc")
-            df = writes.read_table(spark, path, schema).drop("day")
+            grain = writes.choose_grain(spark, t.path("generation_raw"))
+            schema = store_by_grain(df, path, "generation_datetime_utc", grain)
+            df = writes.read_table(spark, path, schema).drop(grain)
             df.createOrReplaceTempView(f"{layer}_{name}")
         else:
             df = writes.materialize(spark, df, root, layer, name, kind)

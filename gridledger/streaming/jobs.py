@@ -60,29 +60,36 @@ def _covered_days(fetched_at, tz: str):
 def _extract_slots(batch: DataFrame, zones: DataFrame, tz: str) -> DataFrame:
     units = attach_zone(batch.select("extract_id", "area_code", "fetched_at").distinct(), zones)
     return units.select(
-        "bidding_zone", F.explode(_covered_days("fetched_at", tz)).alias("day"),
+        "bidding_zone", F.explode(_covered_days("fetched_at", tz)).alias("local_day"),
         F.col("fetched_at").alias("v_time"), F.col("extract_id").alias("v_id"),
     )
 
 
 def _within_cover(rows: DataFrame, tz: str) -> DataFrame:
     fd = local_day("fetched_at", tz)
-    rows = rows.withColumn("day", local_day("utc_start", tz))
-    return rows.where((F.col("day") >= F.date_sub(fd, 2)) & (F.col("day") <= F.date_sub(fd, 1)))
+    rows = rows.withColumn("local_day", local_day("utc_start", tz))
+    return rows.where((F.col("local_day") >= F.date_sub(fd, 2)) & (F.col("local_day") <= F.date_sub(fd, 1)))
 
 
-def price_table(spark: SparkSession, path: str) -> SlotTable:
-    return SlotTable(spark, path, schemas.PRICES_RAW, ["bidding_zone"], "day")
+def _with_local_day(raw: T.StructType) -> T.StructType:
+    return T.StructType(list(raw.fields) + [T.StructField("local_day", T.DateType())])
 
 
-def generation_table(spark: SparkSession, path: str) -> SlotTable:
-    return SlotTable(spark, path, schemas.GENERATION_RAW, ["bidding_zone"], "day")
+def price_table(spark: SparkSession, path: str, grain: str = "day") -> SlotTable:
+    """Prices by (zone, local delivery day), partitioned by that day or its month."""
+    return SlotTable(spark, path, _with_local_day(schemas.PRICES_RAW), ["bidding_zone", "local_day"], grain,
+                     part_from="local_day", hidden=("local_day",))
+
+
+def generation_table(spark: SparkSession, path: str, grain: str = "day") -> SlotTable:
+    return SlotTable(spark, path, _with_local_day(schemas.GENERATION_RAW), ["bidding_zone", "local_day"], grain,
+                     part_from="local_day", hidden=("local_day",))
 
 
 def apply_price_extracts(table: SlotTable, batch: DataFrame, zones: DataFrame, tz: str = TZ) -> None:
     rows = _within_cover(attach_zone(batch, zones), tz).select(
         F.col("utc_start").alias("datetime"), "price_eur_mwh", "bidding_zone",
-        F.col("fetched_at").alias("ingested_at"), "day",
+        F.col("fetched_at").alias("ingested_at"), "local_day",
         F.col("fetched_at").alias("v_time"), F.col("extract_id").alias("v_id"),
     )
     table.apply(rows, _extract_slots(batch, zones, tz))
@@ -92,7 +99,7 @@ def apply_generation_extracts(table: SlotTable, batch: DataFrame, zones: DataFra
     long = attach_zone(drop_missing_readings(unpivot_generation(batch)), zones)
     rows = _within_cover(long, tz).select(
         F.col("utc_start").alias("datetime"), "production_type", "actual_generation_mw", "bidding_zone",
-        F.col("fetched_at").alias("ingested_at"), "day",
+        F.col("fetched_at").alias("ingested_at"), "local_day",
         F.col("fetched_at").alias("v_time"), F.col("extract_id").alias("v_id"),
     )
     table.apply(rows, _extract_slots(batch, zones, tz))
@@ -142,15 +149,21 @@ def _slot_job(spark, source_dir, name, job, make_table, apply, max_files_per_tri
 
 def price_extract_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                                 tz: str = TZ) -> DataFrame:
-    zones = bounded(Tables(spark, tables_dir).bidding_zones)
-    return _slot_job(spark, tables_dir, "price_extracts", "price_extract_stream_ingest", price_table,
+    t = Tables(spark, tables_dir)
+    zones = bounded(t.bidding_zones)
+    grain = writes.choose_grain(spark, t.path("prices_raw"))
+    return _slot_job(spark, tables_dir, "price_extracts", "price_extract_stream_ingest",
+                     lambda s, p: price_table(s, p, grain),
                      lambda t, b: apply_price_extracts(t, b, zones, tz), max_files_per_trigger)
 
 
 def generation_extract_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                                      tz: str = TZ) -> DataFrame:
-    zones = bounded(Tables(spark, tables_dir).bidding_zones)
-    return _slot_job(spark, tables_dir, "generation_wide", "generation_extract_stream_ingest", generation_table,
+    t = Tables(spark, tables_dir)
+    zones = bounded(t.bidding_zones)
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    return _slot_job(spark, tables_dir, "generation_wide", "generation_extract_stream_ingest",
+                     lambda s, p: generation_table(s, p, grain),
                      lambda t, b: apply_generation_extracts(t, b, zones, tz), max_files_per_trigger)
 
 
@@ -228,9 +241,10 @@ def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
         staging.stage_generation(spark.createDataFrame([], schemas.GENERATION_RAW)),
         facts.convert_prices(staging.stage_prices(spark.createDataFrame([], schemas.PRICES_RAW)), fx),
     )
-    fact_schema = writes.with_partition(sample.schema, "day", T.DateType())
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    fact_schema = writes.with_partition(sample.schema, grain, T.DateType())
     fact_path = f"{run}/fct_energy_market_hourly"
-    writes.create_table(spark, fact_path, fact_schema, ["day"])
+    writes.create_table(spark, fact_path, fact_schema, [grain])
 
     g = read_stream(spark, tables_dir, "generation_raw", max_files_per_trigger).withColumn("_src", F.lit("g"))
     p = read_stream(spark, tables_dir, "prices_raw", max_files_per_trigger).withColumn("_src", F.lit("p"))
@@ -239,37 +253,40 @@ def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
     def apply(batch: DataFrame, batch_id: int) -> None:
         gen.append(batch.where(F.col("_src") == "g"), batch_id)
         prices.append(batch.where(F.col("_src") == "p"), batch_id)
-        days = _batch_days(batch)
-        if not days:
+        parts = writes.grain_values(_batch_days(batch), grain)
+        if not parts:
             return
+        days = writes.days_of(parts, grain)
         fact = facts.market_hourly(
             staging.stage_generation(gen.days(days)), facts.convert_prices(staging.stage_prices(prices.days(days)), fx)
-        ).withColumn("day", F.col("generation_datetime_utc").cast("date"))
-        writes.replace_partitions(spark, fact_path, fact_schema, fact, "day", days, reads_target=False,
+        ).withColumn(grain, writes.grain_value(F.col("generation_datetime_utc").cast("date"), grain))
+        writes.replace_partitions(spark, fact_path, fact_schema, fact, grain, parts, reads_target=False,
                                   may_empty=False)
 
     run_to_end(both, apply, f"{run}/checkpoint")
-    return writes.read_table(spark, fact_path, fact_schema).drop("day")
+    return writes.read_table(spark, fact_path, fact_schema).drop(grain)
 
 
 def hourly_generation_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hourly totals per zone; a revised reading replaces the earlier one in its hour."""
-    Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "hourly_generation_stream")
     gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW).create()
     sample = reports.hourly_generation_totals(staging.stage_generation(spark.createDataFrame([], schemas.GENERATION_RAW)))
-    schema = writes.with_partition(sample.schema, "day", T.DateType())
+    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    schema = writes.with_partition(sample.schema, grain, T.DateType())
     path = f"{run}/hourly_generation"
-    writes.create_table(spark, path, schema, ["day"])
+    writes.create_table(spark, path, schema, [grain])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         gen.append(batch, batch_id)
-        days = _batch_days(batch)
-        if not days:
+        parts = writes.grain_values(_batch_days(batch), grain)
+        if not parts:
             return
-        totals = reports.hourly_generation_totals(staging.stage_generation(gen.days(days)))
-        writes.replace_partitions(spark, path, schema, totals.withColumn("day", F.col("hour_start").cast("date")),
-                                  "day", days, reads_target=False, may_empty=False)
+        totals = reports.hourly_generation_totals(staging.stage_generation(gen.days(writes.days_of(parts, grain))))
+        part = writes.grain_value(F.col("hour_start").cast("date"), grain)
+        writes.replace_partitions(spark, path, schema, totals.withColumn(grain, part), grain, parts,
+                                  reads_target=False, may_empty=False)
 
     run_to_end(read_stream(spark, tables_dir, "generation_raw", max_files_per_trigger), apply, f"{run}/checkpoint")
-    return writes.read_table(spark, path, schema).drop("day")
+    return writes.read_table(spark, path, schema).drop(grain)

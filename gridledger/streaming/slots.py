@@ -32,16 +32,23 @@ class SlotTable:
     """A partitioned table whose slots are replaced by the newest version."""
 
     def __init__(self, spark: SparkSession, path: str, row_schema: T.StructType, slot_cols: list[str],
-                 part: str, part_type=T.DateType()):
+                 part: str, part_type=T.DateType(), part_from: str | None = None, hidden=()):
+        """``part_from`` names a DATE column whose day or month (``part``) is the partition."""
         self.spark = spark
         self.path = path
         self.winners_path = f"{path}_winners"
         self.slot_cols = list(slot_cols)
         self.part = part
+        self.part_from = part_from
         self.table_schema = writes.with_partition(row_schema, part, part_type)
         slot_fields = [next(f for f in self.table_schema.fields if f.name == c) for c in self.slot_cols]
         self.winners_table = winners_schema(T.StructType(slot_fields), part, part_type)
-        self.row_cols = [f.name for f in row_schema.fields]
+        self.row_cols = [f.name for f in row_schema.fields if f.name not in hidden]
+
+    def _with_part(self, df: DataFrame) -> DataFrame:
+        if self.part_from is None:
+            return df
+        return df.withColumn(self.part, writes.grain_value(self.part_from, self.part))
 
     def create(self) -> "SlotTable":
         writes.create_table(self.spark, self.path, self.table_schema, [self.part])
@@ -60,6 +67,7 @@ class SlotTable:
         units' rows with the slot, partition and version columns.
         """
         keys = self.slot_cols + [self.part]
+        rows, slots = self._with_part(rows), self._with_part(slots)
         best = slots.groupBy(*keys).agg(F.max(F.struct(*VERSION)).alias("_v")).select(
             *keys, F.col("_v.v_time").alias("v_time"), F.col("_v.v_id").alias("v_id")
         )
