@@ -39,16 +39,16 @@ def local_date(instant: dt.datetime, tz: str) -> dt.date:
 def load_window(now, start=None, end=None, tz: str = "Europe/Stockholm", days: int = 2):
     """Half-open UTC window ``[lo, hi)`` of a load.
 
-    Explicit local dates apply only when both are given; otherwise the window
-    is the ``days`` local days before the local day of ``now``.
+    Explicit local dates apply only when both are given: from local midnight
+    of ``start`` to local midnight of ``end``.  Otherwise the window is the
+    ``days`` * 24 hours before the last local midnight before ``now`` (on a
+    daylight-saving weekend that is not the same as two calendar days).
     """
     if start is not None and end is not None:
-        lo_day = dt.date.fromisoformat(str(start))
-        hi_day = dt.date.fromisoformat(str(end))
-    else:
-        today = local_date(parse_instant(now, tz), tz)
-        lo_day, hi_day = today - dt.timedelta(days=days), today
-    return local_midnight_utc(lo_day, tz), local_midnight_utc(hi_day, tz)
+        return (local_midnight_utc(dt.date.fromisoformat(str(start)), tz),
+                local_midnight_utc(dt.date.fromisoformat(str(end)), tz))
+    hi = local_midnight_utc(local_date(parse_instant(now, tz), tz), tz)
+    return hi - dt.timedelta(hours=24 * days), hi
 
 
 def utc_days(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:
