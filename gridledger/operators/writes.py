@@ -52,13 +52,23 @@ def choose_grain(spark: SparkSession, source_path: str) -> str:
     return "day" if stored_bytes(spark, source_path) >= DAY_GRAIN_MIN_BYTES else "month"
 
 
-def detect_grain(spark: SparkSession, path: str) -> str:
-    """The grain of a stored table, read from its partition folder names."""
+def stored_grain(spark: SparkSession, path: str) -> str | None:
+    """The grain of a stored table, read from its partition folder names (None when it has none)."""
     p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
     for grain in GRAINS:
-        if fs.exists(p) and any(st.getPath().getName().startswith(f"{grain}=") for st in fs.listStatus(p)):
+        if any(n.startswith(f"{grain}=") for n in names):
             return grain
-    raise ValueError(f"no day or month partitions under {path}")
+    return None
+
+
+def detect_grain(spark: SparkSession, path: str) -> str:
+    grain = stored_grain(spark, path)
+    if grain is None:
+        raise ValueError(f"no day or month partitions under {path}")
+    return grain
 
 
 def grain_value(day_col, grain: str):

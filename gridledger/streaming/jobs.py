@@ -220,6 +220,11 @@ class RawMirror:
         return rows.where(day_ranges("datetime", days)).select(*[f.name for f in self.schema.fields])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = writes._fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _batch_days(batch: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in batch.select(F.col("datetime").cast("date").alias("d"))
                   .where(F.col("d").isNotNull()).distinct().collect())
@@ -267,16 +272,25 @@ def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
     return writes.read_table(spark, fact_path, fact_schema).drop(grain)
 
 
-def hourly_generation_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running hourly totals per zone; a revised reading replaces the earlier one in its hour."""
+def hourly_generation_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                             run_dir: str | None = None) -> DataFrame:
+    """Running hourly totals per zone; a revised reading replaces the earlier one in its hour.
+
+    Passing the ``run_dir`` of an earlier run resumes it from its checkpoint.
+    """
     t = Tables(spark, tables_dir)
-    run = new_run_dir(spark, "hourly_generation_stream")
-    gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW).create()
+    run = run_dir or new_run_dir(spark, "hourly_generation_stream")
+    resume = _exists(spark, f"{run}/checkpoint")
+    gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW)
+    if not resume:
+        gen.create()
     sample = reports.hourly_generation_totals(staging.stage_generation(spark.createDataFrame([], schemas.GENERATION_RAW)))
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
+    grain = writes.stored_grain(spark, f"{run}/hourly_generation") or writes.choose_grain(
+        spark, t.path("generation_raw"))
     schema = writes.with_partition(sample.schema, grain, T.DateType())
     path = f"{run}/hourly_generation"
-    writes.create_table(spark, path, schema, [grain])
+    if not resume:
+        writes.create_table(spark, path, schema, [grain])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         gen.append(batch, batch_id)

@@ -64,7 +64,10 @@ class SlotTable:
 
         ``slots`` lists the (slot columns, partition, v_time, v_id) each unit
         covers, also slots where the unit has no rows; ``rows`` holds the
-        units' rows with the slot, partition and version columns.
+        units' rows with the slot, partition and version columns.  A newer
+        unit replaces a slot.  Rows of the unit already stored for a slot
+        (one unit's rows split over batches, or a replayed batch) are merged
+        with what is stored as a set, since one unit holds no row twice.
         """
         keys = self.slot_cols + [self.part]
         rows, slots = self._with_part(rows), self._with_part(slots)
@@ -76,23 +79,24 @@ class SlotTable:
             return
         present = writes.existing_partitions(self.spark, self.winners_path, self.part, parts)
         stored = writes.read_table(self.spark, self.winners_path, self.winners_table, self.part, present)
-        s = stored.select(*keys, F.struct(*VERSION).alias("_stored"))
-        won = best.join(s, keys, "left").where(
-            F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
-        ).drop("_stored")
+        cmp = best.join(stored.select(*keys, F.struct(*VERSION).alias("_stored")), keys, "left")
         # the winning slots of a batch are few (bounded by the batch's units), so they are checked and broadcast
-        won_b = bounded(won)
-        new_rows = rows.join(won_b, keys + VERSION, "left_semi")
+        newer = bounded(cmp.where(F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))).drop("_stored"))
+        same = bounded(cmp.where(F.struct(*VERSION) == F.col("_stored")).drop("_stored"))
+        table_cols = [f.name for f in self.table_schema.fields]
         parts_t = writes.existing_partitions(self.spark, self.path, self.part, parts)
         current = writes.read_table(self.spark, self.path, self.table_schema, self.part, parts_t)
-        kept = current.join(won_b.select(*keys), keys, "left_anti")
-        table_cols = [f.name for f in self.table_schema.fields]
+        touched = newer.select(*keys).unionByName(same.select(*keys))
+        kept = current.join(touched, keys, "left_anti").select(*table_cols)
+        fresh = rows.join(newer, keys + VERSION, "left_semi").select(*table_cols)
+        merged = current.join(same.select(*keys), keys, "left_semi").select(*table_cols).unionByName(
+            rows.join(same, keys + VERSION, "left_semi").select(*table_cols)
+        ).distinct()
         writes.replace_partitions(
-            self.spark, self.path, self.table_schema,
-            kept.select(*table_cols).unionByName(new_rows.select(*table_cols)), self.part, parts,
+            self.spark, self.path, self.table_schema, kept.unionByName(fresh).unionByName(merged), self.part, parts,
         )
-        kept_w = stored.join(won_b.select(*keys), keys, "left_anti")
+        kept_w = stored.join(newer.select(*keys), keys, "left_anti")
         writes.replace_partitions(
             self.spark, self.winners_path, self.winners_table,
-            kept_w.unionByName(won.select(*[f.name for f in self.winners_table.fields])), self.part, parts,
+            kept_w.unionByName(newer.select(*[f.name for f in self.winners_table.fields])), self.part, parts,
         )
