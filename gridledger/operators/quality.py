@@ -68,14 +68,27 @@ def batch_coverage(batch: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def generation_revision_report(raw: DataFrame) -> DataFrame:
-    """Keys delivered more than once, with copy counts, value spread and arrival times."""
+    """Keys delivered more than once, with copy counts, value spread and arrival times.
+
+    Two plain aggregations, first per key and ingestion time, then per key,
+    both combine map-side, so a key re-sent by very many loads never lands
+    whole in one task (a distinct count would ship every ingestion time of a
+    key to one task).
+    """
+    keys = ["datetime", "production_type", "bidding_zone"]
     mw = F.col("actual_generation_mw")
-    g = raw.groupBy("datetime", "production_type", "bidding_zone").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("ingested_at").alias("ingest_count"),
-        F.min(mw).alias("min_mw"),
-        F.max(mw).alias("max_mw"),
-        F.count_if(mw.isNull()).alias("null_count"),
+    per_load = raw.groupBy(*keys, "ingested_at").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(mw).alias("_min"),
+        F.max(mw).alias("_max"),
+        F.count_if(mw.isNull()).alias("_nulls"),
+    )
+    g = per_load.groupBy(*keys).agg(
+        F.sum("_rows").alias("row_count"),
+        F.count("ingested_at").alias("ingest_count"),
+        F.min("_min").alias("min_mw"),
+        F.max("_max").alias("max_mw"),
+        F.sum("_nulls").alias("null_count"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )

@@ -173,6 +173,11 @@ def zone_price_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zone_price_spread_hourly(Tables(spark, tables_dir).prices_raw)
 
 
+def hourly_generation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings and total MW per zone and UTC hour, all production types together."""
+    return reports.hourly_generation_totals(staged_generation(Tables(spark, tables_dir)))
+
+
 def hourly_generation_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_generation_resample(staged_generation(Tables(spark, tables_dir)))
 

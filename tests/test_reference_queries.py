@@ -36,6 +36,7 @@ CASES = {
     "hourly_price_resample": (models.hourly_price_resample, ref.HOURLY_PRICE_RESAMPLE_SQL),
     "zone_price_spread_hourly": (models.zone_price_spread_hourly, ref.ZONE_PRICE_SPREAD_HOURLY_SQL),
     "hourly_generation_resample": (models.hourly_generation_resample, ref.HOURLY_GENERATION_RESAMPLE_SQL),
+    "hourly_generation_totals": (models.hourly_generation_totals, ref.HOURLY_GENERATION_TOTALS_SQL),
     "ipi_null_code_check": (models.ipi_null_code_check, ref.IPI_NULL_CODE_CHECK_SQL),
     "ipi_orphan_code_check": (models.ipi_orphan_code_check, ref.IPI_ORPHAN_CODE_CHECK_SQL),
     "generation_revision_report": (models.generation_revision_report, ref.GENERATION_REVISION_REPORT_SQL),
