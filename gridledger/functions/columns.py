@@ -13,7 +13,7 @@ __all__ = [
     "to_utc", "hour_of_day", "date_label", "time_label", "parse_period", "month_start",
     "utc_day", "hour_start", "fill_default", "saving_percentage", "parse_measure",
     "label_code", "label_description", "flatten_header", "round_half_away",
-    "local_day", "is_iso_date", "micros_between",
+    "local_day", "is_iso_date", "micros_between", "parse_date", "energy_value",
 ]
 
 
@@ -111,3 +111,14 @@ def is_iso_date(text) -> Column:
 
 def micros_between(later, earlier) -> Column:
     return F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))
+
+
+def parse_date(c, strict: bool = True, to: str = "date") -> Column:
+    """Text to DATE (or TIMESTAMP); strict casts fail on bad input, lenient ones give NULL."""
+    col = _c(c)
+    return col.cast(to) if strict else col.try_cast(to)
+
+
+def energy_value(quantity, price) -> Column:
+    """A quantity times a unit price: EUR times a rate, MW times a price, per-MWh times 1000."""
+    return _c(quantity) * _c(price)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import date_label, time_label
+from gridledger.functions.columns import date_label, energy_value, time_label
 from gridledger.sources.tables import bounded
 
 FALLBACK_EUR_SEK = 10.8
@@ -43,7 +43,7 @@ def convert_prices(staged_prices: DataFrame, staged_fx: DataFrame, fallback: flo
         "bidding_zone_id",
         "price_ingested_at",
         "eur_sek_rates",
-        (F.col("price_eur_mwh") * F.coalesce("eur_sek_rates", F.lit(fallback))).alias("price_sek_mwh"),
+        energy_value("price_eur_mwh", F.coalesce("eur_sek_rates", F.lit(fallback))).alias("price_sek_mwh"),
     )
 
 
@@ -68,5 +68,5 @@ def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "production_type",
         "actual_generation_mw",
         "price_sek_per_mwh",
-        (F.col("actual_generation_mw") * F.col("price_sek_per_mwh")).alias("estimated_revenue_sek"),
+        energy_value("actual_generation_mw", "price_sek_per_mwh").alias("estimated_revenue_sek"),
     )

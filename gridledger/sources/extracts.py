@@ -99,3 +99,29 @@ def read_prices(extracts: DataFrame, zones: DataFrame, lo=None, hi=None, zone_li
     if zone_list is not None:
         rows = rows.where(F.col("bidding_zone").isin(list(zone_list)))
     return rows
+
+
+def filter_load_window(df: DataFrame, now, start=None, end=None, tz: str = "Europe/Stockholm", days: int = 2,
+                       col: str = "datetime") -> DataFrame:
+    """Rows inside the half-open load window (see :func:`gridledger.functions.clock.load_window`)."""
+    from gridledger.functions.clock import load_window, ts_lit
+
+    lo, hi = load_window(now, start, end, tz, days)
+    return df.where((F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi)))
+
+
+def stamp_batch(df: DataFrame, ingested_at, columns, zone: str | None = None) -> DataFrame:
+    """Add the zone (when given) and the ingestion instant, and fix the column order."""
+    from gridledger.functions.clock import ts_lit
+
+    if zone is not None:
+        df = df.withColumn("bidding_zone", F.lit(zone))
+    return df.withColumn("ingested_at", ts_lit(ingested_at)).select(*columns)
+
+
+def select_industries(df: DataFrame, codes=("28", "29", "29-30")) -> DataFrame:
+    """Rows of the chosen industry codes, with the six index measures."""
+    return df.where(F.col("nace_code").isin(list(codes))).select(
+        *[c for c in df.columns if c in ("payload_id", "fetched_at", "nace_code", "period")
+          or c in schemas.IPI_MEASURES]
+    )
