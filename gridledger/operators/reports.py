@@ -124,6 +124,27 @@ def capture_price_by_type(market: DataFrame) -> DataFrame:
     )
 
 
+def zone_capture_ratio_monthly(market: DataFrame) -> DataFrame:
+    """Each type's capture price over its zone's mean price in the month (above 1: sells into high prices).
+
+    The zone's mean comes from per-type sums and counts through a window over
+    the per-type rows of one month and zone, which are few.
+    """
+    g = market.groupBy(month_start("date_day").alias("month"), "bidding_zone_id", "production_type").agg(
+        F.sum("actual_generation_mw").alias("_mw"),
+        F.sum("estimated_revenue_sek").alias("_rev"),
+        F.sum("price_sek_per_mwh").alias("_psum"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    zone = Window.partitionBy("month", "bidding_zone_id")
+    capture = F.try_divide(F.col("_rev"), F.col("_mw"))
+    zone_avg = F.sum("_psum").over(zone) / F.sum("_n").over(zone)
+    return g.select(
+        "month", "bidding_zone_id", "production_type", capture.alias("capture_price_sek"),
+        zone_avg.alias("zone_avg_price_sek"),
+    ).withColumn("capture_ratio", F.try_divide("capture_price_sek", "zone_avg_price_sek"))
+
+
 def renewable_share_monthly(fact: DataFrame) -> DataFrame:
     mw = F.col("actual_generation_mw")
     g = fact.groupBy(month_start("generation_datetime_utc").alias("month"), "bidding_zone_id").agg(

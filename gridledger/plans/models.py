@@ -147,6 +147,10 @@ def capture_price_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.capture_price_by_type(market_fact(Tables(spark, tables_dir)))
 
 
+def zone_capture_ratio_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.zone_capture_ratio_monthly(market_fact(Tables(spark, tables_dir)))
+
+
 def renewable_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     staged = staging.stage_generation(t.generation_raw)

@@ -215,6 +215,21 @@ SELECT CAST(date_trunc('month', CAST(date_day AS DATE)) AS DATE) AS month, biddi
 FROM mf GROUP BY 1, 2, 3
 """)
 
+ZONE_CAPTURE_RATIO_MONTHLY_SQL = _q("""
+SELECT month, bidding_zone_id, production_type, capture_price_sek, zone_avg_price_sek,
+       CASE WHEN zone_avg_price_sek = 0 THEN NULL ELSE capture_price_sek / zone_avg_price_sek END AS capture_ratio
+FROM (
+    SELECT t.month, t.bidding_zone_id, t.production_type,
+           CASE WHEN t.mw = 0 THEN NULL ELSE t.rev / t.mw END AS capture_price_sek, z.avg_price AS zone_avg_price_sek
+    FROM (SELECT CAST(date_trunc('month', CAST(date_day AS DATE)) AS DATE) AS month, bidding_zone_id, production_type,
+                 sum(actual_generation_mw) AS mw, sum(estimated_revenue_sek) AS rev
+          FROM mf GROUP BY 1, 2, 3) t
+    JOIN (SELECT CAST(date_trunc('month', CAST(date_day AS DATE)) AS DATE) AS month, bidding_zone_id,
+                 avg(price_sek_per_mwh) AS avg_price
+          FROM mf GROUP BY 1, 2) z
+      ON t.month = z.month AND t.bidding_zone_id = z.bidding_zone_id)
+""")
+
 RENEWABLE_SHARE_MONTHLY_SQL = _q("""
 SELECT month, bidding_zone_id, total_mw, known_mw, renewable_mw,
        CASE WHEN known_mw = 0 THEN NULL ELSE renewable_mw / known_mw END AS renewable_share

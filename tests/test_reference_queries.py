@@ -29,6 +29,7 @@ CASES = {
     "price_ipi_trend": (models.price_ipi_trend, ref.PRICE_IPI_TREND_SQL),
     "zone_revenue_monthly": (models.zone_revenue_monthly, ref.ZONE_REVENUE_MONTHLY_SQL),
     "capture_price_by_type": (models.capture_price_by_type, ref.CAPTURE_PRICE_BY_TYPE_SQL),
+    "zone_capture_ratio_monthly": (models.zone_capture_ratio_monthly, ref.ZONE_CAPTURE_RATIO_MONTHLY_SQL),
     "renewable_share_monthly": (models.renewable_share_monthly, ref.RENEWABLE_SHARE_MONTHLY_SQL),
     "negative_price_hours": (models.negative_price_hours, ref.NEGATIVE_PRICE_HOURS_SQL),
     "daily_price_profile": (models.daily_price_profile, ref.DAILY_PRICE_PROFILE_SQL),
