@@ -136,12 +136,13 @@ def _price_fact_of(t: Tables, prices_raw: DataFrame, fx_raw: DataFrame) -> DataF
     return facts.convert_prices(staging.stage_prices(prices_raw), staging.stage_fx_rates(fx_raw))
 
 
-def price_fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM) -> DataFrame:
+def price_fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM,
+                                   grain: str = "day") -> DataFrame:
+    """Store the SEK price fact by UTC day, then rewrite only the days touched since ``since``."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'price_fact_incremental_refresh')}/fct_prices"
     old = F.col("ingested_at") < ts_lit(since)
     first = _price_fact_of(t, t.prices_raw.where(old), t.fx_rates_raw.where(old))
-    grain = writes.choose_grain(spark, t.path("prices_raw"))
     schema = store_by_grain(first, path, "prices_datetime_utc", grain)
     parts = writes.grain_values(touched_days(t, since, with_generation=False), grain)
     if parts:
@@ -176,12 +177,13 @@ class _Subset:
         return df.where(self._f) if self._f is not None else df
 
 
-def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM) -> DataFrame:
+def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM,
+                              grain: str = "day") -> DataFrame:
+    """Store the market fact by UTC day, then rebuild only the days touched since ``since``."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_fact_daily_refresh')}/fct_energy_market_hourly"
     old = F.col("ingested_at") < ts_lit(since)
     first = market_fact(_Subset(t, old, old, old))
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
     schema = store_by_grain(first, path, "generation_datetime_utc", grain)
     parts = writes.grain_values(touched_days(t, since, with_generation=True), grain)
     if parts:

@@ -331,3 +331,32 @@ def test_payload_quarantine_reasons(spark):
     ], schemas.API_PAYLOADS)
     got = {r["payload_id"]: r["reason"] for r in quality.payload_problems(df).collect()}
     assert got == {1: "invalid_json", 2: "missing_field", 3: None, 4: "missing_field", 5: "unknown_source", 6: None}
+
+
+def test_cursor_moves_only_after_a_load(spark, scratch):
+    target, cursor = f"{scratch}/ipi", f"{scratch}/cursor"
+    at = ts("2024-05-01 00:00:00")
+    loads.import_ipi(spark.createDataFrame([("28", "2024M01", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, at)], schemas.IPI_RAW),
+                     target)
+    writes.create_table(spark, cursor, loads.CURSOR_TABLE)
+    meta = '{"variables": [{"code": "Tid", "text": "month", "values": ["2024M01", "2024M02"]}]}'
+    replies = spark.createDataFrame(
+        [(1, "ipi_metadata", at, meta), (2, "ipi_data", at, "{}")], schemas.API_PAYLOADS)
+    assert not loads.load_new_period(spark, target, cursor, replies, "2024-06-01 00:00:00", "2024M01")
+    assert loads.read_cursor(spark, cursor, "2024M01") == "2024M01"
+    data = '{"data": [{"key": ["29", "2024M02"], "values": ["1", "2", "3", "4", "5", "6"]}]}'
+    replies = spark.createDataFrame(
+        [(1, "ipi_metadata", at, meta), (3, "ipi_data", at, data)], schemas.API_PAYLOADS)
+    assert loads.load_new_period(spark, target, cursor, replies, "2024-06-01 00:00:00", "2024M01")
+    assert loads.read_cursor(spark, cursor, "2024M01") == "2024M02"
+    assert sorted((r["nace_code"], r["period"]) for r in loads.read_ipi(spark, target).collect()) == [
+        ("28", "2024M01"), ("29", "2024M02")]
+    assert not loads.load_new_period(spark, target, cursor, replies, "2024-06-01 00:00:00", "2024M01")
+
+
+def test_missing_time_variable_fails(spark, scratch):
+    at = ts("2024-05-01 00:00:00")
+    replies = spark.createDataFrame([(1, "ipi_metadata", at, '{"variables": []}')], schemas.API_PAYLOADS)
+    writes.create_table(spark, f"{scratch}/cursor", loads.CURSOR_TABLE)
+    with pytest.raises(ValueError):
+        loads.load_new_period(spark, f"{scratch}/ipi", f"{scratch}/cursor", replies, "2024-06-01 00:00:00", "2024M01")
