@@ -21,7 +21,6 @@ from gridledger.plans.models import market_fact
 from gridledger.session import new_run_dir
 from gridledger.sources.tables import Tables
 
-DAY = writes.DAY
 # Beyond this many runs of consecutive days, a day set is matched by one
 # bounding range (pushed to the scan) and a hash lookup of the day.
 MAX_RANGES = 16

@@ -3,8 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridledger import schemas
 from gridledger.functions import clock
