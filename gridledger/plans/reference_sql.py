@@ -372,15 +372,16 @@ GROUP BY 1
 """
 
 ZONE_DAILY_COVERAGE_SQL = """
-WITH days AS (SELECT DISTINCT CAST(timezone('UTC', datetime) AS DATE) AS day FROM generation_raw),
-zones AS (SELECT * FROM (VALUES ('SE1'), ('SE2'), ('SE3'), ('SE4')) z(bidding_zone)),
-counts AS (
+WITH days AS (
+    SELECT day, unnest(['SE1', 'SE2', 'SE3', 'SE4']) AS bidding_zone
+    FROM (SELECT DISTINCT CAST(timezone('UTC', datetime) AS DATE) AS day FROM generation_raw)
+), counts AS (
     SELECT CAST(timezone('UTC', datetime) AS DATE) AS day, bidding_zone, count(*) AS n
     FROM generation_raw GROUP BY 1, 2
 )
-SELECT d.day, z.bidding_zone, coalesce(c.n, 0) AS row_count,
+SELECT d.day, d.bidding_zone, coalesce(c.n, 0) AS row_count,
        CASE WHEN coalesce(c.n, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
-FROM days d CROSS JOIN zones z LEFT JOIN counts c ON c.day = d.day AND c.bidding_zone = z.bidding_zone
+FROM days d LEFT JOIN counts c ON c.day = d.day AND c.bidding_zone = d.bidding_zone
 """
 
 SOURCE_FRESHNESS_CHECK_SQL = """
@@ -504,41 +505,41 @@ def _ts(text: str) -> str:
     return f"TIMESTAMPTZ '{text}+00'"
 
 
-_GEN_LONG = f"""
+def _gen_long(lo: str, hi: str, now: str) -> str:
+    return f"""
 long AS (
     UNPIVOT rows ON COLUMNS(* EXCLUDE (utc_start, area_code, extract_id, fetched_at))
     INTO NAME type_column VALUE mw
 ),
 batch AS (
     SELECT l.utc_start AS datetime, {_TYPE_NAME} AS production_type, l.mw AS actual_generation_mw, z.bidding_zone,
-           win.now AS ingested_at
-    FROM long l JOIN bidding_zones z ON l.area_code = z.area_code, win
-    WHERE l.mw IS NOT NULL AND NOT isnan(l.mw) AND l.utc_start >= win.lo AND l.utc_start < win.hi
+           {_ts(now)} AS ingested_at
+    FROM long l JOIN bidding_zones z ON l.area_code = z.area_code
+    WHERE l.mw IS NOT NULL AND NOT isnan(l.mw) AND l.utc_start >= {_ts(lo)} AND l.utc_start < {_ts(hi)}
 )
 """
 
 
 def _generation_load(lo: str, hi: str, now: str, newest: str, all_zones: bool) -> str:
     if newest == "extract":
-        rows = """
+        rows = f"""
 newest AS (
     SELECT area_code, arg_max(extract_id, (fetched_at, extract_id)) AS eid
-    FROM generation_wide, win WHERE fetched_at <= win.now GROUP BY 1
+    FROM generation_wide WHERE fetched_at <= {_ts(now)} GROUP BY 1
 ),
 rows AS (SELECT w.* FROM generation_wide w JOIN newest n ON w.area_code = n.area_code AND w.extract_id = n.eid),"""
     else:
-        rows = """
+        rows = f"""
 rows AS (
-    SELECT generation_wide.* FROM generation_wide, win WHERE fetched_at <= win.now
+    SELECT * FROM generation_wide WHERE fetched_at <= {_ts(now)}
     QUALIFY row_number() OVER (PARTITION BY area_code, utc_start ORDER BY fetched_at DESC, extract_id DESC) = 1
 ),"""
     zone_cond = "" if all_zones else " AND coalesce(g.bidding_zone IN (SELECT bidding_zone FROM batch), false)"
     return f"""
-WITH win AS (SELECT {_ts(lo)} AS lo, {_ts(hi)} AS hi, {_ts(now)} AS now),
-{rows}
-{_GEN_LONG}
-SELECT g.* FROM generation_raw g, win
-WHERE NOT (g.datetime >= win.lo AND g.datetime < win.hi{zone_cond})
+WITH {rows}
+{_gen_long(lo, hi, now)}
+SELECT g.* FROM generation_raw g
+WHERE NOT (g.datetime >= {_ts(lo)} AND g.datetime < {_ts(hi)}{zone_cond})
 UNION ALL
 SELECT * FROM batch
 """
@@ -551,21 +552,21 @@ GENERATION_RANGE_REPLACE_ALL_ZONES_SQL = _generation_load(
 GENERATION_BACKFILL_LOAD_SQL = _generation_load(
     "2025-11-30 23:00:00", "2025-12-30 23:00:00", "2026-01-01 17:00:00", "row", False)
 
+_LO, _HI, _NOW = _ts("2025-12-28 23:00:00"), _ts("2025-12-30 23:00:00"), _ts("2025-12-31 14:30:00")
+
 PRICE_DAILY_LOAD_SQL = f"""
-WITH win AS (SELECT {_ts("2025-12-28 23:00:00")} AS lo, {_ts("2025-12-30 23:00:00")} AS hi,
-                    {_ts("2025-12-31 14:30:00")} AS now),
-newest AS (
+WITH newest AS (
     SELECT area_code, arg_max(extract_id, (fetched_at, extract_id)) AS eid
-    FROM price_extracts, win WHERE fetched_at <= win.now GROUP BY 1
+    FROM price_extracts WHERE fetched_at <= {_NOW} GROUP BY 1
 ),
 batch AS (
-    SELECT p.utc_start AS datetime, p.price_eur_mwh, z.bidding_zone, win.now AS ingested_at
+    SELECT p.utc_start AS datetime, p.price_eur_mwh, z.bidding_zone, {_NOW} AS ingested_at
     FROM price_extracts p JOIN newest n ON p.area_code = n.area_code AND p.extract_id = n.eid
-         JOIN bidding_zones z ON p.area_code = z.area_code, win
-    WHERE p.utc_start >= win.lo AND p.utc_start < win.hi
+         JOIN bidding_zones z ON p.area_code = z.area_code
+    WHERE p.utc_start >= {_LO} AND p.utc_start < {_HI}
 )
-SELECT g.* FROM prices_raw g, win
-WHERE NOT (g.datetime >= win.lo AND g.datetime < win.hi
+SELECT g.* FROM prices_raw g
+WHERE NOT (g.datetime >= {_LO} AND g.datetime < {_HI}
            AND coalesce(g.bidding_zone IN (SELECT bidding_zone FROM batch), false))
 UNION ALL
 SELECT * FROM batch
@@ -700,8 +701,8 @@ units AS (
     SELECT DISTINCT e.extract_id, e.fetched_at, z.bidding_zone
     FROM {table} e JOIN bidding_zones z ON e.area_code = z.area_code
 ), cover AS (
-    SELECT bidding_zone, CAST(timezone('{TZ}', fetched_at) AS DATE) - d AS day, extract_id, fetched_at
-    FROM units, (VALUES (1), (2)) t(d)
+    SELECT bidding_zone, CAST(timezone('{TZ}', fetched_at) AS DATE) - unnest([1, 2]) AS day, extract_id, fetched_at
+    FROM units
 ), win AS (
     SELECT bidding_zone, day, arg_max(extract_id, (fetched_at, extract_id)) AS eid FROM cover GROUP BY 1, 2
 )
