@@ -191,7 +191,6 @@ def fx_fallback_days(prices_raw: DataFrame, fx_raw: DataFrame) -> DataFrame:
 
 def payload_problems(payloads: DataFrame) -> DataFrame:
     """Every reply with the reason its parser cannot use it (NULL when it passes)."""
-    from gridledger import schemas
     from gridledger.functions.columns import is_iso_date
 
     body, source = F.col("body"), F.col("source")
@@ -209,8 +208,10 @@ def payload_problems(payloads: DataFrame) -> DataFrame:
         & (kind("$.quote") == F.lit("STRING"))
         & (kind("$.rate").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"))
     )
-    variables = F.from_json(body, schemas.IPI_METADATA_JSON)["variables"]
-    has_tid = F.coalesce(F.exists(variables, lambda x: x["code"] == F.lit("Tid")), F.lit(False))
+    variables = F.try_variant_get(v, "$.variables", "array<variant>")
+    has_tid = F.coalesce(
+        F.exists(variables, lambda x: F.try_variant_get(x, "$.code", "string") == F.lit("Tid")), F.lit(False)
+    )
     reason = (
         F.when(source == "fx_latest",
                F.when(~is_obj, F.lit("invalid_json")).when(~F.coalesce(fx_ok, F.lit(False)), F.lit("missing_field")))

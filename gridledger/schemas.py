@@ -128,10 +128,3 @@ TABLES = {
     "nace_labels": NACE_LABELS,
     "api_payloads": API_PAYLOADS,
 }
-
-# Landed reply bodies.  Text fields are read as strings so that a malformed
-# field nulls only itself.
-FX_QUOTE_JSON = "struct<date:string,base:string,quote:string,rate:double>"
-FX_SERIES_JSON = "array<struct<date:string,base:string,quote:string,rate:double>>"
-IPI_DATA_JSON = "struct<data:array<struct<key:array<string>,values:array<string>>>>"
-IPI_METADATA_JSON = "struct<variables:array<struct<code:string,text:string,values:array<string>>>>"

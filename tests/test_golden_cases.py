@@ -358,3 +358,28 @@ def test_missing_time_variable_fails(spark, scratch):
     writes.create_table(spark, f"{scratch}/cursor", loads.CURSOR_TABLE)
     with pytest.raises(ValueError):
         loads.load_new_period(spark, f"{scratch}/ipi", f"{scratch}/cursor", replies, "2024-06-01 00:00:00", "2024M01")
+
+
+def test_malformed_elements_do_not_hide_good_ones(spark):
+    series = _replies(spark, "fx_series", [
+        '[{"date": "2024-01-02", "base": "EUR", "quote": "SEK", "rate": 10.5}, 7,'
+        ' {"date": "2024-01-03", "base": "EUR", "quote": "SEK", "rate": "x"},'
+        ' {"date": "2024-01-04", "base": "EUR", "quote": "SEK"},'
+        ' {"date": "2024-01-05", "base": "EUR", "quote": "SEK", "rate": 10.7}]'])
+    got = [(r["date"], r["rate"]) for r in payloads.parse_fx_series(series).orderBy("date").collect()]
+    assert got == [(dt.date(2024, 1, 2), 10.5), (dt.date(2024, 1, 5), 10.7)]
+    data = _replies(spark, "ipi_data", [
+        '{"data": [{"key": ["29", "2024M03"], "values": ["104.5", 1.5, "..", null]}, 5,'
+        ' {"key": ["28", "2024M04"], "values": ["1"]}]}'])
+    rows = {(r["nace_code"], r["period"]): (r["calendar_adj"], r["not_adj"], r["season_adj"])
+            for r in payloads.parse_ipi(data).collect()}
+    assert rows == {("29", "2024M03"): (104.5, 1.5, None), ("28", "2024M04"): (1.0, None, None),
+                    (None, None): (None, None, None)}
+
+
+def test_latest_period_skips_malformed_variables(spark):
+    meta = _replies(spark, "ipi_metadata", [
+        '{"variables": [{"code": "X", "values": 3}, {"code": "Tid", "values": ["2024M01", "2024M02"]}]}',
+        '{"variables": [{"code": "X", "values": []}]}', "not json"])
+    got = [r["latest_period"] for r in payloads.latest_period(meta).orderBy("payload_id").collect()]
+    assert got == ["2024M02", None, None]
