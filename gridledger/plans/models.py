@@ -90,8 +90,13 @@ def market_hourly_fact_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- marts -------------------------------------------------------------------
 
 def offpeak_savings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cost mart, published as the view ``mart_energy_cost_simulation``."""
-    mart = cost_mart(Tables(spark, tables_dir))
+    """The cost mart in (month, zone) order, published as the view ``mart_energy_cost_simulation``.
+
+    The mart has one row per month and zone, so ordering it is a small sort.
+    """
+    from gridledger.operators.selection import order_series
+
+    mart = order_series(cost_mart(Tables(spark, tables_dir)), ["month", "bidding_zone_id"])
     mart.createOrReplaceTempView("mart_energy_cost_simulation")
     return mart
 
