@@ -56,34 +56,42 @@ def industry_mart(t: Tables) -> DataFrame:
 # -- staging and facts -------------------------------------------------------
 
 def stage_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged generation: one reading per instant, type and zone in UTC, missing readings as 0."""
     return staged_generation(Tables(spark, tables_dir))
 
 
 def stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged prices: every raw row, UTC wall-clock times, missing prices as 0."""
     return staging.stage_prices(Tables(spark, tables_dir).prices_raw)
 
 
 def stage_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rates: every raw row, the rate day as a UTC-midnight timestamp."""
     return staging.stage_fx_rates(Tables(spark, tables_dir).fx_rates_raw)
 
 
 def stage_ipi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged index rows (also the core index fact): every raw row with its period parsed."""
     return staging.stage_ipi(Tables(spark, tables_dir).ipi_raw)
 
 
 def nace_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The industry dimension from the classification labels."""
     return staging.nace_dimension(Tables(spark, tables_dir).nace_labels)
 
 
 def generation_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings with zone and production-type attributes from the lookups."""
     return enriched_generation(Tables(spark, tables_dir))
 
 
 def price_fact_sek(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged price converted to SEK at its UTC day's rate (10.8 without one)."""
     return price_fact(Tables(spark, tables_dir))
 
 
 def market_hourly_fact_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market fact as a lazily computed view (the written form is a separate job)."""
     return market_fact(Tables(spark, tables_dir))
 
 
@@ -102,83 +110,102 @@ def offpeak_savings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offpeak_price_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 30th-percentile SEK price per month and zone over priced fact rows."""
     return marts.offpeak_price(market_fact(Tables(spark, tables_dir), COST_MART_SINCE), since=COST_MART_SINCE)
 
 
 def monthly_energy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly generation, mean SEK price and revenue over all zones."""
     return marts.monthly_energy(market_fact(Tables(spark, tables_dir)))
 
 
 # -- dashboard analytics -----------------------------------------------------
 
 def price_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline SEK price figures over the price fact."""
     return reports.price_kpis(price_fact(Tables(spark, tables_dir)))
 
 
 def price_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean SEK price per zone and month."""
     return reports.price_trend(price_fact(Tables(spark, tables_dir)))
 
 
 def zone_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones ranked by mean SEK price, with the premium over the cheapest zone."""
     return reports.zone_price_ranking(price_fact(Tables(spark, tables_dir)))
 
 
 def generation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each production type's share of all staged generation."""
     t = Tables(spark, tables_dir)
     return reports.generation_mix(staging.stage_generation(t.generation_raw), t.production_types)
 
 
 def savings_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard against off-peak cost per month and zone, with the running gap per zone."""
     return reports.savings_waterfall(cost_mart(Tables(spark, tables_dir)))
 
 
 def savings_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean monthly saving percentage per zone, ranked."""
     return reports.savings_by_zone(cost_mart(Tables(spark, tables_dir)))
 
 
 def price_ipi_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope and correlation of the production index on the monthly price, per industry."""
     return reports.price_ipi_sensitivity(industry_mart(Tables(spark, tables_dir)))
 
 
 def price_ipi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean price beside the mean production index."""
     return reports.price_ipi_trend(industry_mart(Tables(spark, tables_dir)))
 
 
 def zone_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows, generation and revenue per zone and month."""
     return reports.zone_revenue_monthly(market_fact(Tables(spark, tables_dir)))
 
 
 def capture_price_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation-weighted SEK price per production type, zone and month."""
     return reports.capture_price_by_type(market_fact(Tables(spark, tables_dir)))
 
 
 def zone_capture_ratio_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each type's capture price relative to its zone's mean price per month."""
     return reports.zone_capture_ratio_monthly(market_fact(Tables(spark, tables_dir)))
 
 
 def renewable_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewable share of known generation per zone and month."""
     t = Tables(spark, tables_dir)
     staged = staging.stage_generation(t.generation_raw)
     return reports.renewable_share_monthly(facts.enrich_production_type(staged, t.production_types))
 
 
 def negative_price_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced, negative and zero intervals per zone and month, latest price per interval."""
     return reports.negative_price_hours(Tables(spark, tables_dir).prices_raw)
 
 
 def daily_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean latest price by Stockholm hour of day per zone."""
     return reports.daily_price_profile(Tables(spark, tables_dir).prices_raw)
 
 
 def daily_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics of the latest prices per zone."""
     return reports.daily_price_volatility(Tables(spark, tables_dir).prices_raw)
 
 
 def hourly_price_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest prices averaged to UTC hours per zone."""
     return reports.hourly_price_resample(Tables(spark, tables_dir).prices_raw)
 
 
 def zone_price_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instant, the spread between the most and least expensive zones."""
     return reports.zone_price_spread_hourly(Tables(spark, tables_dir).prices_raw)
 
 
@@ -188,28 +215,34 @@ def hourly_generation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_generation_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings averaged to UTC hours per zone and type."""
     return reports.hourly_generation_resample(staged_generation(Tables(spark, tables_dir)))
 
 
 def offpeak_price_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 30th-percentile price per month and zone, for very large groups."""
     return reports.offpeak_price_approx(market_fact(Tables(spark, tables_dir), COST_MART_SINCE), since=COST_MART_SINCE)
 
 
 def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price deciles per zone and month."""
     return reports.price_quantiles_approx(price_fact(Tables(spark, tables_dir)))
 
 
 def distinct_reporting_instants_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting instants per zone and month."""
     return reports.distinct_reporting_instants_approx(Tables(spark, tables_dir).generation_raw)
 
 
 # -- checks and operational reports -----------------------------------------
 
 def ipi_null_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data test: index rows with a NULL industry code."""
     return quality.check_not_null(staging.stage_ipi(Tables(spark, tables_dir).ipi_raw), "nace_code")
 
 
 def ipi_orphan_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data test: index codes missing from the industry dimension."""
     t = Tables(spark, tables_dir)
     orphans = quality.check_relationship(
         staging.stage_ipi(t.ipi_raw), "nace_code", staging.nace_dimension(t.nace_labels), "nace_code"
@@ -218,10 +251,12 @@ def ipi_orphan_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generation_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation keys delivered more than once, with how values changed."""
     return quality.generation_revision_report(Tables(spark, tables_dir).generation_raw)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, threshold_days: int = 5) -> DataFrame:
+    """Rows that arrived more than ``threshold_days`` after their interval, per table, zone, month."""
     t = Tables(spark, tables_dir)
     return quality.late_arrivals(t.generation_raw, "generation_raw", threshold_days).unionByName(
         quality.late_arrivals(t.prices_raw, "prices_raw", threshold_days)
@@ -229,25 +264,30 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, threshold_days: in
 
 
 def price_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local delivery days on which a zone's price grid is incomplete."""
     return quality.price_gap_report(Tables(spark, tables_dir).prices_raw)
 
 
 def unmatched_generation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings without a price at the same instant and zone."""
     t = Tables(spark, tables_dir)
     return quality.unmatched_generation(staging.stage_generation(t.generation_raw), staging.stage_prices(t.prices_raw))
 
 
 def unknown_production_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production-type names the lookup does not know."""
     t = Tables(spark, tables_dir)
     return quality.unknown_production_types(staging.stage_generation(t.generation_raw), t.production_types)
 
 
 def fx_fallback_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price days per month converted with the fallback rate."""
     t = Tables(spark, tables_dir)
     return quality.fx_fallback_days(t.prices_raw, t.fx_rates_raw)
 
 
 def zone_daily_coverage(spark: SparkSession, tables_dir: str, expected_zones=("SE1", "SE2", "SE3", "SE4")) -> DataFrame:
+    """Rows per day for each expected zone, flagging empty days."""
     return quality.zone_daily_coverage(Tables(spark, tables_dir).generation_raw, expected_zones)
 
 
@@ -260,6 +300,7 @@ FRESHNESS_LIMITS = {
 
 
 def source_freshness_check(spark: SparkSession, tables_dir: str, now: str = "2026-01-02 12:00:00") -> DataFrame:
+    """Freshness grade of each raw table at ``now``."""
     t = Tables(spark, tables_dir)
     sources = {name: t.scan(name).select("ingested_at") for name in FRESHNESS_LIMITS}
     return quality.source_freshness(sources, now, FRESHNESS_LIMITS)
@@ -268,33 +309,40 @@ def source_freshness_check(spark: SparkSession, tables_dir: str, now: str = "202
 # -- landed extracts and replies ----------------------------------------------
 
 def generation_extract_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed wide generation extract as long readings with zone and extract identity."""
     t = Tables(spark, tables_dir)
     return _extract_long(t.generation_wide, bounded(t.bidding_zones))
 
 
 def fx_latest_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-rate replies as typed rows."""
     return payloads.parse_fx_latest(Tables(spark, tables_dir).api_payloads)
 
 
 def fx_series_parse(spark: SparkSession, tables_dir: str, start="2020-01-01", end="2025-12-31") -> DataFrame:
+    """History replies as typed daily rows of one pair and range."""
     return payloads.parse_fx_series(Tables(spark, tables_dir).api_payloads, start, end)
 
 
 def ipi_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index data replies as one row per item."""
     return payloads.parse_ipi(Tables(spark, tables_dir).api_payloads).drop("fetched_at")
 
 
 def ipi_latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest published period of each metadata poll."""
     return payloads.latest_period(Tables(spark, tables_dir).api_payloads)
 
 
 def ipi_recent_periods(spark: SparkSession, tables_dir: str, n: int = 36) -> DataFrame:
+    """Every index row of the ``n`` newest periods."""
     from gridledger.operators.selection import latest_n_periods
 
     return latest_n_periods(Tables(spark, tables_dir).ipi_raw, n)
 
 
 def ipi_new_period_detect(spark: SparkSession, tables_dir: str, cursor: str = "2023M11") -> DataFrame:
+    """Metadata polls at which a new period appears, against a moving cursor."""
     from gridledger.operators.selection import detect_new_periods
 
     polls = payloads.latest_period(Tables(spark, tables_dir).api_payloads)
