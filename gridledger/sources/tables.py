@@ -43,10 +43,13 @@ def load_seed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.csv(path, schema=schema, header=True, encoding="UTF-8")
 
 
-def bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast a lookup only after checking that its row count is small.
 
-    Larger inputs are returned unchanged and joined by a shuffle instead.
+    Callers project the lookup to the few columns the join needs first, so
+    ``max_rows`` rows stay a few megabytes (zones and production types are
+    hundreds of rows, rates one row per day).  Larger inputs are returned
+    unchanged and joined by a shuffle instead.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
