@@ -7,7 +7,7 @@ map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import ts_lit
@@ -222,3 +222,31 @@ def payload_problems(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("unknown_source"))
     )
     return payloads.withColumn("reason", reason)
+
+
+def fx_rate_gap_report(fx_raw: DataFrame, base: str = "EUR", quote: str = "SEK") -> DataFrame:
+    """Per month, business days (Monday to Friday) without a rate of the pair, and the longest run of them.
+
+    Days span the first to the last rate date.  Runs of missing business days
+    continue over weekends; a run is counted in the month where it ends.
+    The calendar is bounded by the rate table's date span (one row per day),
+    so ordering it in one window is small.
+    """
+    pair = fx_raw.where((F.col("base") == F.lit(base)) & (F.col("quote") == F.lit(quote)) & F.col("date").isNotNull())
+    span = pair.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day")).where(~F.dayofweek("day").isin(1, 7))
+    rated = pair.select(F.col("date").alias("day")).distinct().withColumn("_rated", F.lit(True))
+    d = days.join(bounded(rated), "day", "left").withColumn("missing", F.col("_rated").isNull()).drop("_rated")
+    order = Window.orderBy("day")
+    d = d.withColumn("_i", F.row_number().over(order)).withColumn(
+        "_run", F.col("_i") - F.row_number().over(Window.partitionBy("missing").orderBy("day"))
+    )
+    runs = d.where("missing").groupBy("_run").agg(F.max("day").alias("day"), F.count(F.lit(1)).alias("run_days"))
+    per_month = d.groupBy(month_start("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("business_days"), F.count_if("missing").alias("missing_days")
+    )
+    longest = runs.groupBy(month_start("day").alias("month")).agg(F.max("run_days").alias("longest_missing_run"))
+    return per_month.join(longest, "month", "left").select(
+        "month", "business_days", "missing_days",
+        F.coalesce("longest_missing_run", F.lit(0)).cast("long").alias("longest_missing_run"),
+    )

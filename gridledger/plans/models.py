@@ -286,6 +286,11 @@ def fx_fallback_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.fx_fallback_days(t.prices_raw, t.fx_rates_raw)
 
 
+def fx_rate_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business days per month without an EUR/SEK rate, and the longest run of them."""
+    return quality.fx_rate_gap_report(Tables(spark, tables_dir).fx_rates_raw)
+
+
 def zone_daily_coverage(spark: SparkSession, tables_dir: str, expected_zones=("SE1", "SE2", "SE3", "SE4")) -> DataFrame:
     """Rows per day for each expected zone, flagging empty days."""
     return quality.zone_daily_coverage(Tables(spark, tables_dir).generation_raw, expected_zones)

@@ -371,6 +371,32 @@ FROM (SELECT DISTINCT CAST(timezone('UTC', datetime) AS DATE) AS day FROM prices
 GROUP BY 1
 """
 
+FX_RATE_GAP_REPORT_SQL = """
+WITH pair AS (SELECT * FROM fx_rates_raw WHERE base = 'EUR' AND quote = 'SEK' AND date IS NOT NULL),
+days AS (
+    SELECT CAST(d AS DATE) AS day
+    FROM (SELECT unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP),
+                                        INTERVAL 1 DAY)) AS d FROM pair)
+    WHERE isodow(d) <= 5
+),
+flagged AS (
+    SELECT day, NOT EXISTS (SELECT 1 FROM pair p WHERE p.date = days.day) AS missing FROM days
+),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY day) - row_number() OVER (PARTITION BY missing ORDER BY day) AS run
+    FROM flagged
+),
+runs AS (SELECT max(day) AS day, count(*) AS run_days FROM numbered WHERE missing GROUP BY run),
+per_month AS (
+    SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS business_days,
+           count(*) FILTER (WHERE missing) AS missing_days
+    FROM flagged GROUP BY 1
+),
+longest AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, max(run_days) AS r FROM runs GROUP BY 1)
+SELECT p.month, p.business_days, p.missing_days, CAST(coalesce(l.r, 0) AS BIGINT) AS longest_missing_run
+FROM per_month p LEFT JOIN longest l ON p.month = l.month
+"""
+
 ZONE_DAILY_COVERAGE_SQL = """
 WITH days AS (
     SELECT day, unnest(['SE1', 'SE2', 'SE3', 'SE4']) AS bidding_zone

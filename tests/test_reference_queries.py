@@ -46,6 +46,7 @@ CASES = {
     "unmatched_generation_report": (models.unmatched_generation_report, ref.UNMATCHED_GENERATION_REPORT_SQL),
     "unknown_production_types": (models.unknown_production_types, ref.UNKNOWN_PRODUCTION_TYPES_SQL),
     "fx_fallback_days": (models.fx_fallback_days, ref.FX_FALLBACK_DAYS_SQL),
+    "fx_rate_gap_report": (models.fx_rate_gap_report, ref.FX_RATE_GAP_REPORT_SQL),
     "zone_daily_coverage": (models.zone_daily_coverage, ref.ZONE_DAILY_COVERAGE_SQL),
     "source_freshness_check": (models.source_freshness_check, ref.SOURCE_FRESHNESS_CHECK_SQL),
     "ipi_recent_periods": (models.ipi_recent_periods, ref.IPI_RECENT_PERIODS_SQL),
