@@ -7,10 +7,12 @@ tables, so that only about the square root of the usual MinHash values has to be
 computed.  Texts that share a table entry are candidates, and only candidates
 whose full shingle sets are similar enough are linked.
 
-Copies with equal sets are reduced to their smallest id first.  Within a table
-entry every text is compared with the entry's smallest one, never all with all;
-further pairs are formed only where that left an entry in several groups, and
-only those which the triangle inequality of the Jaccard distance allows.
+Copies with equal sets are reduced to their smallest id first.  Then every text
+is compared with the smallest one that it shares an entry with, which joins most
+copies at once.  After that, a text is compared with the smallest member of each
+other group in its entries instead of with all members.  Only where the triangle
+inequality of the Jaccard distance leaves a link possible are single members
+compared too, so no link is lost and no group is compared all with all.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.components import connected_components, cut_lineage
@@ -105,6 +107,10 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "head", "id", "shared", (F.col("sum") - F.col("shared")).alias("total"))
 
 
+def _similar(settings: NearDuplicateSettings) -> Column:
+    return F.col("shared") * 100 >= settings.percent * F.col("total")
+
+
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings(), text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """One row per input row: the key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -114,7 +120,6 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     Null, empty and blank texts have no shingles and are linked with nothing.  A
     row whose key is null is kept, in no group.
     """
-    ratio = settings.percent / 100
     source = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     signed = cut_lineage(source.mapInArrow(
         _signatures(settings), "id long, n long, h1 long, h2 long, left array<long>, right array<long>"))
@@ -123,42 +128,50 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
                           .select("h1", "h2", "n", "r.*"))
 
     # a table entry needs a value of the left collection that two texts share: all others stop here
-    left = classes.select("id", "n", F.posexplode("left").alias("i", "a"))
+    left = classes.select("id", F.posexplode("left").alias("i", "a"))
     shared = left.groupBy("i", "a").agg(F.count("*").alias("c")).where("c > 1").drop("c")
-    entries = cut_lineage(left.join(shared, ["i", "a"]).join(classes.select("id", "right"), "id")
-                          .select("id", "n", "i", "a", "right"))
+    entries = left.join(shared, ["i", "a"]).join(classes.select("id", "n", "right"), "id")
     members = entries.select("id", "n", "i", "a", F.posexplode("right").alias("j", "b")).select(
         "id", "n", F.xxhash64("i", "a", "j", "b").alias("entry"))
-    heads = members.groupBy("entry").agg(F.min(F.struct("id", "n")).alias("h"), F.count("*").alias("size")).where("size > 1")
-    filled = members.join(heads, "entry").where("id <> h.id")
-    near_size = F.least("n", "h.n") >= ratio * F.greatest("n", "h.n")
-    pairs = cut_lineage(filled.where(near_size).select(F.col("h.id").alias("head"), "id").distinct())
+    heads = members.groupBy("entry").agg(F.min("id").alias("head"), F.count("*").alias("size")).where("size > 1")
+    members = cut_lineage(members.join(heads, "entry"))
 
-    involved = pairs.select("id").union(pairs.select("head")).distinct()
-    sets = cut_lineage(source.join(involved, "id", "left_semi").mapInArrow(
+    sets = cut_lineage(source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
         _full_sets(settings.shingle), "id long, items array<long>"))
-    compared = cut_lineage(_compare(pairs, sets))
-    similar = F.col("shared") * 100 >= settings.percent * F.col("total")
-    links = compared.where(similar).select(F.col("head").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(links)
-
-    # texts that are not in the group of their entry's head may still be linked with others of the entry
-    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    placed = (compared.join(group_of("id"), "id", "left").join(group_of("head"), "head", "left")
-              .select("head", "id", (1 - F.col("shared") / F.col("total")).alias("distance"),
-                      F.coalesce("id_group", "id").alias("own"), F.coalesce("head_group", "head").alias("heads")))
-    apart = cut_lineage(placed.where("own <> heads"))
-    if not apart.isEmpty():
-        crowded = filled.where("size > 2").select("entry", F.col("h.id").alias("head"), "id")
-        outside = crowded.join(apart, ["head", "id"]).select(
-            "entry", F.col("id").alias("other"), F.col("own").alias("other_own"), F.col("distance").alias("other_distance"))
-        reach = 1 - ratio + 1e-9
-        more = (crowded.join(outside.select("entry").distinct(), "entry", "left_semi").join(placed, ["head", "id"])
-                .join(outside, "entry")
-                .where((F.col("own") != F.col("other_own")) & (F.abs(F.col("distance") - F.col("other_distance")) <= reach))
-                .select(F.least("id", "other").alias("head"), F.greatest("id", "other").alias("id")).distinct())
-        found = _compare(more.join(compared, ["head", "id"], "left_anti"), sets).where(similar)
-        groups = connected_components(cut_lineage(links.union(found.select("head", "id"))))
+    first = members.where("id <> head").groupBy("id").agg(F.min("head").alias("head"))
+    links = cut_lineage(_compare(first, sets).where(_similar(settings)).select("head", "id"))
+    groups = connected_components(links.toDF("a", "b"))
+
+    # texts that share an entry with members of other groups: compare them with those groups' smallest members
+    placed = members.select("entry", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "entry", "id", "n", F.coalesce("component", "id").alias("own"))
+    present = placed.select("entry", F.col("own").alias("head")).distinct()
+    several = present.groupBy("entry").agg(F.count("*").alias("c")).where("c > 1").select("entry")
+    crossing = cut_lineage(placed.join(several, "entry"))
+    across = (crossing.join(crossing.select("entry", F.col("own").alias("head")).distinct(), "entry")
+              .where("own <> head").select("head", "id").distinct())
+    # a group without further members and its only text are one pair, not two
+    alone = groups.select(F.col("component").alias("head")).distinct().withColumn("grouped", F.lit(True))
+    compared = cut_lineage(_compare(
+        across.join(alone, "head", "left").join(alone.toDF("id", "id_grouped"), "id", "left")
+        .where("head < id or grouped or id_grouped").select("head", "id"), sets))
+    links = links.union(compared.where(_similar(settings)).select("head", "id"))
+
+    # further members can be close enough only within the group's radius
+    distance = 1 - F.col("shared") / F.col("total")
+    within = _compare(groups.where("node <> component").select(F.col("component").alias("head"), F.col("node").alias("id")), sets
+                      ).select("head", F.col("id").alias("member"), distance.alias("member_distance"))
+    within = cut_lineage(within)
+    radius = within.groupBy("head").agg(F.max("member_distance").alias("radius"))
+    reach = (100 - settings.percent) / 100 + 1e-9
+    possible = (compared.where(~_similar(settings)).select("head", "id", distance.alias("distance")).join(radius, "head")
+                .where(F.col("distance") <= F.col("radius") + reach))
+    more = (possible.join(crossing.select("entry", "id"), "id")
+            .join(crossing.select("entry", F.col("own").alias("head"), F.col("id").alias("member")), ["entry", "head"])
+            .join(within, ["head", "member"]).where(F.abs(F.col("distance") - F.col("member_distance")) <= reach)
+            .select(F.col("member").alias("head"), "id").distinct())
+    links = links.union(_compare(more, sets).where(_similar(settings)).select("head", "id"))
+    groups = connected_components(links.toDF("a", "b"))
 
     named = classes.select("h1", "h2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))
