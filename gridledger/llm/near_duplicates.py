@@ -8,11 +8,12 @@ computed.  Texts that share a table entry are candidates, and only candidates
 whose full shingle sets are similar enough are linked.
 
 Copies with equal sets are reduced to their smallest id first.  Then every text
-is compared with the smallest one that it shares an entry with, which joins most
-copies at once.  After that, a text is compared with the smallest member of each
-other group in its entries instead of with all members.  Only where the triangle
-inequality of the Jaccard distance leaves a link possible are single members
-compared too, so no link is lost and no group is compared all with all.
+is compared with one other, the one that shares most values of the first
+collection with it, which joins most copies at once.  From there on, groups take
+the place of texts: only the smallest members of groups that meet in a table are
+compared, and single members only where the triangle inequality of the Jaccard
+distance leaves a link possible.  So no link is lost, and no group is compared
+all with all.
 """
 
 from __future__ import annotations
@@ -33,14 +34,14 @@ from gridledger.llm.textblocks import SPACED, blocks, distinct, mix, shingles, w
 class NearDuplicateSettings:
     """``shingle`` words a shingle; link from ``percent`` per cent similarity.
 
-    With 14 values of three MinHashes a side, a pair of exactly 80 % similarity
+    With 20 values of four MinHashes a side, a pair of exactly 80 % similarity
     shares a table entry with probability 0.9999.
     """
 
     shingle: int = 5
     percent: int = 80
-    side: int = 14
-    depth: int = 3
+    side: int = 20
+    depth: int = 4
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -129,49 +130,62 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
 
     # a table entry needs a value of the left collection that two texts share: all others stop here
     left = classes.select("id", F.posexplode("left").alias("i", "a"))
-    shared = left.groupBy("i", "a").agg(F.count("*").alias("c")).where("c > 1").drop("c")
-    entries = left.join(shared, ["i", "a"]).join(classes.select("id", "n", "right"), "id")
-    members = entries.select("id", "n", "i", "a", F.posexplode("right").alias("j", "b")).select(
-        "id", "n", F.xxhash64("i", "a", "j", "b").alias("entry"))
-    heads = members.groupBy("entry").agg(F.min("id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    members = cut_lineage(members.join(heads, "entry"))
-
-    sets = cut_lineage(source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+    heads = left.groupBy("i", "a").agg(F.min("id").alias("head"), F.count("*").alias("c")).where("c > 1").drop("c")
+    shared = cut_lineage(left.join(heads, ["i", "a"]))
+    sets = cut_lineage(source.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
         _full_sets(settings.shingle), "id long, items array<long>"))
-    first = members.where("id <> head").groupBy("id").agg(F.min("head").alias("head"))
-    links = cut_lineage(_compare(first, sets).where(_similar(settings)).select("head", "id"))
+    closest = (shared.where("id <> head").groupBy("id", "head").agg(F.count("*").alias("c"))
+               .groupBy("id").agg(F.max_by("head", F.struct("c", -F.col("head"))).alias("head")))
+    links = cut_lineage(_compare(closest, sets).where(_similar(settings)).select("head", "id"))
     groups = connected_components(links.toDF("a", "b"))
 
-    # texts that share an entry with members of other groups: compare them with those groups' smallest members
-    placed = members.select("entry", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "entry", "id", "n", F.coalesce("component", "id").alias("own"))
-    present = placed.select("entry", F.col("own").alias("head")).distinct()
-    several = present.groupBy("entry").agg(F.count("*").alias("c")).where("c > 1").select("entry")
-    crossing = cut_lineage(placed.join(several, "entry"))
-    across = (crossing.join(crossing.select("entry", F.col("own").alias("head")).distinct(), "entry")
-              .where("own <> head").select("head", "id").distinct())
-    # a group without further members and its only text are one pair, not two
-    alone = groups.select(F.col("component").alias("head")).distinct().withColumn("grouped", F.lit(True))
-    compared = cut_lineage(_compare(
-        across.join(alone, "head", "left").join(alone.toDF("id", "id_grouped"), "id", "left")
-        .where("head < id or grouped or id_grouped").select("head", "id"), sets))
-    links = links.union(compared.where(_similar(settings)).select("head", "id"))
-
-    # further members can be close enough only within the group's radius
+    def entries(groups: DataFrame) -> DataFrame:
+        """(own, id, entry) of every text with a partner: its group and its places in the tables."""
+        grouped = classes.select("id", "right").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+            "id", "right", F.coalesce("component", "id").alias("own"))
+        return shared.select("id", "i", "a").join(grouped, "id").select(
+            "own", "id", "i", "a", F.posexplode("right").alias("j", "b")).select(
+            "own", "id", F.xxhash64("i", "a", "j", "b").alias("entry"))
+
+    # groups that meet in an entry, compared by their smallest members
+    present = entries(groups).select("entry", "own").distinct()
+    mixed = present.groupBy("entry").agg(F.count("*").alias("c")).where("c > 1").select("entry")
+    meeting = cut_lineage(present.join(mixed, "entry"))
+    roots = (meeting.select("entry", F.col("own").alias("head")).join(meeting.select("entry", F.col("own").alias("id")), "entry")
+             .where("head < id").select("head", "id").distinct())
+    compared = cut_lineage(_compare(roots, sets))
+    links = cut_lineage(links.union(compared.where(_similar(settings)).select("head", "id")))
+
+    # other members can be close enough only if they lie far enough from their groups' smallest ones
     distance = 1 - F.col("shared") / F.col("total")
-    within = _compare(groups.where("node <> component").select(F.col("component").alias("head"), F.col("node").alias("id")), sets
-                      ).select("head", F.col("id").alias("member"), distance.alias("member_distance"))
-    within = cut_lineage(within)
-    radius = within.groupBy("head").agg(F.max("member_distance").alias("radius"))
     reach = (100 - settings.percent) / 100 + 1e-9
-    possible = (compared.where(~_similar(settings)).select("head", "id", distance.alias("distance")).join(radius, "head")
-                .where(F.col("distance") <= F.col("radius") + reach))
-    more = (possible.join(crossing.select("entry", "id"), "id")
-            .join(crossing.select("entry", F.col("own").alias("head"), F.col("id").alias("member")), ["entry", "head"])
-            .join(within, ["head", "member"]).where(F.abs(F.col("distance") - F.col("member_distance")) <= reach)
-            .select(F.col("member").alias("head"), "id").distinct())
-    links = links.union(_compare(more, sets).where(_similar(settings)).select("head", "id"))
-    groups = connected_components(links.toDF("a", "b"))
+    inner = groups.where("node <> component").select(F.col("component").alias("head"), F.col("node").alias("id"))
+    off = cut_lineage(_compare(inner, sets).select("id", F.col("head").alias("own"), distance.alias("off")))
+    radius = off.groupBy("own").agg(F.max("off").alias("radius"))
+    joined = connected_components(links.toDF("a", "b"))
+    end = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_end"))
+    open_pairs = cut_lineage(
+        compared.where(~_similar(settings)).select("head", "id", distance.alias("distance"))
+        .join(radius.toDF("head", "head_radius"), "head", "left").join(radius.toDF("id", "id_radius"), "id", "left")
+        .where("head_radius is not null or id_radius is not null")
+        .where(F.col("distance") <= reach + F.coalesce("head_radius", F.lit(0)) + F.coalesce("id_radius", F.lit(0)))
+        .join(end("head"), "head", "left").join(end("id"), "id", "left")
+        .where(F.coalesce("head_end", "head") != F.coalesce("id_end", "id")).select("head", "id", "distance"))
+    if not open_pairs.isEmpty():
+        owners = open_pairs.select(F.explode(F.array("head", "id")).alias("own")).distinct()
+        placed = cut_lineage(entries(groups).join(owners, "own", "left_semi").join(mixed, "entry", "left_semi")
+                             .join(off.select("id", "off"), "id", "left").select(
+                                 "own", "id", "entry", F.coalesce("off", F.lit(0.0)).alias("off")))
+        where = meeting.select("entry", F.col("own").alias("head")).join(
+            meeting.select("entry", F.col("own").alias("id")), "entry")
+        more = (open_pairs.join(where, ["head", "id"])
+                .join(placed.toDF("head", "one", "entry", "one_off"), ["head", "entry"])
+                .join(placed.toDF("id", "other", "entry", "other_off"), ["id", "entry"])
+                .where(F.col("one_off") + F.col("other_off") + reach >= F.col("distance"))
+                .select(F.col("one").alias("head"), F.col("other").alias("id")).distinct())
+        links = links.union(_compare(more, sets).where(_similar(settings)).select("head", "id"))
+        joined = connected_components(links.toDF("a", "b"))
+    groups = joined
 
     named = classes.select("h1", "h2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))
