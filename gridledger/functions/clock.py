@@ -41,14 +41,13 @@ def load_window(now, start=None, end=None, tz: str = "Europe/Stockholm", days: i
 
     Explicit local dates apply only when both are given: from local midnight
     of ``start`` to local midnight of ``end``.  Otherwise the window is the
-    ``days`` * 24 hours before the last local midnight before ``now`` (on a
-    daylight-saving weekend that is not the same as two calendar days).
+    ``days`` local days before that of ``now``, which are 23, 24 or 25 hours long.
     """
     if start is not None and end is not None:
         return (local_midnight_utc(dt.date.fromisoformat(str(start)), tz),
                 local_midnight_utc(dt.date.fromisoformat(str(end)), tz))
-    hi = local_midnight_utc(local_date(parse_instant(now, tz), tz), tz)
-    return hi - dt.timedelta(hours=24 * days), hi
+    today = local_date(parse_instant(now, tz), tz)
+    return local_midnight_utc(today - dt.timedelta(days=days), tz), local_midnight_utc(today, tz)
 
 
 def utc_days(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:

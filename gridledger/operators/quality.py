@@ -235,7 +235,7 @@ def fx_rate_gap_report(fx_raw: DataFrame, base: str = "EUR", quote: str = "SEK")
     pair = fx_raw.where((F.col("base") == F.lit(base)) & (F.col("quote") == F.lit(quote)) & F.col("date").isNotNull())
     span = pair.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day")).where(~F.dayofweek("day").isin(1, 7))
-    rated = pair.select(F.col("date").alias("day")).distinct().withColumn("_rated", F.lit(True))
+    rated = pair.where("rate is not null").select(F.col("date").alias("day")).distinct().withColumn("_rated", F.lit(True))
     d = days.join(bounded(rated), "day", "left").withColumn("missing", F.col("_rated").isNull()).drop("_rated")
     order = Window.orderBy("day")
     d = d.withColumn("_i", F.row_number().over(order)).withColumn(

@@ -7,7 +7,7 @@ never on the facts themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import hour_of_day, hour_start, month_start
@@ -30,8 +30,13 @@ def price_trend(prices: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(column: str) -> Column:
+    """A mean that doesn't depend on the order of rows, so that equal means share a rank."""
+    return F.avg(F.col(column).cast("decimal(30,12)")).cast("double")
+
+
 def zone_price_ranking(prices: DataFrame) -> DataFrame:
-    per_zone = prices.groupBy("bidding_zone_id").agg(F.avg("price_sek_mwh").alias("avg_price_sek"))
+    per_zone = prices.groupBy("bidding_zone_id").agg(exact_mean("price_sek_mwh").alias("avg_price_sek"))
     everything = Window.partitionBy()
     return per_zone.select(
         "bidding_zone_id",
@@ -73,7 +78,7 @@ def savings_waterfall(cost_mart: DataFrame) -> DataFrame:
 def savings_by_zone(cost_mart: DataFrame) -> DataFrame:
     per_zone = cost_mart.groupBy("bidding_zone_id").agg(
         F.count("cost_saving_percentage").alias("month_count"),
-        F.avg("cost_saving_percentage").alias("avg_saving_percentage"),
+        exact_mean("cost_saving_percentage").alias("avg_saving_percentage"),
     )
     return per_zone.withColumn(
         "saving_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("avg_saving_percentage")))

@@ -32,13 +32,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a bare local session, as in tests) is a
-    fresh folder created and registered as the checkpoint directory.
+    Only a local session that names none, as in tests, gets a fresh folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="gridledger-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -39,7 +39,7 @@ def drop_missing_readings(df: DataFrame, col: str = "actual_generation_mw") -> D
 def attach_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Map area codes to bidding zones (exact match); areas without a zone are dropped."""
     lookup = zones.select("area_code", "bidding_zone").where(F.col("area_code").isNotNull())
-    return df.join(F.broadcast(lookup), "area_code", "inner")
+    return df.join(lookup, "area_code", "inner")
 
 
 def generation_extract_long(wide: DataFrame, zones: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def newest_extract_per_area(extracts: DataFrame, not_after=None) -> DataFrame:
         .agg(F.max(F.struct("fetched_at", "extract_id")).alias("w"))
         .select("area_code", F.col("w.extract_id").alias("extract_id"))
     )
-    return extracts.join(F.broadcast(winners), ["area_code", "extract_id"], "left_semi")
+    return extracts.join(winners, ["area_code", "extract_id"], "left_semi")
 
 
 def newest_row_per_instant(extracts: DataFrame, not_after=None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over landed files.
 
-Sources are read with ``readStream`` from a folder, taking the files whose
-names start with the table's name, so a landing folder that receives one
-file per load works unchanged.  ``trigger(availableNow=True)`` processes
+Sources are read with ``readStream`` from everything in a folder whose name
+starts with the table's name: one file, one file per load, or a dataset folder
+of part files.  ``trigger(availableNow=True)`` processes
 what has landed and stops; the same code runs continuously with a
 processing-time trigger.
 """
@@ -25,15 +25,19 @@ from gridledger.sources.tables import Tables, bounded
 from gridledger.streaming.slots import SlotTable
 
 TZ = "Europe/Stockholm"
+#: Files that one batch takes unless a job says otherwise.
+BATCH_FILES = 256
 IPI_CODES = ("28", "29", "29-30")
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table landing in ``folder`` (names starting with ``name``)."""
-    r = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    """Stream one table's Parquet files and dataset folders in ``folder`` (names starting with ``name``).
+
+    A batch takes at most ``max_files_per_trigger`` files (``BATCH_FILES`` by
+    default); further files wait for the next batch.
+    """
+    r = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
+    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_end(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -130,7 +134,8 @@ def fx_table(spark: SparkSession, path: str) -> SlotTable:
 def apply_fx_replies(table: SlotTable, batch: DataFrame, tz: str = TZ) -> None:
     """A quote is stored only when dated the day before the local date of its fetch."""
     q = replies.parse_fx_latest(batch)
-    accepted = q.where(F.col("date").isNotNull() & (F.col("date") == F.date_sub(local_day("fetched_at", tz), 1)))
+    accepted = q.where(F.col("date").isNotNull() & (F.col("date") == F.date_sub(local_day("fetched_at", tz), 1))
+                       & replies.complete_quote())
     rows = accepted.select(
         "date", "base", "quote", "rate", F.col("fetched_at").alias("ingested_at"),
         F.trunc("date", "month").alias("month"),

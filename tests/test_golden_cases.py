@@ -58,8 +58,8 @@ def test_dedupe_tie_prefers_larger_reading_null_as_zero(spark):
 
 
 @pytest.mark.parametrize("now,lo,hi", [
-    ("2024-04-01 14:30:00", "2024-03-29 22:00:00", "2024-03-31 22:00:00"),
-    ("2024-10-28 14:30:00", "2024-10-25 23:00:00", "2024-10-27 23:00:00"),
+    ("2024-04-01 14:30:00", "2024-03-29 23:00:00", "2024-03-31 22:00:00"),
+    ("2024-10-28 14:30:00", "2024-10-25 22:00:00", "2024-10-27 23:00:00"),
 ])
 def test_default_load_window(now, lo, hi):
     assert clock.load_window(now) == (ts(lo), ts(hi))
