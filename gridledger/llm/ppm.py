@@ -159,7 +159,7 @@ def _trie(order: int, keys: list[np.ndarray], uses: list[np.ndarray], uses_total
             rest.append(np.zeros(len(context)))
             leave_on.append(np.zeros(len(context)))
         seen = (context, total, kinds, missing)
-    return ByteTrie(order, keys, plain, count, contexts, leave, rest, leave_on, -float(np.log10(257 - len(keys[0]))))
+    return ByteTrie(order, keys, plain, count, contexts, leave, rest, leave_on, -float(np.log10(256 - len(keys[0]))))
 
 
 class _Predictor:
