@@ -8,12 +8,11 @@ computed.  Texts that share a table entry are candidates, and only candidates
 whose full shingle sets are similar enough are linked.
 
 Copies with equal sets are reduced to their smallest id first.  Then every text
-is compared with one other, the one that shares most values of the first
-collection with it, which joins most copies at once.  From there on, groups take
-the place of texts: only the smallest members of groups that meet in a table are
-compared, and single members only where the triangle inequality of the Jaccard
-distance leaves a link possible.  So no link is lost, and no group is compared
-all with all.
+is compared with one other, the smallest one that it shares most values of the
+first collection with, which joins most copies at once; a second such step joins
+the groups so found.  Only texts of groups that are still apart are then paired
+in the tables, each pair once, and a sketch of their MinHash values sets aside
+the pairs that are far below the asked similarity.
 """
 
 from __future__ import annotations
@@ -61,6 +60,7 @@ def _signatures(settings: NearDuplicateSettings):
             sizes = np.zeros(len(batch), dtype=np.int64)
             content = np.zeros((len(batch), 2), dtype=np.uint64)
             tables = np.zeros((len(batch), 2 * settings.side), dtype=np.uint64)
+            sketch = np.zeros((len(batch), -(-count // 16)), dtype=np.uint64)
             for first, sets in _shingle_sets(batch.column(1), settings.shingle):
                 n = np.array([len(s) for s in sets])
                 sizes[first : first + len(sets)] = n
@@ -75,13 +75,16 @@ def _signatures(settings: NearDuplicateSettings):
                     low = np.minimum.reduceat((values ^ masks[k]) * factors[k], starts)
                     at = k // settings.depth
                     tables[rows, at] = mix(tables[rows, at] * np.uint64(0x9E3779B97F4A7C15) + low)
+                    sketch[rows, k // 16] |= (mix(low) & np.uint64(15)) << np.uint64(4 * (k % 16))
             flat = tables.view(np.int64)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * settings.side
             halves = [pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(h).ravel()))
                       for h in (flat[:, : settings.side], flat[:, settings.side :])]
+            places = np.arange(len(batch) + 1, dtype=np.int32) * sketch.shape[1]
+            halves.append(pa.ListArray.from_arrays(places, pa.array(sketch.view(np.int64).ravel())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *[pa.array(c) for c in content.view(np.int64).T.copy()], *halves],
-                ["id", "n", "h1", "h2", "left", "right"])
+                ["id", "n", "h1", "h2", "left", "right", "sketch"])
 
     return sign
 
@@ -112,6 +115,46 @@ def _similar(settings: NearDuplicateSettings) -> Column:
     return F.col("shared") * 100 >= settings.percent * F.col("total")
 
 
+def _closest(shared: DataFrame) -> DataFrame:
+    """(head, id): for each text of ``shared(i, a, id, own)``, the text of another group that leads most of its values."""
+    heads = shared.groupBy("i", "a").agg(F.min(F.struct("own", "id")).alias("first"))
+    return (shared.join(heads, ["i", "a"]).where("own <> first.own")
+            .groupBy("id", F.col("first.id").alias("head")).agg(F.count("*").alias("c"))
+            .groupBy("id").agg(F.max_by("head", F.struct("c", -F.col("head"))).alias("head")).select("head", "id"))
+
+
+def _sketch_differences(settings: NearDuplicateSettings) -> Column:
+    """How many MinHash values of the rows ``x`` and ``y`` differ in their four stored bits."""
+    total = F.lit(0)
+    for k in range(-(-2 * settings.side * settings.depth // 16)):
+        bits = F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
+def _open_pairs(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """(head, id): texts of different groups that share a table entry, each pair once.
+
+    A pair is found at the first value of the left collection that it shares.
+    ``common`` is how many of a text's ``n`` shingles occur in other groups too; no
+    intersection can be larger.
+    Pairs whose sketches differ by five standard deviations more than those of
+    linked texts do are left out, which costs less than one link in a million.
+    """
+    share, count = settings.percent / 100, 2 * settings.side * settings.depth
+    limit = count * (1 - share) + 5 * (count * share * (1 - share)) ** 0.5
+    x, y = texts.alias("x"), texts.alias("y")
+    return x.join(y, (F.col("x.i") == F.col("y.i")) & (F.col("x.a") == F.col("y.a"))
+                  & (F.col("x.own") < F.col("y.own"))
+                  & (F.least("x.common", "y.common") * (100 + settings.percent)
+                     >= (F.col("x.n") + F.col("y.n")) * settings.percent)
+                  & (_sketch_differences(settings) <= limit)
+                  & F.arrays_overlap("x.right", "y.right")
+                  & ~F.arrays_overlap("x.before", "y.before")).select(F.col("x.id").alias("head"), F.col("y.id").alias("id"))
+
+
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings(), text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """One row per input row: the key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -123,69 +166,39 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     """
     source = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     signed = cut_lineage(source.mapInArrow(
-        _signatures(settings), "id long, n long, h1 long, h2 long, left array<long>, right array<long>"))
+        _signatures(settings), "id long, n long, h1 long, h2 long, left array<long>, right array<long>, sketch array<long>"))
     usable = signed.where("n > 0 and id is not null")
-    classes = cut_lineage(usable.groupBy("h1", "h2", "n").agg(F.min(F.struct("id", "left", "right")).alias("r"))
+    classes = cut_lineage(usable.groupBy("h1", "h2", "n").agg(F.min(F.struct("id", "left", "right", "sketch")).alias("r"))
                           .select("h1", "h2", "n", "r.*"))
 
     # a table entry needs a value of the left collection that two texts share: all others stop here
     left = classes.select("id", F.posexplode("left").alias("i", "a"))
-    heads = left.groupBy("i", "a").agg(F.min("id").alias("head"), F.count("*").alias("c")).where("c > 1").drop("c")
-    shared = cut_lineage(left.join(heads, ["i", "a"]))
+    met = left.groupBy("i", "a").agg(F.count("*").alias("c")).where("c > 1").drop("c")
+    shared = cut_lineage(left.join(met, ["i", "a"]))
     sets = cut_lineage(source.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
         _full_sets(settings.shingle), "id long, items array<long>"))
-    closest = (shared.where("id <> head").groupBy("id", "head").agg(F.count("*").alias("c"))
-               .groupBy("id").agg(F.max_by("head", F.struct("c", -F.col("head"))).alias("head")))
-    links = cut_lineage(_compare(closest, sets).where(_similar(settings)).select("head", "id"))
-    groups = connected_components(links.toDF("a", "b"))
 
-    def entries(groups: DataFrame) -> DataFrame:
-        """(own, id, entry) of every text with a partner: its group and its places in the tables."""
-        grouped = classes.select("id", "right").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "id", "right", F.coalesce("component", "id").alias("own"))
-        return shared.select("id", "i", "a").join(grouped, "id").select(
-            "own", "id", "i", "a", F.posexplode("right").alias("j", "b")).select(
-            "own", "id", F.xxhash64("i", "a", "j", "b").alias("entry"))
-
-    # groups that meet in an entry, compared by their smallest members
-    present = entries(groups).select("entry", "own").distinct()
-    mixed = present.groupBy("entry").agg(F.count("*").alias("c")).where("c > 1").select("entry")
-    meeting = cut_lineage(present.join(mixed, "entry"))
-    roots = (meeting.select("entry", F.col("own").alias("head")).join(meeting.select("entry", F.col("own").alias("id")), "entry")
-             .where("head < id").select("head", "id").distinct())
-    compared = cut_lineage(_compare(roots, sets))
-    links = cut_lineage(links.union(compared.where(_similar(settings)).select("head", "id")))
-
-    # other members can be close enough only if they lie far enough from their groups' smallest ones
-    distance = 1 - F.col("shared") / F.col("total")
-    reach = (100 - settings.percent) / 100 + 1e-9
-    inner = groups.where("node <> component").select(F.col("component").alias("head"), F.col("node").alias("id"))
-    off = cut_lineage(_compare(inner, sets).select("id", F.col("head").alias("own"), distance.alias("off")))
-    radius = off.groupBy("own").agg(F.max("off").alias("radius"))
-    joined = connected_components(links.toDF("a", "b"))
-    end = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"{name}_end"))
-    open_pairs = cut_lineage(
-        compared.where(~_similar(settings)).select("head", "id", distance.alias("distance"))
-        .join(radius.toDF("head", "head_radius"), "head", "left").join(radius.toDF("id", "id_radius"), "id", "left")
-        .where("head_radius is not null or id_radius is not null")
-        .where(F.col("distance") <= reach + F.coalesce("head_radius", F.lit(0)) + F.coalesce("id_radius", F.lit(0)))
-        .join(end("head"), "head", "left").join(end("id"), "id", "left")
-        .where(F.coalesce("head_end", "head") != F.coalesce("id_end", "id")).select("head", "id", "distance"))
-    if not open_pairs.isEmpty():
-        owners = open_pairs.select(F.explode(F.array("head", "id")).alias("own")).distinct()
-        placed = cut_lineage(entries(groups).join(owners, "own", "left_semi").join(mixed, "entry", "left_semi")
-                             .join(off.select("id", "off"), "id", "left").select(
-                                 "own", "id", "entry", F.coalesce("off", F.lit(0.0)).alias("off")))
-        where = meeting.select("entry", F.col("own").alias("head")).join(
-            meeting.select("entry", F.col("own").alias("id")), "entry")
-        more = (open_pairs.join(where, ["head", "id"])
-                .join(placed.toDF("head", "one", "entry", "one_off"), ["head", "entry"])
-                .join(placed.toDF("id", "other", "entry", "other_off"), ["id", "entry"])
-                .where(F.col("one_off") + F.col("other_off") + reach >= F.col("distance"))
-                .select(F.col("one").alias("head"), F.col("other").alias("id")).distinct())
-        links = links.union(_compare(more, sets).where(_similar(settings)).select("head", "id"))
-        joined = connected_components(links.toDF("a", "b"))
-    groups = joined
+    def apart(groups: DataFrame) -> DataFrame:
+        """The rows of ``shared``, with their group, whose value also occurs in another group."""
+        owned = shared.join(groups.toDF("id", "component"), "id", "left").select(
+            "i", "a", "id", F.coalesce("component", "id").alias("own"))
+        mixed = owned.groupBy("i", "a").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+        return cut_lineage(owned.join(mixed.select("i", "a"), ["i", "a"]))
+
+    links = cut_lineage(_compare(_closest(shared.withColumn("own", F.col("id"))), sets)
+                        .where(_similar(settings)).select("head", "id"))
+    between = apart(connected_components(links.toDF("a", "b")))
+    links = cut_lineage(links.union(_compare(_closest(between), sets).where(_similar(settings)).select("head", "id")))
+    between = apart(connected_components(links.toDF("a", "b")))
+    items = sets.join(between.select("id", "own").distinct(), "id").select("id", "own", F.explode("items").alias("item"))
+    spread = items.groupBy("item").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+    able = (items.join(spread, "item").groupBy("id").agg(F.count("*").alias("common")).join(classes, "id")
+            .where(F.col("common") * 100 >= F.col("n") * settings.percent))
+    texts = between.join(able, "id").select(
+        "i", "a", "id", "own", "n", "common", "right", "sketch", F.slice("left", 1, F.col("i")).alias("before"))
+    pairs = cut_lineage(_open_pairs(texts, settings))
+    links = links.union(_compare(pairs, sets).where(_similar(settings)).select("head", "id"))
+    groups = connected_components(links.toDF("a", "b"))
 
     named = classes.select("h1", "h2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))
