@@ -11,8 +11,11 @@ Copies with equal sets are reduced to their smallest id first.  Then every text
 is compared with one other, the smallest one that it shares most values of the
 first collection with, which joins most copies at once; a second such step joins
 the groups so found.  Only texts of groups that are still apart are then paired
-in the tables, each pair once, and a sketch of their MinHash values sets aside
-the pairs that are far below the asked similarity.
+in the tables, each pair once.  Two small summaries set aside pairs below the
+asked similarity before their full sets are compared: a bitmap with the parity of
+the shingles that fall on each bit, whose differing bits can't outnumber the
+shingles that only one text has, and, for texts too long for it, a sketch of the
+MinHash values.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ from gridledger.llm.components import connected_components, cut_lineage
 from gridledger.llm.textblocks import SPACED, blocks, distinct, mix, shingles, word_hashes
 
 
+#: Bits of the parity bitmap of a text's shingles: sharp up to about as many shingles, and never wrong beyond.
+BITMAP = 1024
+
+
 @dataclass(frozen=True)
 class NearDuplicateSettings:
     """``shingle`` words a shingle; link from ``percent`` per cent similarity.
@@ -93,17 +100,23 @@ def _full_sets(size: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in _shingle_sets(batch.column(1), size):
-                values = np.concatenate(sets).view(np.int64)
-                offsets = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
+                values = np.concatenate(sets)
+                sizes = np.array([len(s) for s in sets])
+                offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                bit = np.repeat(np.arange(len(sets)) * BITMAP, sizes) + (values % np.uint64(BITMAP)).astype(np.int64)
+                parity = np.packbits(np.bincount(bit, minlength=len(sets) * BITMAP) % 2 == 1).view(np.int64)
+                places = np.arange(len(sets) + 1, dtype=np.int32) * (BITMAP // 64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.ListArray.from_arrays(offsets, pa.array(values))],
-                    ["id", "items"])
+                    [batch.column(0).slice(first, len(sets)), pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64))),
+                     pa.ListArray.from_arrays(places, pa.array(parity))],
+                    ["id", "items", "parity"])
 
     return build
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(head, id, shared, total): sizes of the intersection and union of each pair's full sets."""
+    sets = sets.select("id", "items")
     members = pairs.join(sets, "id")
     both = members.join(sets.select(F.col("id").alias("head"), F.col("items").alias("head_items")), "head")
     shared = F.size(F.array_intersect("items", "head_items"))
@@ -134,12 +147,22 @@ def _sketch_differences(settings: NearDuplicateSettings) -> Column:
     return total
 
 
+def _parity_differences() -> Column:
+    """In how many bits the parity bitmaps of ``x`` and ``y`` differ: at most the shingles that only one of them has."""
+    total = F.lit(0)
+    for k in range(BITMAP // 64):
+        total = total + F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k]))
+    return total
+
+
 def _open_pairs(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """(head, id): texts of different groups that share a table entry, each pair once.
 
     A pair is found at the first value of the left collection that it shares.
     ``common`` is how many of a text's ``n`` shingles occur in other groups too; no
     intersection can be larger.
+    Shingles that only one of two linked texts has are at most (100 - percent) of
+    (100 + percent) parts of both sizes together.
     Pairs whose sketches differ by five standard deviations more than those of
     linked texts do are left out, which costs less than one link in a million.
     """
@@ -150,6 +173,8 @@ def _open_pairs(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
                   & (F.col("x.own") < F.col("y.own"))
                   & (F.least("x.common", "y.common") * (100 + settings.percent)
                      >= (F.col("x.n") + F.col("y.n")) * settings.percent)
+                  & (_parity_differences() * (100 + settings.percent)
+                     <= (F.col("x.n") + F.col("y.n")) * (100 - settings.percent))
                   & (_sketch_differences(settings) <= limit)
                   & F.arrays_overlap("x.right", "y.right")
                   & ~F.arrays_overlap("x.before", "y.before")).select(F.col("x.id").alias("head"), F.col("y.id").alias("id"))
@@ -176,7 +201,7 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     met = left.groupBy("i", "a").agg(F.count("*").alias("c")).where("c > 1").drop("c")
     shared = cut_lineage(left.join(met, ["i", "a"]))
     sets = cut_lineage(source.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _full_sets(settings.shingle), "id long, items array<long>"))
+        _full_sets(settings.shingle), "id long, items array<long>, parity array<long>"))
 
     def apart(groups: DataFrame) -> DataFrame:
         """The rows of ``shared``, with their group, whose value also occurs in another group."""
@@ -193,9 +218,10 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     items = sets.join(between.select("id", "own").distinct(), "id").select("id", "own", F.explode("items").alias("item"))
     spread = items.groupBy("item").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     able = (items.join(spread, "item").groupBy("id").agg(F.count("*").alias("common")).join(classes, "id")
+            .join(sets.select("id", "parity"), "id")
             .where(F.col("common") * 100 >= F.col("n") * settings.percent))
     texts = between.join(able, "id").select(
-        "i", "a", "id", "own", "n", "common", "right", "sketch", F.slice("left", 1, F.col("i")).alias("before"))
+        "i", "a", "id", "own", "n", "common", "right", "sketch", "parity", F.slice("left", 1, F.col("i")).alias("before"))
     pairs = cut_lineage(_open_pairs(texts, settings))
     links = links.union(_compare(pairs, sets).where(_similar(settings)).select("head", "id"))
     groups = connected_components(links.toDF("a", "b"))
