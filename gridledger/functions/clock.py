@@ -63,7 +63,3 @@ def ts_lit(instant) -> Column:
         instant = parse_instant(instant)
     micros = (instant - EPOCH) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
-
-
-def date_lit(day) -> Column:
-    return F.lit(str(day)).cast("date")

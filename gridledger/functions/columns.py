@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "to_utc", "hour_of_day", "date_label", "time_label", "parse_period", "month_start",
-    "utc_day", "hour_start", "fill_default", "saving_percentage", "parse_measure",
-    "label_code", "label_description", "flatten_header", "round_half_away",
-    "local_day", "is_iso_date", "micros_between", "parse_date", "energy_value",
+    "hour_start", "fill_default", "label_code", "label_description", "flatten_header",
+    "local_day", "is_iso_date", "micros_between", "energy_value",
 ]
 
 
@@ -44,10 +43,6 @@ def time_label(ts) -> Column:
     return F.date_format(_c(ts), "HH:mm")
 
 
-def utc_day(ts) -> Column:
-    return _c(ts).cast("date")
-
-
 def month_start(c) -> Column:
     """First day of the month of a date, timestamp or ``yyyy-MM-dd`` text, as DATE."""
     return F.trunc(_c(c).cast("date"), "month")
@@ -73,16 +68,6 @@ def fill_default(c, value) -> Column:
     return F.coalesce(_c(c), F.lit(value))
 
 
-def saving_percentage(mean, offpeak) -> Column:
-    """(mean - offpeak) / mean * 100, NULL when the mean is 0."""
-    return F.try_divide(_c(mean) - _c(offpeak), _c(mean)) * F.lit(100.0)
-
-
-def parse_measure(values, i: int) -> Column:
-    """Position ``i`` of a text array as a double; junk or a short array gives NULL."""
-    return F.get(_c(values), i).try_cast("double")
-
-
 def label_code(label) -> Column:
     """Text before the first space, or the whole label."""
     return F.split_part(_c(label), F.lit(" "), F.lit(1))
@@ -98,13 +83,6 @@ def flatten_header(parts) -> Column:
     return F.trim(F.concat_ws(" - ", F.filter(_c(parts), lambda p: p != F.lit(""))))
 
 
-def round_half_away(c, places: int) -> Column:
-    """Round half away from zero; ``+ 0.0`` turns -0.0 into 0.0."""
-    k = float(10 ** places)
-    x = _c(c)
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(k) + F.lit(0.5)) / F.lit(k) + F.lit(0.0)
-
-
 def is_iso_date(text) -> Column:
     return _c(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -113,12 +91,6 @@ def micros_between(later, earlier) -> Column:
     return F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))
 
 
-def parse_date(c, strict: bool = True, to: str = "date") -> Column:
-    """Text to DATE (or TIMESTAMP); strict casts fail on bad input, lenient ones give NULL."""
-    col = _c(c)
-    return col.cast(to) if strict else col.try_cast(to)
-
-
 def energy_value(quantity, price) -> Column:
     """A quantity times a unit price: EUR times a rate, MW times a price, per-MWh times 1000."""
     return _c(quantity) * _c(price)

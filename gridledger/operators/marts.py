@@ -30,7 +30,8 @@ def offpeak_price(market: DataFrame, q: float = 0.3, since: str = "2019-01-01")
     )
 
 
-MICRO = 1_000_000
+#: Parts of a SEK that prices are counted in: fine enough for every decimal that a double price carries.
+PARTS = 10 ** 10
 
 
 def _div_half_away(a, b):
@@ -41,24 +42,23 @@ def _div_half_away(a, b):
 def peak_shift_savings(market: DataFrame, q: float = 0.3, min_rows: int = 100, since: str = "2019-01-01") -> DataFrame:
     """Per month and zone with more than ``min_rows`` rows: mean and percentile cost per GWh and the saving.
 
-    Prices are EUR cents times a four-decimal rate, so every SEK price is a
-    whole number of millionths.  The mean, the percentile and the saving are
-    therefore computed and rounded (half away from zero) in exact integer
-    millionths, and the rounded figures do not depend on summation order.
+    Prices are counted in whole ten-billionths.  The mean, the percentile and
+    the saving are computed in exact integers and rounded once (half away from
+    zero), so the figures do not depend on summation order.
     The percentile's interpolation weight is a whole number of tenths for
     ``q = 0.3``, so ten times the percentile is an integer as well.
     """
     rows = filter_priced_rows(market, since)
-    micro = F.round(F.col("price_sek_per_mwh") * F.lit(float(MICRO))).cast("long")
+    parts = F.round(F.col("price_sek_per_mwh") * F.lit(float(PARTS))).cast("long")
     g = rows.groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(micro).cast("decimal(38,0)").alias("_x"),
-        F.percentile(micro, F.lit(q)).alias("_qd"),
+        F.sum(parts.cast("decimal(18,0)")).cast("decimal(38,0)").alias("_x"),
+        F.percentile(parts, F.lit(q)).alias("_qd"),
     )
     g = g.where(F.col("_n") > F.lit(min_rows)).withColumn(
         "_y", F.round(F.col("_qd") * F.lit(10.0)).cast("decimal(38,0)")
     ).withColumn("_n", F.col("_n").cast("decimal(38,0)"))
-    # avg * 1000 * 100 = x / (10 n); percentile * 1000 * 100 = y / 100
+    # avg * 1000 * 100 = x / (100000 n); percentile * 1000 * 100 = y / 1000000
     # saving * 10 = 100 * (10 x - y n) / x
     saving = F.when(F.col("_x") == 0, F.lit(None)).otherwise(
         F.signum(F.col("_x")) * _div_half_away("_s", "abs(_x)") / F.lit(10.0)
@@ -66,8 +66,8 @@ def peak_shift_savings(market: DataFrame, q: float = 0.3, min_rows: int = 100, s
     return g.withColumn("_s", F.lit(100) * (F.lit(10) * F.col("_x") - F.col("_y") * F.col("_n"))).select(
         "month",
         "bidding_zone_id",
-        (_div_half_away("_x", "(10 * _n)") / F.lit(100.0) + F.lit(0.0)).alias("avg_cost_per_gwh"),
-        (_div_half_away("_y", "100") / F.lit(100.0) + F.lit(0.0)).alias("optimized_cost_per_gwh"),
+        (_div_half_away("_x", "(100000 * _n)") / F.lit(100.0) + F.lit(0.0)).alias("avg_cost_per_gwh"),
+        (_div_half_away("_y", "1000000") / F.lit(100.0) + F.lit(0.0)).alias("optimized_cost_per_gwh"),
         (saving + F.lit(0.0)).cast("double").alias("cost_saving_percentage"),
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +13,6 @@ def order_series(df: DataFrame, keys) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
-def union_zones(frames) -> DataFrame:
-    """Concatenate per-zone batches by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), list(frames))
-
-
 def latest_n_periods(df: DataFrame, n: int = 36, col: str = "period") -> DataFrame:
     """All rows of the ``n`` greatest distinct non-NULL periods (ordinary text order).
 

@@ -23,13 +23,10 @@ from gridledger.sources.tables import bounded
 log = logging.getLogger(__name__)
 
 DAY = "day"
-# Tables of at least this many bytes are partitioned by day, smaller ones by
-# month, so that partitions are neither tiny nor huge.
-DAY_GRAIN_MIN_BYTES = 64 * 1024 ** 3
 GRAINS = ("day", "month")
-# Up to this many partitions are read by naming their folders; more are read
-# through one listing of the table with a partition filter.
-EXPLICIT_PARTITIONS_MAX = 64
+# Partitions of new reading-time tables.  Pass ``grain="day"`` where a month of
+# the table is more than a load should rewrite.
+DEFAULT_GRAIN = "month"
 
 
 def with_partition(schema: T.StructType, name: str, dtype) -> T.StructType:
@@ -42,16 +39,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    p, fs = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def choose_grain(spark: SparkSession, source_path: str) -> str:
-    """``day`` for tables of at least ``DAY_GRAIN_MIN_BYTES``, else ``month``."""
-    return "day" if stored_bytes(spark, source_path) >= DAY_GRAIN_MIN_BYTES else "month"
-
-
 def stored_grain(spark: SparkSession, path: str) -> str | None:
     """The grain of a stored table, read from its partition folder names (None when it has none)."""
     p, fs = _fs(spark, path)
@@ -97,17 +84,9 @@ def days_of(parts, grain: str) -> list:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, column: str | None = None,
                values=None) -> DataFrame:
-    """Read a table, or only the partitions ``column=value`` for ``values`` (listing just those folders)."""
-    if column is None:
-        return spark.read.schema(schema).parquet(path)
-    base = path.rstrip("/")
-    values = list(values)
-    if not values:
-        return spark.createDataFrame([], schema)
-    if len(values) > EXPLICIT_PARTITIONS_MAX:
-        return spark.read.schema(schema).parquet(base).where(F.col(column).isin(values))
-    folders = [f"{base}/{column}={v}" for v in values]
-    return spark.read.schema(schema).option("basePath", base).parquet(*folders)
+    """Read a table, or only the partitions ``column=value`` for ``values``, by a partition filter."""
+    table = spark.read.schema(schema).parquet(path)
+    return table if column is None else table.where(F.col(column).isin(list(values)))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -116,8 +95,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_by=None) -> None:
-    """Create an empty table with this schema."""
-    w = spark.createDataFrame([], schema).write.mode("errorifexists")
+    """Create an empty table with this schema, unless the table is there already."""
+    w = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

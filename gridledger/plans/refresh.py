@@ -21,40 +21,17 @@ from gridledger.plans.models import market_fact
 from gridledger.session import new_run_dir
 from gridledger.sources.tables import Tables
 
-# Beyond this many runs of consecutive days, a day set is matched by one
-# bounding range (pushed to the scan) and a hash lookup of the day.
-MAX_RANGES = 16
 REFRESH_FROM = "2025-12-01 00:00:00"
 
 
 def day_ranges(col: str, days) -> Column:
-    """``col`` falls on one of ``days`` (UTC), as a disjunction of half-open instant ranges.
-
-    Consecutive days merge into one range, and plain range comparisons reach
-    the Parquet reader as pushed filters.
-    """
+    """``col`` falls on one of ``days`` (UTC): a bounding range, which reaches the Parquet reader, and a lookup of the day."""
     days = sorted(set(days))
     if not days:
         return F.lit(False)
-    runs, start, prev = [], days[0], days[0]
-    for d in days[1:]:
-        if d != prev + dt.timedelta(days=1):
-            runs.append((start, prev))
-            start = d
-        prev = d
-    runs.append((start, prev))
-
-    def between(a, b):
-        lo = dt.datetime(a.year, a.month, a.day, tzinfo=dt.timezone.utc)
-        hi = dt.datetime(b.year, b.month, b.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-        return (F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi))
-
-    if len(runs) > MAX_RANGES:
-        return between(days[0], days[-1]) & F.col(col).cast("date").isin(days)
-    conds = [between(a, b) for a, b in runs]
-    while len(conds) > 1:
-        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
-    return conds[0]
+    first, last = (dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) for d in (days[0], days[-1]))
+    return ((F.col(col) >= ts_lit(first)) & (F.col(col) < ts_lit(last + dt.timedelta(days=1)))
+            & F.col(col).cast("date").isin(days))
 
 
 def collect_days(df: DataFrame, col: str = "day") -> list[dt.date]:
@@ -103,13 +80,13 @@ def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType
     writes.replace_partitions(spark, path, schema, new, grain, parts)
 
 
-def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM) -> DataFrame:
+def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM,
+                             grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
     """Build the generation fact from rows ingested before ``since``, store it, then refresh it."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'fact_incremental_refresh')}/fct_generation"
     before = t.generation_raw.where(F.col("ingested_at") < ts_lit(since))
     first = facts.generation_fact(staging.stage_generation(before), t.bidding_zones, t.production_types)
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
     schema = store_by_grain(first, path, "generation_datetime_utc", grain)
     refresh_generation_fact(spark, path, schema, t, since, grain)
     return writes.read_table(spark, path, schema).drop(grain)
@@ -197,11 +174,10 @@ def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str =
 
 # -- published fact and mart tables ---------------------------------------------------------------
 
-def market_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market fact, written once as a day-partitioned table (both marts read it)."""
+def market_hourly_fact(spark: SparkSession, tables_dir: str, grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
+    """The market fact, written once as a table partitioned by ``grain`` (both marts read it)."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_hourly_fact')}/fct_energy_market_hourly"
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
     schema = store_by_grain(market_fact(t), path, "generation_datetime_utc", grain)
     return writes.read_table(spark, path, schema).drop(grain)
 

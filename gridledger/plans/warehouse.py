@@ -40,7 +40,7 @@ def build_models(spark: SparkSession, t: Tables, root: str) -> dict[str, DataFra
     def publish(layer, name, df, kind):
         if kind == "table" and name == "fct_energy_market_hourly":
             path = f"{root}/{layer}/{name}"
-            grain = writes.choose_grain(spark, t.path("generation_raw"))
+            grain = writes.DEFAULT_GRAIN
             schema = store_by_grain(df, path, "generation_datetime_utc", grain)
             df = writes.read_table(spark, path, schema).drop(grain)
             df.createOrReplaceTempView(f"{layer}_{name}")

@@ -15,10 +15,6 @@ from gridledger import schemas
 EXTRACT_ID_COLUMNS = ["utc_start", "area_code", "extract_id", "fetched_at"]
 
 
-def production_type_columns(wide: DataFrame) -> list[str]:
-    return [c for c in wide.columns if c not in EXTRACT_ID_COLUMNS]
-
-
 def unpivot_generation(wide: DataFrame, id_cols=EXTRACT_ID_COLUMNS) -> DataFrame:
     """Wide to long: one row per instant and production-type column.
 
@@ -101,15 +97,6 @@ def read_prices(extracts: DataFrame, zones: DataFrame, lo=None, hi=None, zone_li
     return rows
 
 
-def filter_load_window(df: DataFrame, now, start=None, end=None, tz: str = "Europe/Stockholm", days: int = 2,
-                       col: str = "datetime") -> DataFrame:
-    """Rows inside the half-open load window (see :func:`gridledger.functions.clock.load_window`)."""
-    from gridledger.functions.clock import load_window, ts_lit
-
-    lo, hi = load_window(now, start, end, tz, days)
-    return df.where((F.col(col) >= ts_lit(lo)) & (F.col(col) < ts_lit(hi)))
-
-
 def stamp_batch(df: DataFrame, ingested_at, columns, zone: str | None = None) -> DataFrame:
     """Add the zone (when given) and the ingestion instant, and fix the column order."""
     from gridledger.functions.clock import ts_lit

@@ -38,11 +38,6 @@ def scan_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
-def load_seed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A UTF-8 CSV lookup with a header row."""
-    return spark.read.csv(path, schema=schema, header=True, encoding="UTF-8")
-
-
 def bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast a lookup only after checking that its row count is small.
 

@@ -144,8 +144,9 @@ def apply_fx_replies(table: SlotTable, batch: DataFrame, tz: str = TZ) -> None:
     table.apply(rows, rows.select("date", "month", "v_time", "v_id"))
 
 
-def _slot_job(spark, source_dir, name, job, make_table, apply, max_files_per_trigger=None, with_partition=False):
-    run = new_run_dir(spark, job)
+def _slot_job(spark, source_dir, name, job, make_table, apply, max_files_per_trigger=None, run_dir=None, with_partition=False):
+    """Bring a slot table up to date with what has landed; ``run_dir`` is an earlier run's folder, to go on from its checkpoint."""
+    run = run_dir or new_run_dir(spark, job)
     table = make_table(spark, f"{run}/table").create()
     run_to_end(read_stream(spark, source_dir, name, max_files_per_trigger), lambda b, _: apply(table, b),
                f"{run}/checkpoint")
@@ -153,37 +154,37 @@ def _slot_job(spark, source_dir, name, job, make_table, apply, max_files_per_tri
 
 
 def price_extract_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                                tz: str = TZ) -> DataFrame:
+                                tz: str = TZ, run_dir: str | None = None, grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
     t = Tables(spark, tables_dir)
     zones = bounded(t.bidding_zones)
-    grain = writes.choose_grain(spark, t.path("prices_raw"))
     return _slot_job(spark, tables_dir, "price_extracts", "price_extract_stream_ingest",
                      lambda s, p: price_table(s, p, grain),
-                     lambda t, b: apply_price_extracts(t, b, zones, tz), max_files_per_trigger)
+                     lambda t, b: apply_price_extracts(t, b, zones, tz), max_files_per_trigger, run_dir)
 
 
 def generation_extract_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                                     tz: str = TZ) -> DataFrame:
+                                     tz: str = TZ, run_dir: str | None = None,
+                                     grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
     t = Tables(spark, tables_dir)
     zones = bounded(t.bidding_zones)
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
     return _slot_job(spark, tables_dir, "generation_wide", "generation_extract_stream_ingest",
                      lambda s, p: generation_table(s, p, grain),
-                     lambda t, b: apply_generation_extracts(t, b, zones, tz), max_files_per_trigger)
+                     lambda t, b: apply_generation_extracts(t, b, zones, tz), max_files_per_trigger, run_dir)
 
 
-def ipi_payload_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ipi_payload_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                              run_dir: str | None = None) -> DataFrame:
     Tables(spark, tables_dir)
     out = _slot_job(spark, tables_dir, "api_payloads", "ipi_payload_stream_ingest", ipi_table,
-                    apply_ipi_replies, max_files_per_trigger, with_partition=True)
+                    apply_ipi_replies, max_files_per_trigger, run_dir, with_partition=True)
     return out.select(*[f.name for f in schemas.IPI_RAW.fields])
 
 
 def fx_payload_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                             tz: str = TZ) -> DataFrame:
+                             tz: str = TZ, run_dir: str | None = None) -> DataFrame:
     Tables(spark, tables_dir)
     return _slot_job(spark, tables_dir, "api_payloads", "fx_payload_stream_ingest", fx_table,
-                     lambda t, b: apply_fx_replies(t, b, tz), max_files_per_trigger)
+                     lambda t, b: apply_fx_replies(t, b, tz), max_files_per_trigger, run_dir)
 
 
 # -- facts kept current from raw streams -------------------------------------------------------
@@ -225,25 +226,22 @@ class RawMirror:
         return rows.where(day_ranges("datetime", days)).select(*[f.name for f in self.schema.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = writes._fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _batch_days(batch: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in batch.select(F.col("datetime").cast("date").alias("d"))
                   .where(F.col("d").isNotNull()).distinct().collect())
 
 
-def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                       run_dir: str | None = None, grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
     """Keep the market fact current while generation and price rows stream in.
 
     Each batch is mirrored, then the fact is recomputed for the UTC days the
     batch touched, from every mirrored row of those days.  Late and revised
     rows therefore update their day; nothing is dropped for lateness.
+    Passing the ``run_dir`` of an earlier run, and its ``grain``, resumes it from its checkpoint.
     """
     t = Tables(spark, tables_dir)
-    run = new_run_dir(spark, "market_fact_stream")
+    run = run_dir or new_run_dir(spark, "market_fact_stream")
     gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW).create()
     prices = RawMirror(spark, f"{run}/prices_raw", schemas.PRICES_RAW).create()
     fx = staging.stage_fx_rates(t.fx_rates_raw)
@@ -251,7 +249,6 @@ def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
         staging.stage_generation(spark.createDataFrame([], schemas.GENERATION_RAW)),
         facts.convert_prices(staging.stage_prices(spark.createDataFrame([], schemas.PRICES_RAW)), fx),
     )
-    grain = writes.choose_grain(spark, t.path("generation_raw"))
     fact_schema = writes.with_partition(sample.schema, grain, T.DateType())
     fact_path = f"{run}/fct_energy_market_hourly"
     writes.create_table(spark, fact_path, fact_schema, [grain])
@@ -278,24 +275,18 @@ def market_fact_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
 
 
 def hourly_generation_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                             run_dir: str | None = None) -> DataFrame:
+                             run_dir: str | None = None, grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
     """Running hourly totals per zone; a revised reading replaces the earlier one in its hour.
 
-    Passing the ``run_dir`` of an earlier run resumes it from its checkpoint.
+    Passing the ``run_dir`` of an earlier run, and its ``grain``, resumes it from its checkpoint.
     """
-    t = Tables(spark, tables_dir)
+    Tables(spark, tables_dir)
     run = run_dir or new_run_dir(spark, "hourly_generation_stream")
-    resume = _exists(spark, f"{run}/checkpoint")
-    gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW)
-    if not resume:
-        gen.create()
+    gen = RawMirror(spark, f"{run}/generation_raw", schemas.GENERATION_RAW).create()
     sample = reports.hourly_generation_totals(staging.stage_generation(spark.createDataFrame([], schemas.GENERATION_RAW)))
-    grain = writes.stored_grain(spark, f"{run}/hourly_generation") or writes.choose_grain(
-        spark, t.path("generation_raw"))
     schema = writes.with_partition(sample.schema, grain, T.DateType())
     path = f"{run}/hourly_generation"
-    if not resume:
-        writes.create_table(spark, path, schema, [grain])
+    writes.create_table(spark, path, schema, [grain])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         gen.append(batch, batch_id)

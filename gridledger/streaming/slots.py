@@ -66,8 +66,8 @@ class SlotTable:
         covers, also slots where the unit has no rows; ``rows`` holds the
         units' rows with the slot, partition and version columns.  A newer
         unit replaces a slot.  Rows of the unit already stored for a slot
-        (one unit's rows split over batches, or a replayed batch) are merged
-        with what is stored as a set, since one unit holds no row twice.
+        (one unit's rows split over batches, or a replayed batch) stay, and only
+        those that the batch does not bring again are added to the batch's own.
         """
         keys = self.slot_cols + [self.part]
         rows, slots = self._with_part(rows), self._with_part(slots)
@@ -89,9 +89,9 @@ class SlotTable:
         touched = newer.select(*keys).unionByName(same.select(*keys))
         kept = current.join(touched, keys, "left_anti").select(*table_cols)
         fresh = rows.join(newer, keys + VERSION, "left_semi").select(*table_cols)
-        merged = current.join(same.select(*keys), keys, "left_semi").select(*table_cols).unionByName(
-            rows.join(same, keys + VERSION, "left_semi").select(*table_cols)
-        ).distinct()
+        again = writes.conform(rows.join(same, keys + VERSION, "left_semi"), self.table_schema)
+        merged = again.unionByName(
+            current.join(same.select(*keys), keys, "left_semi").select(*table_cols).exceptAll(again))
         writes.replace_partitions(
             self.spark, self.path, self.table_schema, kept.unionByName(fresh).unionByName(merged), self.part, parts,
         )

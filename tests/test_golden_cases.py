@@ -130,6 +130,7 @@ def test_exact_percentile(spark):
     ([5] * 51 + [-5] * 51, (0.0, -5000.0, None)),
     ([100] * 100 + [-1000], (89108.91, 100000.0, -12.2)),
     (list(range(-101, 0)), (-51000.0, -71000.0, -39.2)),
+    ([1.0000049] * 101, (1000.0, 1000.0, 0.0)),
 ])
 def test_cost_mart_figures(spark, prices, expected):
     r = marts.peak_shift_savings(_market(spark, prices)).collect()

@@ -1,11 +1,11 @@
 """Streams in any order and batching, restarts, and the day-partitioned layout."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
-from gridledger.operators import writes
 from gridledger.plans import loads, refresh, reference_sql as ref
 from gridledger.streaming import jobs as streams
 from tests.compare import assert_same, duck, spark_rows
@@ -67,9 +67,28 @@ def test_hourly_stream_restart_gives_same_totals(spark, scratch):
     assert_same(out2, duck(tables("sf0.01")), ref.HOURLY_GENERATION_TOTALS_SQL)
 
 
-@pytest.fixture
-def day_grain(monkeypatch):
-    monkeypatch.setattr(writes, "DAY_GRAIN_MIN_BYTES", 0)
+@pytest.mark.parametrize("job,name,order,sql", [
+    (streams.price_extract_stream_ingest, "price_extracts", "fetched_at", ref.PRICE_EXTRACT_STREAM_INGEST_SQL),
+    (streams.ipi_payload_stream_ingest, "api_payloads", "payload_id", ref.IPI_PAYLOAD_STREAM_INGEST_SQL),
+    (streams.fx_payload_stream_ingest, "api_payloads", "payload_id", ref.FX_PAYLOAD_STREAM_INGEST_SQL),
+    (streams.market_fact_stream, "generation_raw", "ingested_at", ref.MARKET_HOURLY_FACT_SQL),
+])
+def test_stopped_stream_goes_on_from_its_folder(spark, scratch, job, name, order, sql):
+    run = os.path.join(scratch, f"restart-{job.__name__}")
+    folder = _land(scratch, name, order, 3, only={0})
+    job(spark, folder, run_dir=run).count()
+    _land(scratch, name, order, 3, only={1, 2})
+    assert_same(job(spark, folder, run_dir=run), duck(tables("sf0.01")), sql)
+
+
+def test_replayed_index_reply_keeps_its_repeated_items(spark, scratch):
+    item = '{"key":["29","2024M03"],"values":["104.5","1","2","3","4","5"]}'  # a reply made up for this test
+    batch = spark.createDataFrame(
+        [(1, "ipi_data", dt.datetime(2024, 5, 1), f'{{"data":[{item},{item}]}}')], streams.schemas.API_PAYLOADS)
+    table = streams.ipi_table(spark, os.path.join(scratch, "ipi-replay")).create()
+    for _ in range(2):
+        streams.apply_ipi_replies(table, batch)
+        assert table.read().count() == 2
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -78,6 +97,6 @@ def day_grain(monkeypatch):
     (refresh.market_fact_daily_refresh, ref.MARKET_HOURLY_FACT_SQL),
     (refresh.fact_incremental_refresh, ref.GENERATION_FACT_SQL),
 ])
-def test_day_partitioned_layout(spark, day_grain, job, sql):
+def test_day_partitioned_layout(spark, job, sql):
     root = tables("sf0.01")
-    assert_same(job(spark, root), duck(root), sql)
+    assert_same(job(spark, root, grain="day"), duck(root), sql)
