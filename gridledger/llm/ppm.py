@@ -6,17 +6,18 @@ context that is one byte shorter, with all bytes excluded that the longer one
 has already ruled out.  The escape estimate is half a count for each distinct
 byte seen (method D).
 
-Training counts every run of ``order + 1`` bytes of all texts.  A byte after a
-context is kept in the trie if it makes up at least ``1 / entries`` of all
-training bytes, whatever their number, so there are at most ``entries`` of them
-for each context length and the trie is small enough to broadcast.  The counts
-of those left out stay in the escape probability.
+Training counts every run of ``order + 1`` bytes of all texts and stores the
+counts.  Runs that make up at least ``1 / entries`` of all training bytes, of
+which there can be no more than ``entries`` for each context length, form a trie
+that is broadcast.  Bytes whose probability depends on a rarer run are looked up
+by a join with the stored counts, so every score is that of the full model and
+the model may grow without bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from gridledger.llm.textblocks import LOWER, Block, blocks
 
 #: Bytes that UTF-8 never uses: they stand before and after every text.
 _BEFORE, _AFTER = 0xFE, 0xFF
+#: Runs of up to so many bytes are all in the trie: their number has a fixed bound, and rarer runs are dealt by them.
+_SHORT = 3
+#: About so many runs are rated in one task.
+_SHARE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,10 @@ class ByteTrie:
 
     ``plain`` holds for the longest known context; ``reduced`` is to be added to
     the escape costs after a longer one.  ``contexts``, ``leave`` and
-    ``leave_on`` give the cost of escaping from a context in either case.
+    ``leave_on`` give the cost of escaping from a context in either case; it is
+    NaN if the trie lacks a byte seen after that context.  ``whole`` is true if
+    it lacks no run at all.  ``short`` has the (keys, counts) of the shortest runs
+    and ``counts`` the stored count of every longest run.
     """
 
     order: int
@@ -49,6 +57,9 @@ class ByteTrie:
     rest: list[np.ndarray]
     leave_on: list[np.ndarray]
     unseen: float
+    whole: bool
+    short: list[tuple[np.ndarray, np.ndarray]]
+    counts: DataFrame | None = None
 
 
 def _runs(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +114,8 @@ def _count_runs(order: int, pending: int = 1 << 20):
 def train_ppm(texts: DataFrame, order: int = 5, entries: int = 1 << 21, text: str = "text") -> ByteTrie:
     """Build the trie from all ``texts``, A-Z lower-cased; null texts count as empty.
 
-    ``order`` is the longest context, at most 6 bytes.
+    ``order`` is the longest context, at most 6 bytes.  ``entries`` bounds what is
+    broadcast and has no effect on scores.
     """
     counted = cut_lineage(texts.select(F.col(f"`{text}`")).mapInArrow(_count_runs(order), "run long, uses long")
                           .groupBy("run").agg(F.sum("uses").alias("uses")))
@@ -113,13 +125,15 @@ def train_ppm(texts: DataFrame, order: int = 5, entries: int = 1 << 21, text: st
     cut = F.col("run").bitwiseAND(F.element_at(F.array(*[F.lit((1 << 8 * (k + 1)) - 1) for k in range(order + 1)]),
                                                F.col("size") + 1))
     kept = (counted.select("run", "uses", size.alias("size")).groupBy("size", cut.alias("run")).agg(F.sum("uses").alias("uses"))
-            .where(F.col("uses") * entries >= total).toArrow())
+            .where((F.col("uses") * entries >= total) | (F.col("size") < min(order, _SHORT))).toArrow())
     level = kept["size"].to_numpy()
     keys, uses = kept["run"].to_numpy().astype(np.uint64), kept["uses"].to_numpy().astype(float)
-    return _trie(order, [keys[level == k] for k in range(order + 1)], [uses[level == k] for k in range(order + 1)], uses_total=total)
+    whole = uses[level == order].sum() == total
+    trie = _trie(order, [keys[level == k] for k in range(order + 1)], [uses[level == k] for k in range(order + 1)], total, whole)
+    return replace(trie, counts=counted)
 
 
-def _trie(order: int, keys: list[np.ndarray], uses: list[np.ndarray], uses_total: int) -> ByteTrie:
+def _trie(order: int, keys: list[np.ndarray], uses: list[np.ndarray], uses_total: int, whole: bool) -> ByteTrie:
     """Turn counts into costs.  A run's context is the run without its last byte."""
     plain, count, contexts, leave, rest, leave_on = [], [], [], [], [], []
     seen = None
@@ -135,15 +149,15 @@ def _trie(order: int, keys: list[np.ndarray], uses: list[np.ndarray], uses_total
             total = np.full(len(context), float(uses_total))
         else:
             # a context occurs as often as its own last byte follows the bytes before it
-            whole = LongMap(keys[k - 1], uses[k - 1]).get(context, 0)
+            met = LongMap(keys[k - 1], uses[k - 1]).get(context, 0)
             filler = sum(_BEFORE << 8 * j for j in range(k))
-            total = np.maximum(np.where(context == filler, starts, whole), held)
-        missing = total - held
+            total = np.maximum(np.where(context == filler, starts, met), held)
+        lacks = total > held
         index = np.repeat(np.arange(len(known)), kinds.astype(int))
         plain.append(np.log10((uses[k] - 0.5) / total[index]))
         count.append(np.log10(uses[k] - 0.5))
         contexts.append(context)
-        leave.append(np.log10((0.5 * kinds + missing) / total))
+        leave.append(np.where(lacks, np.nan, np.log10(0.5 * kinds / total)))
         if k:
             # for each context: what its parent has left once this context's bytes are excluded
             shorter = context & np.uint64((1 << 8 * (k - 1)) - 1)
@@ -151,15 +165,17 @@ def _trie(order: int, keys: list[np.ndarray], uses: list[np.ndarray], uses_total
             there = LongMap(keys[k - 1], uses[k - 1]).get(keys[k] & np.uint64((1 << 8 * k) - 1), 0)
             excluded = np.add.reduceat(there, known) if len(known) else there
             left = seen[1][parent] - excluded
-            out = 0.5 * (seen[2][parent] - kinds) + seen[3][parent]
+            out = 0.5 * (seen[2][parent] - kinds)
             gone = left <= 0
             rest.append(np.where(gone, 0.0, np.log10(np.where(gone, 1, left))))
-            leave_on.append(np.where(gone, 0.0, np.log10(np.maximum(np.where(gone, 1, out / np.where(gone, 1, left)), 1e-300))))
+            cost = np.log10(np.maximum(np.where(gone, 1, out / np.where(gone, 1, left)), 1e-300))
+            leave_on.append(np.where(gone, 0.0, np.where(seen[3][parent], np.nan, cost)))
         else:
             rest.append(np.zeros(len(context)))
             leave_on.append(np.zeros(len(context)))
-        seen = (context, total, kinds, missing)
-    return ByteTrie(order, keys, plain, count, contexts, leave, rest, leave_on, -float(np.log10(256 - len(keys[0]))))
+        seen = (context, total, kinds, lacks)
+    return ByteTrie(order, keys, plain, count, contexts, leave, rest, leave_on, -float(np.log10(256 - len(keys[0]))), whole,
+                    list(zip(keys, uses, strict=True))[: min(order, _SHORT)])
 
 
 class _Predictor:
@@ -171,7 +187,7 @@ class _Predictor:
         self.contexts = [LongMap(k, np.arange(len(k), dtype=np.int32)) for k in trie.contexts]
 
     def score(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run after the others."""
+        """log10 probability of the last byte of each run after the others; NaN if it depends on runs that the trie lacks."""
         t = self.trie
         cost = np.zeros(len(runs))
         left = np.arange(len(runs))
@@ -191,27 +207,77 @@ class _Predictor:
             cost[left[known & first]] += t.leave[k][context[known & first]]
             if k < t.order:
                 cost[left[known & ~first]] += t.leave_on[k + 1][longer[known & ~first]]
+            if not t.whole:
+                cost[left[~known]] = np.nan
+                sure = ~np.isnan(cost[left])
+                left, context = left[sure], context[sure]
             longer = context
         cost[left] += t.unseen
         return cost
 
 
+def _rare_costs(asked: DataFrame, trie: ByteTrie) -> DataFrame:
+    """(run, cost) for every ``run`` of ``asked``, from the stored counts.
+
+    Runs are dealt by the bytes just before the last one.  So each task has all
+    longer runs that its costs depend on, and the trie has the shorter ones.
+    """
+    order, total, near = trie.order, int(trie.short[0][1].sum()) if trie.short else 0, len(trie.short)
+    shared = asked.sparkSession.sparkContext.broadcast(trie.short)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
+        runs, uses = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, dtype=np.uint64), np.zeros(0))
+        wanted = runs[uses == 0]
+        if not len(wanted):
+            return
+        runs, uses = runs[uses > 0], uses[uses > 0].astype(float)
+        keys, counts = [k for k, _ in shared.value], [n for _, n in shared.value]
+        for k in range(near, order + 1):
+            cut = runs & np.uint64((1 << 8 * (k + 1)) - 1)
+            rank = np.argsort(cut)
+            level = _tally(cut[rank], uses[rank]) if len(cut) else (cut, uses)
+            keys.append(level[0])
+            counts.append(level[1])
+        local = _trie(order, keys, counts, total or int(uses.sum()), whole=True)
+        yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(_Predictor(local).score(wanted))], ["run", "cost"])
+
+    both = trie.counts.select("run", "uses").union(asked.select("run", F.lit(0).cast("long")))
+    context = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * near) - 1))
+    return both.repartition(both.count() // _SHARE + 1, context).mapInArrow(rate, "run long, cost double")
+
+
 def score_texts(docs: DataFrame, trie: ByteTrie, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, score): log10 of the probability that the model gives the whole text, A-Z lower-cased, and its end.
 
     Null texts are scored as empty ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(trie, counts=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = _Predictor(shared.value)
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 runs, document = _runs(block, shared.value.order)
-                total = np.bincount(document, predictor.score(runs), len(block))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)), pa.array(total)],
-                                                 ["key", "score"])
+                cost = predictor.score(runs)
+                rare = np.isnan(cost)
+                total = np.bincount(document, np.where(rare, 0.0, cost), len(block))
+                runs, document = runs[rare], document[rare]
+                rank = np.lexsort((runs, document))
+                runs, document = runs[rank], document[rank]
+                new = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (document[1:] != document[:-1]))[: len(runs)])
+                found = pa.StructArray.from_arrays([pa.array(runs[new].view(np.int64)), pa.array(np.diff(np.append(new, len(runs))))],
+                                                   ["run", "n"])
+                cuts = np.searchsorted(document[new], np.arange(len(block) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), batch.column(1).slice(block.first, len(block)),
+                     pa.array(total), pa.ListArray.from_arrays(cuts, found)], ["row", "key", "score", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(score, f"key {kind}, score double")
-            .withColumnRenamed("key", key))
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
+        score, f"row long, key {kind}, score double, rare array<struct<run:long,n:long>>"))
+    asked = cut_lineage(rows.select(F.explode("rare.run").alias("run")).distinct())
+    looked = (rows.select("row", F.inline("rare")).join(_rare_costs(asked, trie), "run")
+              .groupBy("row").agg(F.sum(F.col("n") * F.col("cost")).alias("more")))
+    return rows.join(looked, "row", "left").select(
+        F.col("key").alias(key), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

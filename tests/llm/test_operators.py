@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -132,6 +133,33 @@ def test_ppm_probabilities_sum_to_one(docs):
     assert score_texts(docs, trie).where("score >= 0 or score is null").count() == 0
 
 
+def test_ppm_scores_use_rare_runs(docs, texts):
+    def spell(text):
+        return b"\xfe" * 4 + re.sub(b"[A-Z]", lambda m: m[0].lower(), (text or "").encode()) + b"\xff"
+
+    follows = defaultdict(Counter)
+    for s in map(spell, texts[::2]):
+        for i in range(4, len(s)):
+            for k in range(5):
+                follows[s[i - k : i]][s[i]] += 1
+
+    def cost(before, byte):
+        total, excluded = 0, set()
+        for k in range(4, -1, -1):
+            after = {b: n for b, n in follows.get(before[4 - k :], {}).items() if b not in excluded}
+            if byte in after:
+                return total + np.log10((after[byte] - 0.5) / sum(after.values()))
+            if after:
+                total += np.log10(0.5 * len(after) / sum(after.values()))
+                excluded |= set(after)
+        return total - np.log10(256 - len(excluded))
+
+    expected = [sum(cost(s[i - 4 : i], s[i]) for i in range(4, len(s))) for s in map(spell, texts)]
+    for entries in (300, 1 << 21):
+        found = {r.doc_id: r.score for r in score_texts(docs, train_ppm(docs.where("doc_id % 2 = 0"), 4, entries)).collect()}
+        assert [found[i] for i in range(len(texts))] == pytest.approx(expected)
+
+
 def test_unigram_baseline(docs, texts):
     seen = [*words(texts[20]), None, *words(texts[4]), None]
     found = {r.doc_id: r for r in unigram_baseline(docs, docs.where("doc_id in (4, 20)")).collect()}
