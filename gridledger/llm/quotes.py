@@ -1,9 +1,12 @@
 """Threads from quoted replies: find what each message quotes, and drop the quotes.
 
 Lines that start with ``>`` are quotes, one level for each mark.  The lines of
-one level, joined and normalised, are hashed and looked up among the texts that
-messages wrote themselves; the nearest level that is found names the message
-replied to.  Following those links gives every message its thread and depth.
+one level are taken as a whole and by unbroken block, line, sentence and pair of
+sentences.  These passages are normalised, hashed and looked up among those that
+messages wrote themselves, so a reply may quote a part of a message or answer
+between two quotes.  The nearest level with a passage that is found names the
+message replied to: the one that wrote most of what is quoted there.  Following
+those links gives every message its thread and depth.
 Only DataFrame joins are used, and no thread is gathered in one task.
 """
 
@@ -15,17 +18,25 @@ from pyspark.sql import functions as F
 from gridledger.llm.components import cut_lineage
 
 _MARKS = r"^((?:\s{0,3}>)+)"
+_BLOCK_END = r"\n\s*\n"
+_SENTENCE_END = _BLOCK_END + r"|(?<=[.!?…][\"'”’)]{0,2})\s+|(?<=[。！？])"
 
 
 def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", ""))
+    return F.when(line.contains(">"), F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", ""))).otherwise(0)
 
 
-def _passage(lines: Column) -> Column:
-    """A hash of lines that ignores quote marks, case, punctuation and white space; null without a letter or digit."""
-    bare = F.transform(lines, lambda x: F.regexp_replace(x, _MARKS, ""))
-    plain = F.regexp_replace(F.lower(F.array_join(bare, "")), r"[^\p{L}\p{N}]+", "")
-    return F.when(plain != "", F.xxhash64(plain))
+def _at_level(lines: Column, level: Column) -> Column:
+    """The text of one level without its marks; lines of other levels are blank."""
+    return F.array_join(F.transform(lines, lambda x: F.when(_level(x) == level, F.regexp_replace(x, _MARKS, "")).otherwise("")), "\n")
+
+
+def _passages(text: Column, sentences: Column) -> Column:
+    """(passage, size) of the text and its parts: a hash and a length that ignore case, punctuation and white space."""
+    pairs = F.zip_with(sentences, F.slice(sentences, 2, F.size(sentences)), lambda a, b: F.concat(a, b))
+    parts = F.concat(F.array(text), F.split(text, _BLOCK_END), F.split(text, "\n"), sentences, pairs)
+    plain = F.array_distinct(F.transform(parts, lambda x: F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", "")))
+    return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("passage"), F.length(x).alias("size")))
 
 
 def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id", order: str = "turn",
@@ -33,7 +44,8 @@ def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id",
     """Every message with ``own_text``, ``reply_to``, ``thread`` and ``depth``, in reply order.
 
     Messages are told apart by ``scope`` and ``order``; a quote is looked up among
-    the earlier messages of its scope, and the first one with that text is taken.
+    the earlier messages of its scope, and each passage counts for the first one
+    that wrote it.
     ``reply_to`` and ``thread`` are values of ``order``.  A message that quotes
     nothing known starts a thread (depth 0), as does one whose scope or order is
     null.  A null text has a null ``own_text``.  Deeper quotes than ``max_level``
@@ -42,18 +54,18 @@ def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id",
     added = {"own_text", "reply_to", "thread", "depth"}
     base = messages.select(*[F.col(f"`{c}`") for c in messages.columns if c.lower() not in added])
     lines = F.split(F.col(f"`{text}`"), "\n")
-    at = lambda level: F.filter(lines, lambda x: _level(x) == level)
-    own = F.trim(F.array_join(at(0), "\n"))
-    quoted = F.when(F.col(f"`{text}`").contains(">"), F.filter(F.array(*[
-        F.struct(F.lit(k).alias("level"), _passage(at(k)).alias("passage")) for k in range(1, max_level + 1)]),
-        lambda q: q["passage"].isNotNull()))
-    parsed = cut_lineage(base.select(F.col(f"`{scope}`").alias("scope"), F.col(f"`{order}`").alias("at"),
-                                     _passage(at(0)).alias("passage"), quoted.alias("quoted")).where(
-                                         "scope is not null and at is not null"))
-    originals = parsed.where("passage is not null").groupBy("scope", "passage").agg(F.min("at").alias("original"))
-    links = (parsed.select("scope", "at", F.explode("quoted").alias("q")).select("scope", "at", "q.*")
-             .join(originals, ["scope", "passage"]).where("original < at")
-             .groupBy("scope", "at").agg(F.min(F.struct("level", "original")).alias("nearest"))
+    own = F.trim(F.array_join(F.filter(lines, lambda x: _level(x) == 0), "\n"))
+    parsed = cut_lineage(
+        base.select(F.col(f"`{scope}`").alias("scope"), F.col(f"`{order}`").alias("at"), lines.alias("lines"))
+        .where("scope is not null and at is not null")
+        .select("*", F.explode(F.array_distinct(F.transform("lines", _level))).alias("level")).where(F.col("level") <= max_level)
+        .select("scope", "at", "level", _at_level(F.col("lines"), F.col("level")).alias("text"))
+        .select("*", F.split("text", _SENTENCE_END).alias("sentences"))
+        .select("scope", "at", "level", F.inline(_passages(F.col("text"), F.col("sentences")))))
+    originals = parsed.where("level = 0").groupBy("scope", "passage").agg(F.min("at").alias("original"))
+    links = (parsed.where("level > 0").join(originals, ["scope", "passage"]).where("original < at")
+             .groupBy("scope", "at", "level", "original").agg(F.sum("size").alias("size"))
+             .groupBy("scope", "at").agg(F.min(F.struct("level", -F.col("size"), "original")).alias("nearest"))
              .select("scope", "at", F.col("nearest.original").alias("reply_to")))
 
     # each round doubles the number of links that a message has followed
