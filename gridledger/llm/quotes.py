@@ -39,8 +39,7 @@ def _passages(text: Column, sentences: Column) -> Column:
     return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("passage"), F.length(x).alias("size")))
 
 
-def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id", order: str = "turn",
-                max_level: int = 8) -> DataFrame:
+def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id", order: str = "turn") -> DataFrame:
     """Every message with ``own_text``, ``reply_to``, ``thread`` and ``depth``, in reply order.
 
     Messages are told apart by ``scope`` and ``order``; a quote is looked up among
@@ -48,8 +47,7 @@ def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id",
     that wrote it.
     ``reply_to`` and ``thread`` are values of ``order``.  A message that quotes
     nothing known starts a thread (depth 0), as does one whose scope or order is
-    null.  A null text has a null ``own_text``.  Deeper quotes than ``max_level``
-    are dropped from the text but not looked up.
+    null.  A null text has a null ``own_text``.
     """
     added = {"own_text", "reply_to", "thread", "depth"}
     base = messages.select(*[F.col(f"`{c}`") for c in messages.columns if c.lower() not in added])
@@ -58,7 +56,7 @@ def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id",
     parsed = cut_lineage(
         base.select(F.col(f"`{scope}`").alias("scope"), F.col(f"`{order}`").alias("at"), lines.alias("lines"))
         .where("scope is not null and at is not null")
-        .select("*", F.explode(F.array_distinct(F.transform("lines", _level))).alias("level")).where(F.col("level") <= max_level)
+        .select("*", F.explode(F.array_distinct(F.transform("lines", _level))).alias("level"))
         .select("scope", "at", "level", _at_level(F.col("lines"), F.col("level")).alias("text"))
         .select("*", F.split("text", _SENTENCE_END).alias("sentences"))
         .select("scope", "at", "level", F.inline(_passages(F.col("text"), F.col("sentences")))))

@@ -22,3 +22,8 @@ def test_parts_of_a_message_are_found(spark):
 def test_most_of_the_quote_decides(spark):
     rows = [(1, 0, "Yes."), (1, 1, "Yes. The door has been open since noon."), (1, 2, "> Yes. The door has been open since noon.\nOh.")]
     assert replies(spark, rows)[2] == ("Oh.", 1, 1, 1)
+
+
+def test_deep_quotes_are_found(spark):
+    rows = [(1, 0, "Hello there"), (1, 1, "> " * 12 + "Hello there\n> not known\nFine")]
+    assert replies(spark, rows)[1] == ("Fine", 0, 0, 1)
