@@ -49,8 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_pieces(cut_lineage(token_pieces(docs, default_folder()).drop("ids")))
+    """The token ids of each piece of each document, and where it lies in sequences of 2048 tokens."""
+    return pack_pieces(cut_lineage(token_pieces(docs, default_folder())))
 
 
 STAGES = [
