@@ -4,7 +4,8 @@ Every language has a probability for each piece of a fixed public subword
 vocabulary.  The probability of a word is the sum over all ways to cut it into
 pieces, which a forward pass over its characters gives; that of a text is the
 product over its words.  The piece probabilities are fitted by expectation
-maximisation on a bounded sample of labelled texts.
+maximisation on a bounded sample of labelled texts, in which rare languages have
+as many texts as common ones if there are so many.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.llm.components import cut_lineage
 from gridledger.llm.longmap import LongMap
 from gridledger.llm.pieces import Segments, Vocabulary, vocabulary
 from gridledger.llm.textblocks import Block, blocks
@@ -86,17 +88,33 @@ def _expected_counts(pieces: Vocabulary, s: Segments, uses: np.ndarray, weights:
     return counts
 
 
+def _sample(known: DataFrame, max_rows: int) -> DataFrame:
+    """(text, lang) of at most ``max_rows`` rows of ``known(key, text, lang)``, dealt evenly among languages, at least one each."""
+    span = 1 << 40
+    placed = known.withColumn("place", F.pmod(F.xxhash64("key"), F.lit(span)))
+    found = placed.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).orderBy("n", "lang").collect()
+    shares, left = [], max_rows
+    for i, r in enumerate(found):
+        share = min(r.n, max(1, left // (len(found) - i)))
+        left -= share
+        # a range of places that holds enough rows, so that few are ranked
+        shares.append((r.lang, share, max(r.first, min(span, span * (2 * share + 50) // r.n))))
+    wanted = known.sparkSession.createDataFrame(shares, "lang string, share long, last long")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "key", "text"))
+    return (placed.join(F.broadcast(wanted), "lang").where("place <= last").distinct()
+            .withColumn("rank", rank).where("rank <= share").select("text", "lang"))
+
+
 def train_language_model(labelled: DataFrame, model_file: str, max_rows: int = 2000, rounds: int = 2,
                          text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Fit piece probabilities on at most ``max_rows`` labelled texts, chosen by a hash of their key.
+    """Fit piece probabilities on at most ``max_rows`` labelled texts, chosen by language and a hash of their key.
 
-    Rows with a null text or language are ignored.
+    Rows with a null language, or a text that is null or has no letter, are ignored.
     """
     known = labelled.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")
-                            ).where("text is not null and lang is not null")
-    names = [r.lang for r in known.select("lang").distinct().orderBy("lang").collect()]
-    picked = known.select("key").orderBy(F.xxhash64("key"), "key").limit(max_rows)
-    sample = known.join(F.broadcast(picked.distinct()), "key", "left_semi").select("text", "lang")
+                            ).where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    sample = cut_lineage(_sample(known, max_rows))
+    names = [r.lang for r in sample.select("lang").distinct().orderBy("lang").collect()]
     size = len(vocabulary(model_file))
     weights = np.full((size, len(names)), 1.0 / size)
 
