@@ -55,19 +55,40 @@ def address(url: Column) -> Column:
                       F.regexp_replace(query, "^&+|&+$|&+(?=&)", ""))
 
 
+def resolve(page: Column, target: Column) -> Column:
+    """The full address that ``target`` means on ``page``; null if there is none, as for ``mailto:``."""
+    site = F.regexp_extract(page, r"^([^:/?#]+://[^/?#]*)", 1)
+    path, query = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), F.regexp_extract(page, r"^[^?#]*(\?[^#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]+:", 0), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(target.startswith("#"), F.concat(site, path, query, target))
+            .otherwise(F.concat(site, folder, target)))
+    # "." and ".." in the path
+    steps = F.split(F.regexp_replace(F.regexp_extract(full, r"^[^:]+://[^/?#]*([^?#]*)", 1), r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda way, step: F.when(step == ".", way).when(
+        step == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(1)))).otherwise(F.concat(way, F.array(step))))
+    return F.when(full.rlike(r"^[^:]+://[^?#]*/\.\.?(?:[/?#]|$)"), F.concat(
+        F.regexp_extract(full, r"^[^:]+://[^/?#]*", 0), F.array_join(walked, "/"), F.regexp_extract(full, r"[?#].*$", 0))).otherwise(full)
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(url, target): the canonical link and the refresh redirect that a page's markup declares, if any."""
+    """(url, target): the canonical link and the refresh redirect that a page's markup declares, if any.
+
+    Relative targets start from the page's address, or from its ``base`` tag.
+    """
     source = F.col(f"`{html}`")
     tags = F.concat(F.regexp_extract_all(source, F.lit(r"(?i)<link\s[^>]*rel\s*=\s*[\"']?canonical[^>]*>"), F.lit(0)),
                     F.regexp_extract_all(source, F.lit(r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh[^>]*>"), F.lit(0)))
     target = F.regexp_extract("tag", r"(?i)(?:\shref\s*=\s*[\"']?|;\s*url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
-    page = F.col("url")
-    scheme, site = F.regexp_extract(page, r"^([^:/]+:)//", 1), F.regexp_extract(page, r"^([^:/]+://[^/?#]*)", 1)
-    return (pages.select(F.col(f"`{url}`").alias("url"), F.explode(tags).alias("tag")).where("url is not null")
-            .select("url", target.alias("target"))
-            .select("url", F.when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-                    .when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target")).alias("target"))
-            .where(F.col("target").contains("://")))
+    base = F.regexp_extract(source, r"(?i)<base\s(?:[^>]*\s)?href\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    return (pages.select(F.col(f"`{url}`").alias("url"), base.alias("base"), F.explode(tags).alias("tag")).where("url is not null")
+            .select("url", "base", target.alias("target")).where("target <> ''")
+            .withColumn("base", F.when(F.col("base") != "", resolve(F.col("url"), F.col("base"))))
+            .select("url", resolve(F.coalesce("base", "url"), F.col("target")).alias("target")).where("target is not null"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], redirects: DataFrame | None = None, url: str = "url",
