@@ -10,6 +10,7 @@ are packed in parallel; a group is large enough to lose next to nothing.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,11 @@ class SequenceLimits:
     attention: int = 2048**2
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
+    @property
+    def longest(self) -> int:
+        """The length of the longest piece that fits an empty sequence, to cut documents by."""
+        return min(self.tokens, math.isqrt(self.attention))
+
     def room(self) -> np.ndarray:
         return np.array([self.tokens, self.documents, self.attention], dtype=float)
 
@@ -105,11 +111,13 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), gr
     """Add ``sequence_id`` and ``offset`` to every piece, by its ``length``.
 
     Sequence numbers are unique but have gaps.  ``pieces`` should be stored, as
-    it is counted first.  About ``group`` pieces are packed together.
+    it is counted first.  No piece may be longer than ``limits.longest``.  About
+    ``group`` pieces are packed together.
     """
-    if limits.attention < limits.tokens**2 or limits.documents < 1:
-        raise ValueError("a full piece must fit an empty sequence")
-    groups = max(1, -(-pieces.count() // group))
+    count, longest = pieces.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+    if longest > limits.longest or limits.documents < 1:
+        raise ValueError("every piece must fit an empty sequence")
+    groups = max(1, -(-count // group))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
