@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from gridledger.llm.near_duplicates import NearDuplicateSettings, near_duplicate
 from gridledger.llm.packing import pack_pieces, token_pieces
 from gridledger.llm.pieces import default_folder
 from gridledger.llm.ppm import score_texts, train_ppm
+from gridledger.llm.quality_ranking import score_quality, train_quality
+from gridledger.llm.source_divergence import source_divergence
 from gridledger.llm.token_counts import count_tokens
 from gridledger.llm.toxicity import score_toxicity, train_toxicity
 from gridledger.llm.url_aliases import UrlRule, judge_urls
+from gridledger.llm.vector_codes import encode_vectors, fit_codebooks
 from gridledger.llm.word_baseline import unigram_baseline
+from gridledger.sources.tables import bounded
 
 URL_RULES = [
     UrlRule("net", "/", "block"),
@@ -98,3 +104,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs.join(labels, "doc_id"))
     return score_toxicity(docs, model, column="score").select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 is held out of the fitting."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
+    model = train_quality(docs.join(labels, "doc_id"))
+    return score_quality(docs, model, column="score", cut=0.3).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, the error of all with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors)
+    coded = cut_lineage(encode_vectors(vectors, books))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(bounded(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the ten words that mark each source most."""
+    return source_divergence(read_table(spark, folder, "documents"))

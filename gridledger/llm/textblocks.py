@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 
-#: Byte classes: words that end at ASCII white space, and words of digits, ASCII letters and non-ASCII characters.
+#: Byte classes: words that end at ASCII white space, words of digits, ASCII letters and non-ASCII characters, and such words without digits.
 SPACED = np.ones(256, dtype=bool)
 SPACED[[0x20, *range(0x09, 0x0E)]] = False
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+LETTERS = ALNUM.copy()
+LETTERS[0x30:0x3A] = False
 
 #: Lower-cases A-Z and leaves every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -106,6 +108,14 @@ def word_spans(block: Block, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, block.offsets)
 
 
+def span_hashes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans with A-Z lower-cased."""
+    up, down = _powers(len(block.data) + 1)
+    sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[block.data] * up[: len(block.data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(block: Block, is_word: np.ndarray, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(hash, offsets): 64-bit hashes of all words with A-Z lower-cased, and where each document's words start.
 
@@ -114,10 +124,7 @@ def word_hashes(block: Block, is_word: np.ndarray, stem: int | None = None) -> t
     starts, ends, offsets = word_spans(block, is_word)
     if stem:
         ends = np.minimum(ends, starts + stem)
-    up, down = _powers(len(block.data) + 1)
-    sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[block.data] * up[: len(block.data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), offsets
+    return span_hashes(block, starts, ends), offsets
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
