@@ -42,13 +42,12 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _forward(pieces: Vocabulary, s: Segments, weights: np.ndarray, keep: bool = False):
-    """(log probability by distinct segment and language, sums by prefix, where they start, steps)."""
+def _forward(pieces: Vocabulary, s: Segments, weights: np.ndarray) -> np.ndarray:
+    """Log probability of each distinct segment in each language."""
     base = np.cumsum(s.length + 1) - (s.length + 1)
     sums = np.zeros((int((s.length + 1).sum()), weights.shape[1]))
     sums[base] = 1.0
     log = np.zeros((len(base), weights.shape[1]))
-    steps = []
     for i, n, found in pieces.steps(s):
         here = base[:n] + i
         covered = np.zeros(n, dtype=bool)
@@ -57,32 +56,43 @@ def _forward(pieces: Vocabulary, s: Segments, weights: np.ndarray, keep: bool =
             if size == 1:
                 covered[hit] = True
         sums[here[~covered]] += sums[here[~covered] - 1] * _UNKNOWN * _LIFT
-        if keep:
-            steps.append((here, found, np.flatnonzero(~covered)))
-        elif i % _RESCALE_EVERY == 0:
+        if i % _RESCALE_EVERY == 0:
             recent = here[:, None] - np.arange(min(pieces.longest, i + 1))
             top = sums[here]
             sums[recent] /= top[:, None, :]
             log[:n] += np.log(top)
-    log += np.log(sums[base + s.length]) - s.length[:, None] * np.log(_LIFT)
-    return log, sums, base, steps
+    return log + np.log(sums[base + s.length]) - s.length[:, None] * np.log(_LIFT)
 
 
 def _expected_counts(pieces: Vocabulary, s: Segments, uses: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How often each language uses each piece, for ``uses[segment, language]`` occurrences of the segments."""
-    short = np.flatnonzero(s.length <= 4 * _RESCALE_EVERY)  # longer runs are no words to learn from
-    s, uses = s.only(short), uses[short]
+    """How often each language uses each piece, for ``uses[segment, language]`` occurrences of the segments.
+
+    ``log`` holds the log probability of every prefix.  Only its differences over
+    one piece are ever turned back, so that a segment may have any length.
+    """
+    base = np.cumsum(s.length + 1) - (s.length + 1)
+    log = np.zeros((int((s.length + 1).sum()), weights.shape[1]))
+    steps = []
+    for i, n, found in pieces.steps(s):
+        here = base[:n] + i
+        total, bare = np.zeros((n, weights.shape[1])), np.ones(n, dtype=bool)
+        for size, hit, piece in found:
+            total[hit] += weights[piece] * np.exp(log[here[hit] - size] - log[here[hit] - 1])
+            if size == 1:
+                bare[hit] = False
+        total[bare] += _UNKNOWN
+        log[here] = log[here - 1] + np.log(total)
+        steps.append((here, found, np.flatnonzero(bare)))
     counts = np.zeros_like(weights)
-    _, forward, base, steps = _forward(pieces, s, weights, keep=True)
-    ends = base + s.length
-    backward = np.zeros_like(forward)
-    backward[ends] = uses / forward[ends]
+    through = np.zeros_like(log)  # expected uses of a segmentation with a cut at this place
+    through[base + s.length] = uses
     for here, found, bare in reversed(steps):
-        backward[here[bare] - 1] += backward[here[bare]] * _UNKNOWN * _LIFT
+        at = here[bare]
+        through[at - 1] += through[at] * _UNKNOWN * np.exp(log[at - 1] - log[at])
         for size, hit, piece in found:
-            passed = backward[here[hit]] * weights[piece] * _LIFT**size
-            backward[here[hit] - size] += passed
-            passed = passed * forward[here[hit] - size]
+            at = here[hit]
+            passed = through[at] * weights[piece] * np.exp(log[at - size] - log[at])
+            through[at - size] += passed
             for language in range(counts.shape[1]):
                 counts[:, language] += np.bincount(piece, passed[:, language], len(counts))
     return counts
@@ -161,7 +171,7 @@ class _Scorer:
             self._forget()
         new = s.only(np.flatnonzero(self.known.get(s.content, -1) < 0))
         self.known.add(new.content, np.arange(len(new.content)) + len(self.logs))
-        self.logs = np.concatenate([self.logs, _forward(self.pieces, new, self.model.weights)[0].astype(np.float32)])
+        self.logs = np.concatenate([self.logs, _forward(self.pieces, new, self.model.weights).astype(np.float32)])
         by_segment = self.logs[self.known.get(s.content, -1)][s.kind].astype(float)
         sums = np.concatenate([np.zeros((1, by_segment.shape[1])), np.cumsum(by_segment, axis=0)])
         cuts = np.searchsorted(s.starts, s.offsets)

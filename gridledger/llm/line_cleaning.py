@@ -56,7 +56,7 @@ def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
     symbols = count(SYMBOLS) > rules.symbols_per_word * count(r"\S+")
     capitals = count(r"\p{Lu}")
     shouting = (capitals >= rules.shouted_letters) & (capitals > count(r"\p{Ll}"))
-    unpunctuated = ~line.rlike(r"[.!?…。！？:;]") & line.rlike(rf"(?:\S+\s+){{{rules.unpunctuated_words}}}")
+    unpunctuated = ~line.rlike(r"[.!?…。！？:;]") & line.rlike(rf"^\s*+(?:\S++\s++){{{rules.unpunctuated_words}}}")
     # most lines show neither a symbol nor two capitals in a row, and need no count
     suspicious = line.rlike(r"[|»›•·#*$%&<>]|\p{Lu}\p{Lu}")
     return ~(unpunctuated | (suspicious & (navigation | symbols | shouting)))
@@ -105,7 +105,7 @@ def measure_text(text: Column, rules: LineRules = LineRules()) -> dict[str, Colu
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = _let(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        repeated_words(w, rules.window).alias("n_repeat_words")))
+        repeated_words(w, rules.window).alias("n_repeat_words"), F.length(text).alias("size")))
     return {
         "_counts": measured,
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
@@ -121,20 +121,22 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "te
     replaced; all others stay as they are.
     """
     added = ["clean_text", "lost_share", "n_words", "n_repeat_words", "word_chars", "n_symbols", "n_dup_lines",
-             "base_failed", "kept", "_counts"]
+             "base_failed", "kept"]
+    counts = "_" + max(docs.columns, key=len)  # a name that no input column has
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
     good = F.array_join(F.filter(F.split(source, "\n"), lambda x: line_passes(x, rules)), "\n")
-    measured = docs.select(*kept, *[c.alias(n) for n, c in measure_text(source, rules).items()],
-                           F.when(F.col(f"`{text}`").isNotNull(), good).alias("clean_text"), source.alias("_source"))
-    n, repeated = F.col("_counts.n_words"), F.col("_counts.n_repeat_words")
+    found = measure_text(source, rules)
+    measured = docs.select(*kept, found.pop("_counts").alias(counts), *[c.alias(n) for n, c in found.items()],
+                           F.when(F.col(f"`{text}`").isNotNull(), good).alias("clean_text"))
+    n, repeated, size = (F.col(f"`{counts}`.{c}") for c in ("n_words", "n_repeat_words", "size"))
     return (
         measured
         .withColumns({"n_words": n, "n_repeat_words": repeated,
-                      "word_chars": F.col("_counts.word_chars"),
-                      "lost_share": F.when(F.length("_source") > 0, 1 - F.length("clean_text") / F.length("_source"))
+                      "word_chars": F.col(f"`{counts}`.word_chars"),
+                      "lost_share": F.when(size > 0, 1 - F.length("clean_text") / size)
                       .otherwise(0.0),
                       "base_failed": (n < rules.min_words) | (100 * repeated > 100 * rules.max_repeat_share * n)})
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
-        .drop("_counts", "_source")
+        .drop(counts)
     )

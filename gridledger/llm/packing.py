@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,11 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def _slow_encoding(vocabulary_file: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(vocabulary_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, end_id: int = 0, text: str = "text",
                  key: str = "doc_id") -> DataFrame:
     """(key, piece, start, length, ids): the tokens of every document with ``end_id`` after them.
@@ -61,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, en
     ``max_tokens`` is cut so that every piece but the first is full.  A null or
     empty text is the end token alone.
     """
-    ranks = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    ranks, vocabulary = (os.path.join(tokenizer_dir, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
@@ -69,7 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, en
             for first in range(0, len(batch), 256):
                 rows, pieces = [], []
                 for row, value in enumerate(batch.column(1).slice(first, 256).to_pylist(), first):
-                    ids = np.append(encoding.encode_to_numpy(value or "", allowed_special={END_OF_TEXT}), np.uint32(end_id))
+                    try:
+                        ids = encoding.encode_to_numpy(value or "", allowed_special={END_OF_TEXT})
+                    except ValueError:  # white space too long for this encoder; the slower one takes any text
+                        ids = np.array(_slow_encoding(vocabulary).encode(value, add_special_tokens=False).ids, dtype=np.uint32)
+                    ids = np.append(ids, np.uint32(end_id))
                     cuts = [0, *range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)]
                     for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         rows.append((row, piece, a, b - a))

@@ -85,6 +85,10 @@ class Segments:
         return part
 
 
+#: Places of long segments that are looked up together.
+_AHEAD = 2048
+
+
 class Vocabulary:
     """The pieces of a sentencepiece model file, by number, with spaces in place of the model's space marks."""
 
@@ -114,16 +118,37 @@ class Vocabulary:
         """
         longest = int(s.length[0]) if len(s.length) else 0
         active = np.searchsorted(-s.length, -np.arange(longest + 1), "right")
-        for i in range(1, longest + 1):
-            n, found = int(active[i]), []
-            end = s.first[:n] + i
-            for size in range(1, min(i, self.longest) + 1):
-                start = end - size
-                piece = self.numbers.get(mix((s.sums[end] - s.sums[start]) * s.down[start]), -1)
-                hit = np.flatnonzero(piece >= 0)
-                if len(hit):
-                    found.append((size, hit, piece[hit]))
-            yield i, n, found
+        i = 1
+        while i <= longest:
+            n = int(active[i])
+            width = min(max(1, _AHEAD // n), longest + 1 - i)
+            if width > 1:  # few segments are this long: look up many of their places at once
+                yield from self._ahead(s, i, width, active)
+            else:
+                found, end = [], s.first[:n] + i
+                for size in range(1, min(i, self.longest) + 1):
+                    piece = self._ending(s, end, end - size)
+                    hit = np.flatnonzero(piece >= 0)
+                    if len(hit):
+                        found.append((size, hit, piece[hit]))
+                yield i, n, found
+            i += width
+
+    def _ending(self, s: Segments, end: np.ndarray, start: np.ndarray) -> np.ndarray:
+        return self.numbers.get(mix((s.sums[end] - s.sums[start]) * s.down[start]), -1)
+
+    def _ahead(self, s: Segments, first: int, width: int, active: np.ndarray):
+        """The steps from ``first`` on, ``width`` in all."""
+        steps = np.arange(first, first + width)
+        end = np.minimum(steps[:, None] + s.first[: active[first]], len(s.sums) - 1)
+        sizes = np.arange(1, self.longest + 1)
+        piece = np.stack([self._ending(s, end.ravel(), np.maximum(end.ravel() - size, 0)).reshape(end.shape) for size in sizes], axis=1)
+        piece[steps[:, None] < sizes] = -1
+        for i, row in zip(steps, piece):
+            n = int(active[i])
+            size, hit = np.nonzero(row[:, :n] >= 0)
+            cuts = np.flatnonzero(np.append(True, size[1:] != size[:-1])) if len(size) else ()
+            yield int(i), n, [(int(size[a]) + 1, hit[a:b], row[size[a], hit[a:b]]) for a, b in zip(cuts, [*cuts[1:], len(size)])]
 
 
 @lru_cache(maxsize=2)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import cut_lineage
+from gridledger.llm.components import store
 from gridledger.llm.longmap import LongMap
 from gridledger.llm.textblocks import LOWER, Block, blocks
 
@@ -117,8 +117,8 @@ def train_ppm(texts: DataFrame, order: int = 5, entries: int = 1 << 21, text: st
     ``order`` is the longest context, at most 6 bytes.  ``entries`` bounds what is
     broadcast and has no effect on scores.
     """
-    counted = cut_lineage(texts.select(F.col(f"`{text}`")).mapInArrow(_count_runs(order), "run long, uses long")
-                          .groupBy("run").agg(F.sum("uses").alias("uses")))
+    counted = store(texts.select(F.col(f"`{text}`")).mapInArrow(_count_runs(order), "run long, uses long")
+                          .groupBy("run").agg(F.sum("uses").alias("uses")), "byte-runs")
     total = counted.agg(F.sum("uses")).first()[0] or 0
     # shorter contexts: the same runs without their first bytes
     size = F.explode(F.array(*[F.lit(k) for k in range(order + 1)]))
@@ -274,9 +274,9 @@ def score_texts(docs: DataFrame, trie: ByteTrie, text: str = "text", key: str =
                      pa.array(total), pa.ListArray.from_arrays(cuts, found)], ["row", "key", "score", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
-        score, f"row long, key {kind}, score double, rare array<struct<run:long,n:long>>"))
-    asked = cut_lineage(rows.select(F.explode("rare.run").alias("run")).distinct())
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
+        score, f"row long, key {kind}, score double, rare array<struct<run:long,n:long>>"), "text-scores")
+    asked = store(rows.select(F.explode("rare.run").alias("run")).distinct(), "asked-runs")
     looked = (rows.select("row", F.inline("rare")).join(_rare_costs(asked, trie), "run")
               .groupBy("row").agg(F.sum(F.col("n") * F.col("cost")).alias("more")))
     return rows.join(looked, "row", "left").select(

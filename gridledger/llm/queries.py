@@ -101,7 +101,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; fold 0 of 5 is held out of the fitting."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model, column="score").select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -110,7 +110,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; fold 0 of 5 is held out of the fitting."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
-    model = train_quality(docs.join(labels, "doc_id"))
+    model = train_quality(docs, labels)
     return score_quality(docs, model, column="score", cut=0.3).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.components import cut_lineage
 
-_MARKS = r"^((?:\s{0,3}>)+)"
+_MARKS = r"^((?:\s{0,3}+>)++)"
 _BLOCK_END = r"\n\s*\n"
 _SENTENCE_END = _BLOCK_END + r"|(?<=[.!?…][\"'”’)]{0,2})\s+|(?<=[。！？])"
 
@@ -76,9 +76,9 @@ def link_quotes(messages: DataFrame, text: str = "text", scope: str = "conv_id",
         reach = moved.drop("moved")
         if moved.where("moved").isEmpty():
             break
-    found = reach.select(F.col("scope").alias("_scope"), F.col("at").alias("_at"), "reply_to", "top",
+    found = reach.select(F.col("scope").alias("_scope"), F.col("at").alias("_at"), "reply_to", F.col("top").alias("_top"),
                          F.col("depth").alias("_depth"))
     return (base.withColumn("own_text", own)
             .join(found, (F.col(f"`{scope}`") == F.col("_scope")) & (F.col(f"`{order}`") == F.col("_at")), "left")
-            .withColumns({"thread": F.coalesce("top", F.col(f"`{order}`")), "depth": F.coalesce("_depth", F.lit(0))})
-            .drop("_scope", "_at", "top", "_depth").orderBy(scope, "thread", "depth", order))
+            .withColumns({"thread": F.coalesce("_top", F.col(f"`{order}`")), "depth": F.coalesce("_depth", F.lit(0))})
+            .drop("_scope", "_at", "_top", "_depth").orderBy(scope, "thread", "depth", order))

@@ -24,6 +24,9 @@ from gridledger.llm.textblocks import Block, blocks, distinct
 #: Stands for a character that is no piece and becomes one token per byte.
 _BYTES = np.int64(1 << 31)
 
+#: Segments of more characters have all their neighbouring pieces checked together.
+_LONG = 200
+
 #: Counts that a worker remembers before it starts afresh (4 bytes each).
 REMEMBERED = 12_000_000
 
@@ -56,8 +59,26 @@ class PrefixCounter:
             known = self.follows.get(keys, -1)
         return known > 0
 
+    def _meet(self, s: Segments) -> None:
+        """Find out at once for all pieces that touch in the given segments whether they may follow each other."""
+        start, end, pieces = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        base = np.cumsum(s.length + 1) - (s.length + 1)
+        for i, n, found in self.pieces.steps(s):
+            for size, hit, piece in found:
+                end.append((base[:n] + i)[hit])
+                start.append(end[-1] - size)
+                pieces.append(piece.astype(np.int64))
+        start, end, pieces = np.concatenate(start), np.concatenate(end), np.concatenate(pieces)
+        order = np.argsort(end, kind="stable")
+        low, high = np.searchsorted(end[order], start), np.searchsorted(end[order], start, "right")
+        many = high - low
+        before = np.repeat(low - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
+        self._may_follow(pieces[order[before]], np.repeat(pieces, many))
+
     def _learn(self, s: Segments) -> None:
         """Count every prefix of the given segments."""
+        if (s.length > _LONG).any():
+            self._meet(s.only(np.flatnonzero(s.length > _LONG)))
         base = np.cumsum(s.length + 1) - (s.length + 1)
         total = int((s.length + 1).sum())
         counts, last = np.zeros(total, dtype=np.int32), np.full(total, -1, dtype=np.int64)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.llm.components import cut_lineage, store
+from gridledger.llm.samples import labelled_texts, sample_labels
 from gridledger.llm.textblocks import ALNUM, Block, blocks, distinct, mix, word_hashes
 
 #: Bytes of a word beginning.
@@ -69,70 +71,79 @@ def features(block: Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([d for d, _ in found]), np.concatenate([f for _, f in found]) >> np.uint64(64 - bits)
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
-    """Fit on one array of distinct feature indices per row; the bias is an unpenalised last coordinate."""
-    size = (1 << settings.bits) + 1
-    z, n = np.zeros(size), np.zeros(size)
-    l1 = np.full(size, settings.l1)
-    l1[-1] = 0.0
+class Ftrl:
+    """The state of a fit: ``z`` and ``n`` of every weight.  The bias is a last coordinate without penalty."""
 
-    def weights(at: np.ndarray) -> np.ndarray:
-        slack = np.abs(z[at]) - l1[at]
-        rate = (settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2
-        return np.where(slack > 0, -np.sign(z[at]) * slack / rate, 0.0)
+    def __init__(self, settings: FtrlSettings):
+        self.settings = settings
+        size = (1 << settings.bits) + 1
+        self.z, self.n = np.zeros(size), np.zeros(size)
 
-    rows = [np.append(r, size - 1) for r in rows]
-    order = np.random.default_rng(7)
-    for _ in range(settings.epochs):
-        for i in order.permutation(len(rows)):
-            at = rows[i]
-            w = weights(at)
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
-            change = (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / settings.alpha
-            z[at] += gradient - change * w
-            n[at] += gradient**2
-    final = weights(np.arange(size))
-    index = np.flatnonzero(final[:-1])
-    return ToxicityModel(settings.bits, index, final[index].astype(np.float32), float(final[-1]))
-
-
-def train_toxicity(labelled: DataFrame, settings: FtrlSettings = FtrlSettings(), text: str = "text",
+    def weights(self, at: np.ndarray) -> np.ndarray:
+        s = self.settings
+        slack = np.abs(self.z[at]) - np.where(at == len(self.z) - 1, 0.0, s.l1)
+        rate = (s.beta + np.sqrt(self.n[at])) / s.alpha + s.l2
+        return np.where(slack > 0, -np.sign(self.z[at]) * slack / rate, 0.0)
+
+    def learn(self, at: np.ndarray, label: float) -> None:
+        """Take one text, given by its distinct features."""
+        at = np.append(at, len(self.z) - 1)
+        w = self.weights(at)
+        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+        change = (np.sqrt(self.n[at] + gradient**2) - np.sqrt(self.n[at])) / self.settings.alpha
+        self.z[at] += gradient - change * w
+        self.n[at] += gradient**2
+
+    def model(self) -> ToxicityModel:
+        final = self.weights(np.arange(len(self.z)))
+        index = np.flatnonzero(final[:-1])
+        return ToxicityModel(self.settings.bits, index, final[index].astype(np.float32), float(final[-1]))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings(), text: str = "text",
                    label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
     """Fit the model on at most ``settings.max_rows`` labelled rows, chosen by a hash of their key.
 
-    Rows whose label is null are ignored; a null text counts as empty.  Without
-    any labelled row the model scores every text 0.5.
+    ``labels`` has a label for some of the keys of ``docs``.  Null labels are
+    ignored; a null text counts as empty.  Without any labelled row the model
+    scores every text 0.5.
+
+    Texts become lists of features where they lie.  One task takes the lists in
+    turn, once for each epoch, and holds only a batch of them at a time.
     """
-    spark = labelled.sparkSession
-    known = labelled.where(F.col(label).isNotNull())
-    picked = known.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(settings.max_rows)
-    rows = (known.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-            .join(F.broadcast(picked.distinct()), "_key", "left_semi"))
-
-    def fit(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, labels = {}, {}
-        for batch in groups:
-            keys = batch.column(0).to_pylist()
-            for i, y in enumerate(batch.column(2).to_pylist()):
-                labels[keys[i]] = y
-            for block in blocks(batch.column(1)):
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(2)):
                 doc, feature = features(block, settings.bits)
                 pairs = distinct(doc.astype(np.uint64) << np.uint64(settings.bits) | feature)
-                cuts = np.searchsorted(pairs >> np.uint64(settings.bits), np.arange(len(block) + 1))
-                feature = (pairs & np.uint64((1 << settings.bits) - 1)).astype(np.int64)
-                for i in range(len(block)):
-                    found[keys[block.first + i]] = feature[cuts[i] : cuts[i + 1]]
-        order = sorted(found)
-        model = fit_ftrl([found[k] for k in order], np.array([labels[k] for k in order]), settings)
-        yield pa.RecordBatch.from_pandas(pd.DataFrame({
-            "index": np.append(model.index, -1), "weight": np.append(model.weight.astype(float), model.bias)}))
-
-    # one task sees the sample, whose size max_rows bounds
-    fitted = rows.coalesce(1) if known.isEmpty() else rows.repartition(1)
-    table = fitted.mapInArrow(fit, "index long, weight double").toPandas()
-    bias = float(table.weight[table["index"] < 0].sum())
-    table = table[table["index"] >= 0]
-    return ToxicityModel(settings.bits, table["index"].to_numpy(), table.weight.to_numpy(np.float32), bias)
+                cuts = np.searchsorted(pairs >> np.uint64(settings.bits), np.arange(len(block) + 1)).astype(np.int32)
+                found = pa.array((pairs & np.uint64((1 << settings.bits) - 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*(c.slice(block.first, len(block)) for c in batch.columns[:2]),
+                                                  pa.ListArray.from_arrays(cuts, found)], ["key", "label", "features"])
+
+    sample = labelled_texts(docs, sample_labels(labels, settings.max_rows, label, key), text, key)
+    kind = sample.schema["key"].dataType.simpleString()
+    rows = store(sample.mapInArrow(listed, f"key {kind}, label double, features array<int>"), "toxicity-sample")
+    ordered = cut_lineage(rows.repartition(1).sortWithinPartitions(F.xxhash64("key"), "key", "label", "features")
+                          .select("label", "features"))
+    state = Ftrl(settings)
+    for _ in range(settings.epochs):
+        shared = docs.sparkSession.sparkContext.broadcast((state.z, state.n))
+
+        def epoch(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            state = Ftrl(settings)
+            state.z[:], state.n[:] = shared.value
+            for batch in batches:
+                cuts, found = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+                for y, a, b in zip(batch.column(0).to_pylist(), cuts[:-1], cuts[1:], strict=True):
+                    state.learn(found[a:b], y)
+            at = np.flatnonzero(state.n)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(state.z[at]), pa.array(state.n[at])], ["at", "z", "n"])
+
+        learnt = ordered.mapInArrow(epoch, "at long, z double, n double").toArrow()
+        state.z[learnt["at"].to_numpy()], state.n[learnt["at"].to_numpy()] = learnt["z"].to_numpy(), learnt["n"].to_numpy()
+        shared.unpersist()
+    return state.model()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "toxicity") -> DataFrame:

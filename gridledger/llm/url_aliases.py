@@ -75,6 +75,11 @@ def resolve(page: Column, target: Column) -> Column:
         F.regexp_extract(full, r"^[^:]+://[^/?#]*", 0), F.array_join(walked, "/"), F.regexp_extract(full, r"[?#].*$", 0))).otherwise(full)
 
 
+#: How markup writes the characters of an address; the ampersand comes last, since it starts the others.
+ENTITIES = {"/": "sol|#47|#x2f", ":": "colon|#58|#x3a", "?": "quest|#63|#x3f", "=": "equals|#61|#x3d", "%": "percnt|#37|#x25",
+            "'": "apos|#39|#x27", "#": "num|#35|#x23", "&": "amp|#38|#x26"}
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, target): the canonical link and the refresh redirect that a page's markup declares, if any.
 
@@ -85,6 +90,8 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
                     F.regexp_extract_all(source, F.lit(r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh[^>]*>"), F.lit(0)))
     target = F.regexp_extract("tag", r"(?i)(?:\shref\s*=\s*[\"']?|;\s*url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
     base = F.regexp_extract(source, r"(?i)<base\s(?:[^>]*\s)?href\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    for character, written in ENTITIES.items():
+        target, base = (F.regexp_replace(x, f"(?i)&(?:{written});", character) for x in (target, base))
     return (pages.select(F.col(f"`{url}`").alias("url"), base.alias("base"), F.explode(tags).alias("tag")).where("url is not null")
             .select("url", "base", target.alias("target")).where("target <> ''")
             .withColumn("base", F.when(F.col("base") != "", resolve(F.col("url"), F.col("base"))))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import cut_lineage
+from gridledger.llm.components import store
 from gridledger.llm.longmap import LongMap
 from gridledger.llm.textblocks import SPACED, blocks, word_hashes
 
@@ -53,8 +53,8 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, text: str = "text", k
     log10((c + 0.5) / (N + 0.5 * (V + 1))).  Null texts are empty; keys must be
     unique.
     """
-    counts = cut_lineage(training.select(F.col(f"`{text}`")).mapInArrow(_count, "word long, uses long")
-                         .groupBy("word").agg(F.sum("uses").alias("uses")))
+    counts = store(training.select(F.col(f"`{text}`")).mapInArrow(_count, "word long, uses long")
+                         .groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("uses") * _SHARE >= total).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["uses"].to_numpy()))
@@ -78,8 +78,8 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, text: str = "text", k
                     ["key", "n_tokens", "n_known", "logs", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = cut_lineage(docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
-        look_up, f"key {kind}, n_tokens long, n_known long, logs double, rare array<long>"))
+    rows = store(docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
+        look_up, f"key {kind}, n_tokens long, n_known long, logs double, rare array<long>"), "word-scores")
     looked = (rows.select("key", F.explode("rare").alias("word")).join(counts, "word", "left")
               .groupBy("key").agg(F.count("uses").alias("known"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + 0.5)).alias("more")))
     per_token = float(np.log10(total + 0.5 * (kinds + 1)))

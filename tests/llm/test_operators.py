@@ -179,7 +179,7 @@ def test_classifiers_on_held_out_rows(spark):
         rows.append((i, text + " scoundrel" * (i % 5 == 0), lang, int(i % 5 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     train, test = table.where("doc_id < 300"), table.where("doc_id >= 300")
-    scored = score_toxicity(test, train_toxicity(train))
+    scored = score_toxicity(test, train_toxicity(train, train))
     assert scored.where((F.col("toxicity") >= 0.5) != (F.col("toxic") == 1)).count() == 0
     model = train_language_model(train, MODEL)
     assert identify_language(test, model).join(test, "doc_id").where("lang <> lang_pred").count() == 0
