@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import cut_lineage
+from gridledger.llm.components import store
 from gridledger.llm.decontamination import decontaminate
 from gridledger.llm.line_cleaning import clean_lines
 from gridledger.llm.near_duplicates import near_duplicates
@@ -26,7 +26,7 @@ from gridledger.session import new_run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier fitted on the labelled ones finds toxic."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model, column="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
@@ -50,7 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each piece of each document, and where it lies in sequences of 2048 tokens."""
-    return pack_pieces(cut_lineage(token_pieces(docs, default_folder())))
+    pieces = store(token_pieces(docs, default_folder()).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(pieces.select("_piece", "length"))  # the ids stay where they are until their place is known
+    return pieces.join(placed.drop("length"), "_piece").drop("_piece")
 
 
 STAGES = [
