@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import cut_lineage, store
 from gridledger.llm.samples import labelled_texts, sample_labels
 from gridledger.llm.textblocks import ALNUM, Block, blocks, distinct, mix, word_hashes
 
@@ -109,7 +108,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings =
     scores every text 0.5.
 
     Texts become lists of features where they lie.  One task takes the lists in
-    turn, once for each epoch, and holds only a batch of them at a time.
+    turn, all of them once for each epoch, and holds only a batch at a time.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,29 +120,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings =
                 yield pa.RecordBatch.from_arrays([*(c.slice(block.first, len(block)) for c in batch.columns[:2]),
                                                   pa.ListArray.from_arrays(cuts, found)], ["key", "label", "features"])
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = Ftrl(settings)
+        for batch in batches:
+            cuts, found = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            for y, a, b in zip(batch.column(0).to_pylist(), cuts[:-1], cuts[1:], strict=True):
+                state.learn(found[a:b], y)
+        model = state.model()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(model.index, -1)), pa.array(np.append(model.weight.astype(float), model.bias))], ["index", "weight"])
+
     sample = labelled_texts(docs, sample_labels(labels, settings.max_rows, label, key), text, key)
     kind = sample.schema["key"].dataType.simpleString()
-    rows = store(sample.mapInArrow(listed, f"key {kind}, label double, features array<int>"), "toxicity-sample")
-    ordered = cut_lineage(rows.repartition(1).sortWithinPartitions(F.xxhash64("key"), "key", "label", "features")
-                          .select("label", "features"))
-    state = Ftrl(settings)
-    for _ in range(settings.epochs):
-        shared = docs.sparkSession.sparkContext.broadcast((state.z, state.n))
-
-        def epoch(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            state = Ftrl(settings)
-            state.z[:], state.n[:] = shared.value
-            for batch in batches:
-                cuts, found = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
-                for y, a, b in zip(batch.column(0).to_pylist(), cuts[:-1], cuts[1:], strict=True):
-                    state.learn(found[a:b], y)
-            at = np.flatnonzero(state.n)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(state.z[at]), pa.array(state.n[at])], ["at", "z", "n"])
-
-        learnt = ordered.mapInArrow(epoch, "at long, z double, n double").toArrow()
-        state.z[learnt["at"].to_numpy()], state.n[learnt["at"].to_numpy()] = learnt["z"].to_numpy(), learnt["n"].to_numpy()
-        shared.unpersist()
-    return state.model()
+    rows = (sample.mapInArrow(listed, f"key {kind}, label double, features array<int>").repartition(1)
+            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.epochs))))
+            .sortWithinPartitions("epoch", F.xxhash64("key", "epoch"), "key", "label", "features").select("label", "features"))
+    table = rows.mapInArrow(fit, "index long, weight double").toArrow()
+    index, weight = table["index"].to_numpy(), table["weight"].to_numpy()
+    return ToxicityModel(settings.bits, index[index >= 0], weight[index >= 0].astype(np.float32), float(weight[index < 0].sum()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "toxicity") -> DataFrame:
