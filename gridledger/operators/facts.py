@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import date_label, energy_value, time_label
+from gridledger.functions.columns import date_label, energy_value, time_label, to_utc
 from gridledger.sources.tables import bounded
 
 FALLBACK_EUR_SEK = 10.8
@@ -47,6 +47,46 @@ def convert_prices(staged_prices: DataFrame, staged_fx: DataFrame, fallback: flo
     )
 
 
+def reading_totals(generation: DataFrame, prices: DataFrame) -> DataFrame:
+    """The market fact summed over each reading's prices, for results that only sum.
+
+    Prices are added up for each instant and zone before the join, so a reading
+    stays one row however often its price was delivered.  ``price_count``,
+    ``price_total``, ``generation_total`` and ``revenue_total`` add up what
+    the fact would list.
+    """
+    at = prices.groupBy(F.col("prices_datetime_utc").alias("generation_datetime_utc"), "bidding_zone_id").agg(
+        F.count("price_sek_mwh").alias("price_count"), F.sum("price_sek_mwh").alias("price_total"))
+    mw = F.col("actual_generation_mw")
+    return generation.join(at, ["generation_datetime_utc", "bidding_zone_id"]).select(
+        F.col("generation_datetime_utc").cast("date").alias("date_day"), "bidding_zone_id", "production_type",
+        "price_count", "price_total", (mw * F.col("price_count")).alias("generation_total"),
+        energy_value(mw, "price_total").alias("revenue_total"))
+
+
+def fact_totals(market: DataFrame) -> DataFrame:
+    """The columns of :func:`reading_totals` for a market fact; totals are returned as they are."""
+    if "price_count" in market.columns:
+        return market
+    return market.withColumns({"price_count": F.lit(1), "price_total": F.col("price_sek_per_mwh"),
+                               "generation_total": F.col("actual_generation_mw"), "revenue_total": F.col("estimated_revenue_sek")})
+
+
+def weighted_prices(generation_raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each SEK price once, with ``weight``: how many readings of the market fact it is paired with.
+
+    That is the number of production types with a reading at its instant and
+    zone.  They are few, so a set of them is gathered before the shuffle and no
+    reading need be deduplicated.
+    """
+    readings = generation_raw.groupBy(to_utc("datetime").alias("generation_datetime_utc"), F.col("bidding_zone").alias("bidding_zone_id")).agg(
+        (F.size(F.collect_set("production_type")) + F.max(F.col("production_type").isNull().cast("int"))).alias("weight"))
+    at = prices.select(F.col("prices_datetime_utc").alias("generation_datetime_utc"), "bidding_zone_id",
+                       F.col("price_sek_mwh").alias("price_sek_per_mwh"))
+    return at.join(readings, ["generation_datetime_utc", "bidding_zone_id"]).withColumn(
+        "date_day", F.col("generation_datetime_utc").cast("date"))
+
+
 def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Each staged reading paired with every SEK price at the same instant and zone, with revenue.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import month_start
+from gridledger.operators.facts import fact_totals
 
 
 def filter_priced_rows(market: DataFrame, since: str = "2019-01-01") -> DataFrame:
@@ -25,11 +26,16 @@ def offpeak_price(market: DataFrame, q: float = 0.3, since: str = "2019-01-01")
     """
     rows = filter_priced_rows(market, since)
     return rows.groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.percentile("price_sek_per_mwh", F.lit(q)).alias("offpeak_price_sek"),
+        F.sum(_weight(rows)).cast("long").alias("row_count"),
+        F.percentile("price_sek_per_mwh", F.lit(q), _weight(rows)).alias("offpeak_price_sek"),
     )
 
 
+def _weight(rows: DataFrame) -> Column:
+    """How many fact rows a row stands for."""
+    return F.col("weight") if "weight" in rows.columns else F.lit(1)
+
+
 #: Parts of a SEK that prices are counted in: fine enough for every decimal that a double price carries.
 PARTS = 10 ** 10
 
@@ -47,13 +53,14 @@ def peak_shift_savings(market: DataFrame, q: float = 0.3, min_rows: int = 100, s
     zero), so the figures do not depend on summation order.
     The percentile's interpolation weight is a whole number of tenths for
     ``q = 0.3``, so ten times the percentile is an integer as well.
+    ``market`` is the market fact, or its prices with their weights.
     """
     rows = filter_priced_rows(market, since)
     parts = F.round(F.col("price_sek_per_mwh") * F.lit(float(PARTS))).cast("long")
     g = rows.groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(parts.cast("decimal(18,0)")).cast("decimal(38,0)").alias("_x"),
-        F.percentile(parts, F.lit(q)).alias("_qd"),
+        F.sum(_weight(rows)).alias("_n"),
+        F.sum(parts.cast("decimal(18,0)") * _weight(rows)).cast("decimal(38,0)").alias("_x"),
+        F.percentile(parts, F.lit(q), _weight(rows)).alias("_qd"),
     )
     g = g.where(F.col("_n") > F.lit(min_rows)).withColumn(
         "_y", F.round(F.col("_qd") * F.lit(10.0)).cast("decimal(38,0)")
@@ -74,10 +81,10 @@ def peak_shift_savings(market: DataFrame, q: float = 0.3, min_rows: int = 100, s
 
 def monthly_energy(market: DataFrame) -> DataFrame:
     """Per UTC month, all zones together: total MW, mean price (zeros included), total revenue."""
-    return market.groupBy(month_start("date_day").alias("observation_month")).agg(
-        F.sum("actual_generation_mw").alias("total_generation_mw"),
-        F.avg("price_sek_per_mwh").alias("avg_price_sek"),
-        F.sum("estimated_revenue_sek").alias("total_revenue_sek"),
+    return fact_totals(market).groupBy(month_start("date_day").alias("observation_month")).agg(
+        F.sum("generation_total").alias("total_generation_mw"),
+        (F.sum("price_total") / F.sum("price_count")).alias("avg_price_sek"),
+        F.sum("revenue_total").alias("total_revenue_sek"),
     )
 
 

@@ -250,3 +250,28 @@ def fx_rate_gap_report(fx_raw: DataFrame, base: str = "EUR", quote: str = "SEK")
         "month", "business_days", "missing_days",
         F.coalesce("longest_missing_run", F.lit(0)).cast("long").alias("longest_missing_run"),
     )
+
+
+def missing_ranges(raw: DataFrame, source_name: str, zones: DataFrame, start: str, end: str, tz: str = "Europe/Stockholm") -> DataFrame:
+    """Ranges of consecutive local days, from ``start`` up to ``end``, on which a listed zone lacks an hour of data.
+
+    A day runs from local midnight to the next and has 23, 24 or 25 hours; an
+    hour with any row is there.  Rows are reduced to hours, then days, and only
+    zones and days, never hours, are listed to find what has no row at all.
+    """
+    midnight = lambda day: F.to_utc_timestamp(day.cast("timestamp"), tz)
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    hours = (raw.where((F.col("datetime") >= midnight(first)) & (F.col("datetime") < midnight(last)))
+             .select("bidding_zone", F.date_trunc("hour", "datetime").alias("hour")).distinct())
+    present = hours.groupBy("bidding_zone", F.from_utc_timestamp("hour", tz).cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("present"))
+    day = F.col("day")
+    expected = ((F.unix_seconds(midnight(F.date_add(day, 1))) - F.unix_seconds(midnight(day))) / 3600).cast("long")
+    grid = zones.select("bidding_zone").distinct().select("bidding_zone", F.explode(F.sequence(first, F.date_sub(last, 1))).alias("day"))
+    missing = grid.join(present, ["bidding_zone", "day"], "left").select(
+        "bidding_zone", "day", (expected - F.coalesce("present", F.lit(0))).alias("missing")).where("missing > 0")
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("bidding_zone").orderBy("day")))
+    return missing.withColumn("run", run).groupBy("bidding_zone", "run").agg(
+        F.min("day").alias("start_date"), F.date_add(F.max("day"), 1).alias("end_date"), F.count(F.lit(1)).alias("day_count"),
+        F.sum("missing").alias("missing_hours")).select(
+        F.lit(source_name).alias("source_name"), "bidding_zone", "start_date", "end_date", "day_count", "missing_hours")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.columns import hour_of_day, hour_start, month_start
 from gridledger.operators.dedupe import latest_prices
+from gridledger.operators.facts import enrich_production_type, fact_totals
 
 
 def price_kpis(prices: DataFrame) -> DataFrame:
@@ -50,8 +51,6 @@ def zone_price_ranking(prices: DataFrame) -> DataFrame:
 
 def generation_mix(staged: DataFrame, types: DataFrame) -> DataFrame:
     """Each production type's share of all generation; the lookup is joined to the per-type totals."""
-    from gridledger.operators.facts import enrich_production_type
-
     per_type = enrich_production_type(
         staged.groupBy("production_type").agg(F.sum("actual_generation_mw").alias("total_generation_mw")), types
     )
@@ -110,22 +109,27 @@ def price_ipi_trend(industry_mart: DataFrame) -> DataFrame:
 
 
 def zone_revenue_monthly(market: DataFrame) -> DataFrame:
-    return market.groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("actual_generation_mw").alias("generation_mw"),
-        F.sum("estimated_revenue_sek").alias("revenue_sek"),
+    return fact_totals(market).groupBy(month_start("date_day").alias("month"), "bidding_zone_id").agg(
+        F.sum("price_count").alias("row_count"),
+        F.sum("generation_total").alias("generation_mw"),
+        F.sum("revenue_total").alias("revenue_sek"),
     )
 
 
-def capture_price_by_type(market: DataFrame) -> DataFrame:
-    g = market.groupBy(month_start("date_day").alias("month"), "bidding_zone_id", "production_type").agg(
-        F.sum("actual_generation_mw").alias("generation_mw"),
-        F.sum("estimated_revenue_sek").alias("revenue_sek"),
-        F.avg("price_sek_per_mwh").alias("avg_price_sek"),
+def _by_type(market: DataFrame) -> DataFrame:
+    return fact_totals(market).groupBy(month_start("date_day").alias("month"), "bidding_zone_id", "production_type").agg(
+        F.sum("generation_total").alias("generation_mw"),
+        F.sum("revenue_total").alias("revenue_sek"),
+        F.sum("price_total").alias("price_total"),
+        F.sum("price_count").alias("price_count"),
     )
-    return g.select(
+
+
+def capture_price_by_type(market: DataFrame) -> DataFrame:
+    return _by_type(market).select(
         "month", "bidding_zone_id", "production_type", "generation_mw", "revenue_sek",
-        F.try_divide("revenue_sek", "generation_mw").alias("capture_price_sek"), "avg_price_sek",
+        F.try_divide("revenue_sek", "generation_mw").alias("capture_price_sek"),
+        (F.col("price_total") / F.col("price_count")).alias("avg_price_sek"),
     )
 
 
@@ -135,18 +139,10 @@ def zone_capture_ratio_monthly(market: DataFrame) -> DataFrame:
     The zone's mean comes from per-type sums and counts through a window over
     the per-type rows of one month and zone, which are few.
     """
-    g = market.groupBy(month_start("date_day").alias("month"), "bidding_zone_id", "production_type").agg(
-        F.sum("actual_generation_mw").alias("_mw"),
-        F.sum("estimated_revenue_sek").alias("_rev"),
-        F.sum("price_sek_per_mwh").alias("_psum"),
-        F.count(F.lit(1)).alias("_n"),
-    )
     zone = Window.partitionBy("month", "bidding_zone_id")
-    capture = F.try_divide(F.col("_rev"), F.col("_mw"))
-    zone_avg = F.sum("_psum").over(zone) / F.sum("_n").over(zone)
-    return g.select(
-        "month", "bidding_zone_id", "production_type", capture.alias("capture_price_sek"),
-        zone_avg.alias("zone_avg_price_sek"),
+    return _by_type(market).select(
+        "month", "bidding_zone_id", "production_type", F.try_divide("revenue_sek", "generation_mw").alias("capture_price_sek"),
+        (F.sum("price_total").over(zone) / F.sum("price_count").over(zone)).alias("zone_avg_price_sek"),
     ).withColumn("capture_ratio", F.try_divide("capture_price_sek", "zone_avg_price_sek"))
 
 
@@ -257,3 +253,49 @@ def distinct_reporting_instants_approx(raw: DataFrame, rsd: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("datetime", rsd).alias("approx_instants"),
     )
+
+
+def hour_prices(prices: DataFrame) -> DataFrame:
+    """One SEK price for each zone and UTC hour: the plain mean of its rows."""
+    return prices.groupBy("bidding_zone_id", hour_start("prices_datetime_utc").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.avg("price_sek_mwh").alias("price_sek"))
+
+
+def peak_shift_cost(prices: DataFrame, tenths: int = 3) -> DataFrame:
+    """What a plant pays for a MWh if it moves ``tenths`` of its energy to each month's cheapest hours.
+
+    The plant uses the same energy in every priced hour; prices of 0 don't count.
+    As many tenths of the month's hours, rounded up, are the cheapest ones, and
+    take the moved energy evenly.  A month of a zone has at most 744 hours, so
+    ranking them is a small sort.
+    """
+    hours = hour_prices(prices.where("price_sek_mwh <> 0")).withColumn("month", month_start("hour_start"))
+    month = Window.partitionBy("bidding_zone_id", "month")
+    cheapest = F.col("_rank") <= F.ceil(F.col("_n") * tenths / F.lit(10))
+    totals = hours.select("*", F.row_number().over(month.orderBy("price_sek", "hour_start")).alias("_rank"),
+                          F.count(F.lit(1)).over(month).alias("_n")).groupBy("month", "bidding_zone_id").agg(
+        F.count(F.lit(1)).alias("hour_count"), F.count_if(cheapest).alias("offpeak_hours"),
+        F.avg("price_sek").alias("standard_cost_sek_mwh"), F.avg(F.when(cheapest, F.col("price_sek"))).alias("offpeak_price_sek_mwh"))
+    standard = F.col("standard_cost_sek_mwh")
+    shifted = (10 - tenths) / 10 * standard + tenths / 10 * F.col("offpeak_price_sek_mwh")
+    return totals.withColumn("shifted_cost_sek_mwh", shifted).withColumn(
+        "saving_percentage", F.try_divide(standard - F.col("shifted_cost_sek_mwh"), standard) * 100)
+
+
+def price_by_renewable_share(staged: DataFrame, types: DataFrame, prices: DataFrame, bands: int = 5) -> DataFrame:
+    """Mean price and hours with a negative price by how much of a zone's known generation is renewable, and year.
+
+    Types that the lookup lacks don't count.  The share is cut into equal ``bands``; the last one includes 1.
+    """
+    mw = F.col("avg_generation_mw")
+    known = enrich_production_type(hourly_generation_resample(staged), types).where(F.col("is_renewable").isNotNull())
+    shares = known.groupBy("bidding_zone_id", "hour_start").agg(
+        F.sum(mw).alias("known_mw"), F.coalesce(F.sum(F.when(F.col("is_renewable"), mw)), F.lit(0.0)).alias("renewable_mw")
+    ).where("known_mw > 0").withColumn("share", F.col("renewable_mw") / F.col("known_mw"))
+    band = F.lit(0)
+    for limit in range(1, bands):
+        band = band + (F.col("share") >= limit / bands).cast("int")
+    return shares.join(hour_prices(prices), ["bidding_zone_id", "hour_start"]).groupBy(
+        "bidding_zone_id", F.year("hour_start").alias("year"), band.alias("share_band")).agg(
+        F.count(F.lit(1)).alias("hour_count"), F.avg("share").alias("avg_renewable_share"),
+        F.avg("price_sek").alias("avg_price_sek"), F.count_if(F.col("price_sek") < 0).alias("negative_hours"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +129,17 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, path: str):
+    """``df`` written once beside ``path`` for as long as a load needs it."""
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staging)
+    try:
+        yield spark.read.schema(df.schema).parquet(staging)
+    finally:
+        _remove_own_folder(spark, staging)
+
+
 def replace_partitions(
     spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame, column: str, touched: list,
     reads_target: bool = True, may_empty: bool = True,

@@ -9,7 +9,7 @@ from gridledger.functions.clock import ts_lit
 from gridledger.operators import facts, marts, quality, reports, staging
 from gridledger.sources import payloads
 from gridledger.sources.extracts import generation_extract_long as _extract_long
-from gridledger.sources.tables import Tables, bounded
+from gridledger.sources.tables import Selection, Tables, bounded
 
 COST_MART_SINCE = "2019-01-01"
 
@@ -41,16 +41,27 @@ def market_fact(t: Tables, since: str | None = None) -> DataFrame:
     return facts.market_hourly(staged_generation(t, since), price_fact(t, since))
 
 
+def market_totals(t: Tables) -> DataFrame:
+    """The market fact summed over each reading's prices."""
+    return facts.reading_totals(staged_generation(t), price_fact(t))
+
+
+def market_prices(t: Tables, since: str | None = None) -> DataFrame:
+    """The market fact's prices, each once with the number of fact rows that carry it."""
+    start = F.lit(True) if since is None else F.col("datetime") >= ts_lit(f"{since} 00:00:00")
+    return facts.weighted_prices(t.generation_raw.where(start), price_fact(t, since))
+
+
 def enriched_generation(t: Tables) -> DataFrame:
     return facts.generation_fact(staging.stage_generation(t.generation_raw), t.bidding_zones, t.production_types)
 
 
 def cost_mart(t: Tables) -> DataFrame:
-    return marts.peak_shift_savings(market_fact(t, COST_MART_SINCE), since=COST_MART_SINCE)
+    return marts.peak_shift_savings(market_prices(t, COST_MART_SINCE), since=COST_MART_SINCE)
 
 
 def industry_mart(t: Tables) -> DataFrame:
-    return marts.industry_energy_monthly(market_fact(t), staging.stage_ipi(t.ipi_raw))
+    return marts.industry_energy_monthly(market_totals(t), staging.stage_ipi(t.ipi_raw))
 
 
 # -- staging and facts -------------------------------------------------------
@@ -111,12 +122,12 @@ def offpeak_savings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offpeak_price_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 30th-percentile SEK price per month and zone over priced fact rows."""
-    return marts.offpeak_price(market_fact(Tables(spark, tables_dir), COST_MART_SINCE), since=COST_MART_SINCE)
+    return marts.offpeak_price(market_prices(Tables(spark, tables_dir), COST_MART_SINCE), since=COST_MART_SINCE)
 
 
 def monthly_energy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly generation, mean SEK price and revenue over all zones."""
-    return marts.monthly_energy(market_fact(Tables(spark, tables_dir)))
+    return marts.monthly_energy(market_totals(Tables(spark, tables_dir)))
 
 
 # -- dashboard analytics -----------------------------------------------------
@@ -164,17 +175,17 @@ def price_ipi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows, generation and revenue per zone and month."""
-    return reports.zone_revenue_monthly(market_fact(Tables(spark, tables_dir)))
+    return reports.zone_revenue_monthly(market_totals(Tables(spark, tables_dir)))
 
 
 def capture_price_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generation-weighted SEK price per production type, zone and month."""
-    return reports.capture_price_by_type(market_fact(Tables(spark, tables_dir)))
+    return reports.capture_price_by_type(market_totals(Tables(spark, tables_dir)))
 
 
 def zone_capture_ratio_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each type's capture price relative to its zone's mean price per month."""
-    return reports.zone_capture_ratio_monthly(market_fact(Tables(spark, tables_dir)))
+    return reports.zone_capture_ratio_monthly(market_totals(Tables(spark, tables_dir)))
 
 
 def renewable_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +245,36 @@ def distinct_reporting_instants_approx(spark: SparkSession, tables_dir: str) ->
     return reports.distinct_reporting_instants_approx(Tables(spark, tables_dir).generation_raw)
 
 
+def peak_shift_cost_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy cost per month and zone before and after moving 30 % of a plant's load to the cheapest hours."""
+    return reports.peak_shift_cost(price_fact(Tables(spark, tables_dir)))
+
+
+def price_by_renewable_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and negative-price hours per zone, year and band of renewable share."""
+    t = Tables(spark, tables_dir)
+    return reports.price_by_renewable_share(staged_generation(t), t.production_types, price_fact(t))
+
+
+def cost_mart_restatement(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
+    """The cost mart as it stood at ``as_of`` beside the current one, and whether any figure moved.
+
+    Both marts come from the same code; the earlier one sees only rows ingested before ``as_of``.
+    """
+    t = Tables(spark, tables_dir)
+    arrived = F.col("ingested_at") < ts_lit(as_of)
+    figures = ["avg_cost_per_gwh", "optimized_cost_per_gwh", "cost_saving_percentage"]
+    sides = []
+    for side, tables in (("earlier", Selection(t, generation_raw=arrived, prices_raw=arrived, fx_rates_raw=arrived)), ("current", t)):
+        mart = cost_mart(tables)
+        sides.append(mart.select("month", "bidding_zone_id", *[F.col(c).alias(f"{side}_{c}") for c in figures],
+                                 F.lit(True).alias(f"_{side}")))
+    same = F.col("_earlier").eqNullSafe(F.col("_current"))
+    for c in figures:
+        same = same & F.col(f"earlier_{c}").eqNullSafe(F.col(f"current_{c}"))
+    return sides[0].join(sides[1], ["month", "bidding_zone_id"], "full").withColumn("restated", ~same).drop("_earlier", "_current")
+
+
 # -- checks and operational reports -----------------------------------------
 
 def ipi_null_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,6 +337,13 @@ def zone_daily_coverage(spark: SparkSession, tables_dir: str, expected_zones=("S
     return quality.zone_daily_coverage(Tables(spark, tables_dir).generation_raw, expected_zones)
 
 
+def backfill_window_plan(spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Date ranges, per raw table and listed zone, that the backfill loads should reload; ``end`` is excluded, as theirs is."""
+    t = Tables(spark, tables_dir)
+    plans = [quality.missing_ranges(t.scan(name), name, t.bidding_zones, start, end) for name in ("generation_raw", "prices_raw")]
+    return plans[0].unionByName(plans[1])
+
+
 FRESHNESS_LIMITS = {
     "generation_raw": (1 * 86_400, 2 * 86_400),
     "prices_raw": (1 * 86_400, 2 * 86_400),

@@ -7,7 +7,7 @@ the Spark jobs; the jobs themselves never run SQL text.  Conversions use
 time zone.
 """
 
-from gridledger.schemas import TYPE_BY_COLUMN
+from gridledger.schemas import HEADER_BY_COLUMN
 
 TZ = "Europe/Stockholm"
 
@@ -380,7 +380,7 @@ days AS (
     WHERE isodow(d) <= 5
 ),
 flagged AS (
-    SELECT day, NOT EXISTS (SELECT 1 FROM pair p WHERE p.date = days.day) AS missing FROM days
+    SELECT day, NOT EXISTS (SELECT 1 FROM pair p WHERE p.date = days.day AND p.rate IS NOT NULL) AS missing FROM days
 ),
 numbered AS (
     SELECT *, row_number() OVER (ORDER BY day) - row_number() OVER (PARTITION BY missing ORDER BY day) AS run
@@ -510,7 +510,7 @@ FROM o WHERE latest_period <> previous_period
 """
 
 _TYPE_NAME = "CASE type_column " + " ".join(
-    f"WHEN '{c}' THEN '{t}'" for c, t in TYPE_BY_COLUMN.items()
+    f"WHEN '{c}' THEN '{' - '.join(filter(None, h))}'" for c, h in HEADER_BY_COLUMN.items()
 ) + " ELSE type_column END"
 
 GENERATION_EXTRACT_LONG_SQL = f"""
@@ -770,3 +770,89 @@ SELECT k.nace_code, k.period, k.calendar_adj, k.not_adj, k.season_adj, k.trend,
        k.fetched_at AS ingested_at
 FROM kept k JOIN win w ON k.period = w.period AND k.payload_id = w.pid
 """
+
+PEAK_SHIFT_COST_SIMULATION_SQL = _q("""
+, hours AS (
+    SELECT bidding_zone_id, date_trunc('hour', prices_datetime_utc) AS hour, avg(price_sek_mwh) AS price
+    FROM pf WHERE price_sek_mwh <> 0 GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, CAST(date_trunc('month', hour) AS DATE) AS month,
+           row_number() OVER (PARTITION BY bidding_zone_id, date_trunc('month', hour) ORDER BY price, hour) AS r,
+           count(*) OVER (PARTITION BY bidding_zone_id, date_trunc('month', hour)) AS n
+    FROM hours
+),
+g AS (
+    SELECT month, bidding_zone_id, count(*) AS hour_count, count(*) FILTER (r <= (3 * n + 9) // 10) AS offpeak_hours,
+           avg(price) AS s, avg(price) FILTER (r <= (3 * n + 9) // 10) AS o
+    FROM ranked GROUP BY 1, 2
+)
+SELECT month, bidding_zone_id, hour_count, offpeak_hours, s AS standard_cost_sek_mwh, o AS offpeak_price_sek_mwh,
+       0.7 * s + 0.3 * o AS shifted_cost_sek_mwh,
+       CASE WHEN s <> 0 THEN (s - (0.7 * s + 0.3 * o)) / s * 100 END AS saving_percentage
+FROM g
+""")
+
+PRICE_BY_RENEWABLE_SHARE_SQL = _q("""
+, by_type AS (
+    SELECT bidding_zone_id, production_type, date_trunc('hour', generation_datetime_utc) AS hour, avg(actual_generation_mw) AS mw
+    FROM sg GROUP BY 1, 2, 3
+),
+shares AS (
+    SELECT bidding_zone_id, hour, sum(mw) AS known, coalesce(sum(mw) FILTER (is_renewable), 0) AS renewable
+    FROM by_type JOIN production_types USING (production_type) GROUP BY 1, 2
+),
+hours AS (SELECT bidding_zone_id, date_trunc('hour', prices_datetime_utc) AS hour, avg(price_sek_mwh) AS price FROM pf GROUP BY 1, 2)
+SELECT bidding_zone_id, CAST(year(hour) AS INT) AS year,
+       CASE WHEN renewable / known < 0.2 THEN 0 WHEN renewable / known < 0.4 THEN 1 WHEN renewable / known < 0.6 THEN 2
+            WHEN renewable / known < 0.8 THEN 3 ELSE 4 END AS share_band,
+       count(*) AS hour_count, avg(renewable / known) AS avg_renewable_share, avg(price) AS avg_price_sek,
+       count(*) FILTER (price < 0) AS negative_hours
+FROM shares JOIN hours USING (bidding_zone_id, hour) WHERE known > 0 GROUP BY 1, 2, 3
+""")
+
+
+def _ranges(table: str) -> str:
+    return f"""
+SELECT '{table}' AS source_name, bidding_zone, min(day) AS start_date, max(day) + 1 AS end_date, count(*) AS day_count,
+       CAST(sum(missing) AS BIGINT) AS missing_hours
+FROM (
+    SELECT bidding_zone, day, count(*) AS missing, day - CAST(row_number() OVER (PARTITION BY bidding_zone ORDER BY day) AS INT) AS run
+    FROM (
+        SELECT z.bidding_zone, h.hour, CAST(timezone('{TZ}', h.hour) AS DATE) AS day
+        FROM (SELECT DISTINCT bidding_zone FROM bidding_zones) z CROSS JOIN hours h
+    ) grid
+    WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT bidding_zone, date_trunc('hour', datetime) AS hour FROM {table}) r
+                      WHERE r.bidding_zone = grid.bidding_zone AND r.hour = grid.hour)
+    GROUP BY 1, 2
+) GROUP BY bidding_zone, run
+"""
+
+
+BACKFILL_WINDOW_PLAN_SQL = f"""
+WITH hours AS (
+    SELECT unnest(generate_series(TIMESTAMPTZ '2018-12-31 23:00:00+00', TIMESTAMPTZ '2025-12-30 22:00:00+00', INTERVAL 1 HOUR)) AS hour
+)
+{_ranges("generation_raw")} UNION ALL {_ranges("prices_raw")}
+"""
+
+
+def _cost_as_of(instant: str) -> str:
+    """The cost mart from what had been ingested before an instant."""
+    sql = OFFPEAK_SAVINGS_MART_SQL
+    for table in ("generation_raw", "prices_raw", "fx_rates_raw"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE ingested_at < {_ts(instant)})")
+    return sql
+
+
+COST_MART_RESTATEMENT_SQL = f"""
+SELECT month, bidding_zone_id,
+       e.avg_cost_per_gwh AS earlier_avg_cost_per_gwh, e.optimized_cost_per_gwh AS earlier_optimized_cost_per_gwh,
+       e.cost_saving_percentage AS earlier_cost_saving_percentage,
+       c.avg_cost_per_gwh AS current_avg_cost_per_gwh, c.optimized_cost_per_gwh AS current_optimized_cost_per_gwh,
+       c.cost_saving_percentage AS current_cost_saving_percentage,
+       e.month IS NULL OR c.month IS NULL OR e.avg_cost_per_gwh IS DISTINCT FROM c.avg_cost_per_gwh
+       OR e.optimized_cost_per_gwh IS DISTINCT FROM c.optimized_cost_per_gwh
+       OR e.cost_saving_percentage IS DISTINCT FROM c.cost_saving_percentage AS restated
+FROM ({_cost_as_of("2024-01-01 00:00:00")}) e FULL JOIN ({OFFPEAK_SAVINGS_MART_SQL}) c USING (month, bidding_zone_id)
+"""

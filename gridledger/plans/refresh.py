@@ -19,7 +19,7 @@ from gridledger.functions.clock import ts_lit
 from gridledger.operators import facts, staging, writes
 from gridledger.plans.models import market_fact
 from gridledger.session import new_run_dir
-from gridledger.sources.tables import Tables
+from gridledger.sources.tables import Selection, Tables
 
 REFRESH_FROM = "2025-12-01 00:00:00"
 
@@ -81,7 +81,7 @@ def refresh_generation_fact(spark: SparkSession, path: str, schema: T.StructType
 
 
 def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM,
-                             grain: str = writes.DEFAULT_GRAIN) -> DataFrame:
+                             grain: str = "day") -> DataFrame:
     """Build the generation fact from rows ingested before ``since``, store it, then refresh it."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'fact_incremental_refresh')}/fct_generation"
@@ -131,40 +131,18 @@ def price_fact_incremental_refresh(spark: SparkSession, tables_dir: str, since:
     return writes.read_table(spark, path, schema).drop(grain)
 
 
-class _Subset:
-    """Raw tables with generation and prices limited by a predicate on ``datetime``."""
-
-    def __init__(self, t: Tables, gen_pred=None, price_pred=None, fx_pred=None):
-        self._t, self._g, self._p, self._f = t, gen_pred, price_pred, fx_pred
-
-    @property
-    def generation_raw(self):
-        df = self._t.generation_raw
-        return df.where(self._g) if self._g is not None else df
-
-    @property
-    def prices_raw(self):
-        df = self._t.prices_raw
-        return df.where(self._p) if self._p is not None else df
-
-    @property
-    def fx_rates_raw(self):
-        df = self._t.fx_rates_raw
-        return df.where(self._f) if self._f is not None else df
-
-
 def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str = REFRESH_FROM,
                               grain: str = "day") -> DataFrame:
     """Store the market fact by UTC day, then rebuild only the days touched since ``since``."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_fact_daily_refresh')}/fct_energy_market_hourly"
     old = F.col("ingested_at") < ts_lit(since)
-    first = market_fact(_Subset(t, old, old, old))
+    first = market_fact(Selection(t, generation_raw=old, prices_raw=old, fx_rates_raw=old))
     schema = store_by_grain(first, path, "generation_datetime_utc", grain)
     parts = writes.grain_values(touched_days(t, since, with_generation=True), grain)
     if parts:
         days = writes.days_of(parts, grain)
-        rebuilt = market_fact(_Subset(t, day_ranges("datetime", days), day_ranges("datetime", days)))
+        rebuilt = market_fact(Selection(t, generation_raw=day_ranges("datetime", days), prices_raw=day_ranges("datetime", days)))
         writes.replace_partitions(
             spark, path, schema, with_part(rebuilt, "generation_datetime_utc", grain), grain, parts,
             reads_target=False, may_empty=False,

@@ -4,29 +4,18 @@ Reading with a fixed schema keeps codes such as ``28`` strings, avoids
 schema inference on large folders and lets Parquet prune columns.
 """
 
+from itertools import product
+
 from pyspark.sql import types as T
 
-# Source production-type names of the landed wide generation extracts, in
-# column order.  Each extract column is the name lower-cased with every run of
-# characters other than a-z and 0-9 replaced by one underscore.
-SOURCE_PRODUCTION_TYPES = [
-    "Hydro Run-of-river and poundage",
-    "Hydro Water Reservoir",
-    "Nuclear",
-    "Solar",
-    "Wind Onshore",
-    "Fossil Gas",
-    "Biomass",
-    "Wind Offshore",
-    "Other",
-    "Other renewable",
-    "Waste",
-    "Fossil Hard coal",
-    "Hydro Pumped Storage - Actual Aggregated",
-    "Hydro Pumped Storage - Actual Consumption",
-    "Solar - Actual Aggregated",
-    "Wind Onshore - Actual Aggregated",
+#: Production types as the source names them.
+PRODUCTION_SOURCES = [
+    "Biomass", "Energy storage", "Fossil Brown coal/Lignite", "Fossil Coal-derived gas", "Fossil Gas", "Fossil Hard coal",
+    "Fossil Oil", "Fossil Oil shale", "Fossil Peat", "Geothermal", "Hydro Pumped Storage", "Hydro Run-of-river and poundage",
+    "Hydro Water Reservoir", "Marine", "Nuclear", "Other", "Other renewable", "Solar", "Waste", "Wind Offshore", "Wind Onshore",
 ]
+#: A type comes as one column, or as one for what it delivers and one for what it draws.
+PRODUCTION_MEASURES = ["", "Actual Aggregated", "Actual Consumption"]
 
 
 def type_column(name: str) -> str:
@@ -42,7 +31,8 @@ def type_column(name: str) -> str:
     return "".join(out)
 
 
-TYPE_BY_COLUMN = {type_column(t): t for t in SOURCE_PRODUCTION_TYPES}
+#: The header levels, type and measure, that a column of a landed wide extract stands for.
+HEADER_BY_COLUMN = {type_column(" - ".join(filter(None, h))): h for h in product(PRODUCTION_SOURCES, PRODUCTION_MEASURES)}
 
 GENERATION_RAW = T.StructType([
     T.StructField("datetime", T.TimestampType()),
@@ -75,15 +65,14 @@ IPI_RAW = T.StructType(
     + [T.StructField("ingested_at", T.TimestampType())]
 )
 
-GENERATION_WIDE = T.StructType(
-    [T.StructField("utc_start", T.TimestampType())]
-    + [T.StructField(type_column(t), T.DoubleType()) for t in SOURCE_PRODUCTION_TYPES]
-    + [
-        T.StructField("area_code", T.StringType()),
-        T.StructField("extract_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
+EXTRACT_KEYS = {"utc_start": T.TimestampType(), "area_code": T.StringType(), "extract_id": T.LongType(),
+                "fetched_at": T.TimestampType()}
+
+
+def wide_extract(columns) -> T.StructType:
+    """The schema of landed wide generation extracts with these columns: all but the keys are production types in MW."""
+    return T.StructType([T.StructField(c, EXTRACT_KEYS.get(c, T.DoubleType())) for c in columns])
+
 
 PRICE_EXTRACTS = T.StructType([
     T.StructField("utc_start", T.TimestampType()),
@@ -116,13 +105,16 @@ API_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+#: Landed extracts whose columns depend on the production types that areas report.
+WIDE_EXTRACTS = ["generation_wide", "generation_archive"]
+
 TABLES = {
     "generation_raw": GENERATION_RAW,
     "prices_raw": PRICES_RAW,
     "fx_rates_raw": FX_RATES_RAW,
     "ipi_raw": IPI_RAW,
-    "generation_wide": GENERATION_WIDE,
     "price_extracts": PRICE_EXTRACTS,
+    "price_archive": PRICE_EXTRACTS,
     "bidding_zones": BIDDING_ZONES,
     "production_types": PRODUCTION_TYPES,
     "nace_labels": NACE_LABELS,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger import schemas
+from gridledger.functions.columns import flatten_header
 
 EXTRACT_ID_COLUMNS = ["utc_start", "area_code", "extract_id", "fetched_at"]
 
@@ -18,12 +19,13 @@ EXTRACT_ID_COLUMNS = ["utc_start", "area_code", "extract_id", "fetched_at"]
 def unpivot_generation(wide: DataFrame, id_cols=EXTRACT_ID_COLUMNS) -> DataFrame:
     """Wide to long: one row per instant and production-type column.
 
-    ``production_type`` is the source type name the column stands for; a
-    column that is not a known type keeps its column name.
+    Every column but the ids is a production type.  ``production_type`` is the
+    source's name for it, joined from its header levels; a column that stands for
+    no known type keeps its column name.
     """
     value_cols = [c for c in wide.columns if c not in id_cols]
     long = wide.unpivot(list(id_cols), value_cols, "type_column", "actual_generation_mw")
-    names = F.create_map(*[x for c in value_cols for x in (F.lit(c), F.lit(schemas.TYPE_BY_COLUMN.get(c, c)))])
+    names = F.create_map(*[x for c in value_cols for x in (F.lit(c), flatten_header(F.array(*map(F.lit, schemas.HEADER_BY_COLUMN.get(c, [c])))))])
     return long.withColumn("production_type", names[F.col("type_column")]).drop("type_column")
 
 

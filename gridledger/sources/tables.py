@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridledger import schemas
 from gridledger.session import use_utc
@@ -28,14 +29,32 @@ class Tables:
         return scan_source(self.spark, self.path(name), name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
+        if name in schemas.TABLES or name in schemas.WIDE_EXTRACTS:
             return self.scan(name)
         raise AttributeError(name)
 
 
 def scan_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan one raw table or lookup with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """Scan one raw table or lookup with its declared schema, or wide extracts with all columns that any file has."""
+    return spark.read.schema(table_schema(spark, path, name)).parquet(path)
+
+
+def table_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema of a table.  Wide extracts gain a column with each new production type, so theirs is found in the data."""
+    if name in schemas.WIDE_EXTRACTS:
+        return schemas.wide_extract(spark.read.option("mergeSchema", True).parquet(path).columns)
+    return schemas.TABLES[name]
+
+
+class Selection:
+    """The same tables with some of them limited by a condition, such as what had arrived by a past time."""
+
+    def __init__(self, tables, **conditions):
+        self._tables, self._conditions = tables, conditions
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = getattr(self._tables, name)
+        return table.where(self._conditions[name]) if self._conditions.get(name) is not None else table
 
 
 def bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

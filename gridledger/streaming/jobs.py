@@ -1,8 +1,8 @@
 """Streaming jobs over landed files.
 
-Sources are read with ``readStream`` from everything in a folder whose name
-starts with the table's name: one file, one file per load, or a dataset folder
-of part files.  ``trigger(availableNow=True)`` processes
+Sources are read with ``readStream`` from ``<table>.parquet``, a file or a
+dataset folder, and from numbered files beside it, ``<table>-<number>.parquet``,
+one for each later load.  ``trigger(availableNow=True)`` processes
 what has landed and stops; the same code runs continuously with a
 processing-time trigger.
 """
@@ -21,7 +21,7 @@ from gridledger.operators import facts, reports, staging, writes
 from gridledger.session import new_run_dir
 from gridledger.sources import payloads as replies
 from gridledger.sources.extracts import attach_zone, drop_missing_readings, unpivot_generation
-from gridledger.sources.tables import Tables, bounded
+from gridledger.sources.tables import Tables, bounded, table_schema
 from gridledger.streaming.slots import SlotTable
 
 TZ = "Europe/Stockholm"
@@ -31,13 +31,14 @@ IPI_CODES = ("28", "29", "29-30")
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one table's Parquet files and dataset folders in ``folder`` (names starting with ``name``).
+    """Stream one table's Parquet files in ``folder``.
 
     A batch takes at most ``max_files_per_trigger`` files (``BATCH_FILES`` by
     default); further files wait for the next batch.
     """
-    r = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
-    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
+    r = spark.readStream.schema(table_schema(spark, path, name)).option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
+    return r.parquet(path)
 
 
 def run_to_end(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -134,8 +135,7 @@ def fx_table(spark: SparkSession, path: str) -> SlotTable:
 def apply_fx_replies(table: SlotTable, batch: DataFrame, tz: str = TZ) -> None:
     """A quote is stored only when dated the day before the local date of its fetch."""
     q = replies.parse_fx_latest(batch)
-    accepted = q.where(F.col("date").isNotNull() & (F.col("date") == F.date_sub(local_day("fetched_at", tz), 1))
-                       & replies.complete_quote())
+    accepted = q.where(F.col("date").isNotNull() & (F.col("date") == F.date_sub(local_day("fetched_at", tz), 1)))
     rows = accepted.select(
         "date", "base", "quote", "rate", F.col("fetched_at").alias("ingested_at"),
         F.trunc("date", "month").alias("month"),

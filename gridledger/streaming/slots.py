@@ -48,7 +48,7 @@ class SlotTable:
     def _with_part(self, df: DataFrame) -> DataFrame:
         if self.part_from is None:
             return df
-        return df.withColumn(self.part, writes.grain_value(self.part_from, self.part))
+        return df.withColumn(self.part, writes.grain_value(F.col(self.part_from).cast("date"), self.part))
 
     def create(self) -> "SlotTable":
         writes.create_table(self.spark, self.path, self.table_schema, [self.part])

@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = [
     "generation_raw", "prices_raw", "generation_wide", "price_extracts", "bidding_zones", "production_types",
-    "fx_rates_raw", "ipi_raw", "nace_labels", "api_payloads",
+    "fx_rates_raw", "ipi_raw", "nace_labels", "api_payloads", "generation_archive", "price_archive",
 ]
 
 

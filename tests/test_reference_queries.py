@@ -49,6 +49,10 @@ CASES = {
     "fx_rate_gap_report": (models.fx_rate_gap_report, ref.FX_RATE_GAP_REPORT_SQL),
     "zone_daily_coverage": (models.zone_daily_coverage, ref.ZONE_DAILY_COVERAGE_SQL),
     "source_freshness_check": (models.source_freshness_check, ref.SOURCE_FRESHNESS_CHECK_SQL),
+    "peak_shift_cost_simulation": (models.peak_shift_cost_simulation, ref.PEAK_SHIFT_COST_SIMULATION_SQL),
+    "price_by_renewable_share": (models.price_by_renewable_share, ref.PRICE_BY_RENEWABLE_SHARE_SQL),
+    "backfill_window_plan": (models.backfill_window_plan, ref.BACKFILL_WINDOW_PLAN_SQL),
+    "cost_mart_restatement": (models.cost_mart_restatement, ref.COST_MART_RESTATEMENT_SQL),
     "ipi_recent_periods": (models.ipi_recent_periods, ref.IPI_RECENT_PERIODS_SQL),
     "fx_latest_parse": (models.fx_latest_parse, ref.FX_LATEST_PARSE_SQL),
     "fx_series_parse": (models.fx_series_parse, ref.FX_SERIES_PARSE_SQL),
