@@ -234,11 +234,26 @@ def load_audit(spark: SparkSession, path: str, schema: T.StructType, predicate=N
     return n
 
 
-def materialize(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str, kind: str = "view") -> DataFrame:
-    """Publish a model in its layer: a temporary view ``<layer>_<name>``, or a rebuilt table."""
-    if kind == "table":
-        path = f"{root}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        df = spark.read.schema(df.schema).parquet(path)
-    df.createOrReplaceTempView(f"{layer}_{name}")
-    return df
+def materialize(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str, by_month_of: str | None = None) -> DataFrame:
+    """Write a model to its layer's folder under ``root``, partitioned by the UTC month of a column if one is named."""
+    path = f"{root}/{layer}/{name}"
+    if by_month_of is None:
+        df.write.parquet(path)
+    else:
+        month = grain_value(F.col(by_month_of).cast("date"), "month")
+        write_table(df.withColumn("month", month), path, ["month"])
+        if stored_grain(spark, path) is None:  # no row, so no partition that would hold the schema
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def publish(spark: SparkSession, root: str, layer: str, name: str, columns: list[str]) -> None:
+    """Make a written model readable as ``layer.name`` from any session of the catalog.
+
+    The name becomes a view of the model's files.  Publishing again points it to
+    the new files in one step, so readers find either all of the old model or
+    all of the new one, and nothing is deleted.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {listed} FROM parquet.`{root}/{layer}/{name}`")

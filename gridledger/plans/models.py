@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import ts_lit
-from gridledger.operators import facts, marts, quality, reports, staging
+from gridledger.operators import facts, marts, quality, reports, staging, writes
+from gridledger.operators.selection import order_series
+from gridledger.session import new_run_dir
 from gridledger.sources import payloads
 from gridledger.sources.extracts import generation_extract_long as _extract_long
 from gridledger.sources.tables import Selection, Tables, bounded
@@ -109,15 +111,14 @@ def market_hourly_fact_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- marts -------------------------------------------------------------------
 
 def offpeak_savings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cost mart in (month, zone) order, published as the view ``mart_energy_cost_simulation``.
+    """The cost mart in (month, zone) order, published as ``mart.mart_energy_cost_simulation``.
 
-    The mart has one row per month and zone, so ordering it is a small sort.
+    The mart has one row per month and zone, so writing and ordering it is small work.
     """
-    from gridledger.operators.selection import order_series
-
-    mart = order_series(cost_mart(Tables(spark, tables_dir)), ["month", "bidding_zone_id"])
-    mart.createOrReplaceTempView("mart_energy_cost_simulation")
-    return mart
+    root = new_run_dir(spark, "offpeak_savings_mart")
+    mart = writes.materialize(spark, cost_mart(Tables(spark, tables_dir)), root, "mart", "mart_energy_cost_simulation")
+    writes.publish(spark, root, "mart", "mart_energy_cost_simulation", mart.columns)
+    return order_series(mart, ["month", "bidding_zone_id"])
 
 
 def offpeak_price_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -546,7 +546,7 @@ batch AS (
 """
 
 
-def _generation_load(lo: str, hi: str, now: str, newest: str, all_zones: bool) -> str:
+def _generation_load(lo: str, hi: str, now: str, newest: str, all_zones: bool, table: str = "generation_wide") -> str:
     if newest == "extract":
         rows = f"""
 newest AS (
@@ -557,7 +557,7 @@ rows AS (SELECT w.* FROM generation_wide w JOIN newest n ON w.area_code = n.area
     else:
         rows = f"""
 rows AS (
-    SELECT * FROM generation_wide WHERE fetched_at <= {_ts(now)}
+    SELECT * FROM {table} WHERE fetched_at <= {_ts(now)}
     QUALIFY row_number() OVER (PARTITION BY area_code, utc_start ORDER BY fetched_at DESC, extract_id DESC) = 1
 ),"""
     zone_cond = "" if all_zones else " AND coalesce(g.bidding_zone IN (SELECT bidding_zone FROM batch), false)"
@@ -856,3 +856,93 @@ SELECT month, bidding_zone_id,
        OR e.cost_saving_percentage IS DISTINCT FROM c.cost_saving_percentage AS restated
 FROM ({_cost_as_of("2024-01-01 00:00:00")}) e FULL JOIN ({OFFPEAK_SAVINGS_MART_SQL}) c USING (month, bidding_zone_id)
 """
+
+GENERATION_DAILY_LOAD_BY_ZONE_SQL = f"""
+SELECT z.bidding_zone, count(b.bidding_zone) AS batch_rows, CASE WHEN count(b.bidding_zone) > 0 THEN 'loaded' ELSE 'skipped' END AS status
+FROM bidding_zones z LEFT JOIN (SELECT * FROM ({GENERATION_DAILY_LOAD_SQL}) WHERE ingested_at = {_NOW}) b USING (bidding_zone)
+GROUP BY 1
+"""
+
+
+def _price_rows_load(lo: str, hi: str, now: str, extracts: str) -> str:
+    """The price table after a load that takes the newest row of each area and instant."""
+    window = f"datetime >= {_ts(lo)} AND datetime < {_ts(hi)}"
+    return f"""
+WITH batch AS (
+    SELECT p.utc_start AS datetime, p.price_eur_mwh, z.bidding_zone, {_ts(now)} AS ingested_at
+    FROM (
+        SELECT * FROM ({extracts}) WHERE fetched_at <= {_ts(now)}
+        QUALIFY row_number() OVER (PARTITION BY area_code, utc_start ORDER BY fetched_at DESC, extract_id DESC) = 1
+    ) p JOIN bidding_zones z USING (area_code)
+    WHERE p.utc_start >= {_ts(lo)} AND p.utc_start < {_ts(hi)}
+)
+SELECT * FROM prices_raw WHERE NOT ({window} AND coalesce(bidding_zone IN (SELECT bidding_zone FROM batch), false))
+UNION ALL SELECT * FROM batch
+"""
+
+
+PRICE_BACKFILL_LOAD_SQL = _price_rows_load(
+    "2022-12-31 23:00:00", "2025-12-30 23:00:00", "2026-01-01 17:00:00",
+    "SELECT * FROM price_extracts UNION ALL BY NAME SELECT * FROM price_archive")
+
+
+def _over(sql: str, **tables: str) -> str:
+    """A statement with other statements in place of raw tables."""
+    for table, body in tables.items():
+        sql = sql.replace(f"FROM {table}\n", f"FROM ({body})\n")
+    return sql
+
+
+_ARCHIVE_WINDOW = ("2022-12-31 23:00:00", "2025-11-30 23:00:00", "2026-01-01 17:00:00")
+
+MARKET_HISTORY_BACKFILL_SQL = _over(
+    MARKET_HOURLY_FACT_SQL, generation_raw=_generation_load(*_ARCHIVE_WINDOW, "row", False, "generation_archive"),
+    prices_raw=_price_rows_load(*_ARCHIVE_WINDOW, "SELECT * FROM price_archive"))
+
+DAILY_WAREHOUSE_RUN_SQL = _over(
+    OFFPEAK_SAVINGS_MART_SQL, generation_raw=GENERATION_DAILY_LOAD_SQL, prices_raw=PRICE_DAILY_LOAD_SQL, fx_rates_raw=FX_DAILY_LOAD_SQL)
+
+
+def _newest_rows(*tables: str) -> str:
+    rows = " UNION ALL BY NAME ".join(f"SELECT * FROM {t}" for t in tables)
+    return f"""(SELECT * FROM ({rows})
+     QUALIFY row_number() OVER (PARTITION BY area_code, utc_start ORDER BY fetched_at DESC, extract_id DESC) = 1)"""
+
+
+def _landed_generation(*tables: str) -> str:
+    """Readings of the newest landed rows."""
+    return f"""
+SELECT l.utc_start AS datetime, {_TYPE_NAME} AS production_type, l.mw AS actual_generation_mw, z.bidding_zone, l.fetched_at AS ingested_at
+FROM (UNPIVOT {_newest_rows(*tables)} ON COLUMNS(* EXCLUDE (utc_start, area_code, extract_id, fetched_at)) INTO NAME type_column VALUE mw) l
+     JOIN bidding_zones z USING (area_code)
+WHERE NOT isnan(l.mw)
+"""
+
+
+def _landed_prices(*tables: str) -> str:
+    return f"""
+SELECT p.utc_start AS datetime, p.price_eur_mwh, z.bidding_zone, p.fetched_at AS ingested_at
+FROM {_newest_rows(*tables)} p JOIN bidding_zones z USING (area_code)
+"""
+
+
+RESUMABLE_ARCHIVE_INGEST_SQL = f"""
+SELECT 'generation' AS source_name, bidding_zone, CAST(date_trunc('month', timezone('UTC', datetime)) AS DATE) AS month,
+       count(*) AS row_count, sum(actual_generation_mw) AS value_sum, max(ingested_at) AS last_fetched_at
+FROM ({_landed_generation("generation_archive")}) GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'prices', bidding_zone, CAST(date_trunc('month', timezone('UTC', datetime)) AS DATE), count(*), sum(price_eur_mwh), max(ingested_at)
+FROM ({_landed_prices("price_archive")}) GROUP BY 1, 2, 3
+"""
+
+WAREHOUSE_BOOTSTRAP_SQL = _over(
+    INDUSTRY_ENERGY_MART_SQL, generation_raw=_landed_generation("generation_archive", "generation_wide"),
+    prices_raw=_landed_prices("price_archive", "price_extracts"), ipi_raw=IPI_PAYLOAD_STREAM_INGEST_SQL,
+    fx_rates_raw=f"""
+SELECT date, base, quote, rate, fetched_at AS ingested_at FROM (
+    SELECT s.date, s.base, s.quote, s.rate, p.fetched_at, p.payload_id FROM ({FX_SERIES_PARSE_SQL}) s JOIN api_payloads p USING (payload_id)
+    UNION ALL
+    SELECT date, base, quote, rate, fetched_at, payload_id FROM ({FX_LATEST_PARSE_SQL})
+    WHERE base = 'EUR' AND quote = 'SEK' AND rate IS NOT NULL AND date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+) QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC, rate DESC) = 1
+""")

@@ -1,9 +1,9 @@
-"""Build every model, publish each in its layer, and run the data tests.
+"""Build every model from a set of raw tables, run the data tests, and publish the models by layer.
 
-Staging models are views; the intermediate facts and the market fact are
-written once as tables, and both marts read the written market fact.  The
-result lists each published model and each data test with its row count
-(failing rows for tests) and a status.
+Each model is written once and read by those after it: readings are
+deduplicated once, and both marts read the written market fact.  Names are
+published only after the last model and test is written, so a build that fails
+leaves the models of the build before in place.
 """
 
 from __future__ import annotations
@@ -14,75 +14,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.operators import facts, marts, quality, staging, writes
-from gridledger.plans.refresh import store_by_grain
 from gridledger.session import new_run_dir
 from gridledger.sources.calendar import date_dimension
 from gridledger.sources.tables import Tables
 
-
-def _summary(df: DataFrame, layer: str, name: str, kind: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(layer).alias("layer"), F.lit(name).alias("model"), F.lit(kind).alias("kind"), "row_count",
-        F.lit("built").alias("status"),
-    )
-
-
-def _test(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("test").alias("layer"), F.lit(name).alias("model"), F.lit("data_test").alias("kind"), "row_count",
-        F.when(F.col("row_count") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-    )
+#: The schema that each model is published in.
+LAYERS = {
+    "stg_el_generation": "staging", "stg_el_prices": "staging", "stg_fx_rates": "staging", "stg_ipi": "staging",
+    "stg_nace_codes": "staging", "fct_generation": "intermediate", "fct_prices": "intermediate",
+    "dim_nace_codes": "intermediate", "fct_energy_market_hourly": "core", "fct_ipi": "core", "dim_date": "core",
+    "mart_energy_cost_simulation": "mart", "mart_industrial_energy_correlation": "mart",
+}
+#: Failing rows of the data tests are published here.
+TEST_LAYER = "data_tests"
 
 
-def build_models(spark: SparkSession, t: Tables, root: str) -> dict[str, DataFrame]:
+def build_models(spark: SparkSession, t, root: str) -> dict[str, DataFrame]:
+    """Write all models and the failing rows of the data tests under ``root``; ``t`` holds the raw tables and lookups."""
     m: dict[str, DataFrame] = {}
 
-    def publish(layer, name, df, kind):
-        if kind == "table" and name == "fct_energy_market_hourly":
-            path = f"{root}/{layer}/{name}"
-            grain = writes.DEFAULT_GRAIN
-            schema = store_by_grain(df, path, "generation_datetime_utc", grain)
-            df = writes.read_table(spark, path, schema).drop(grain)
-            df.createOrReplaceTempView(f"{layer}_{name}")
-        else:
-            df = writes.materialize(spark, df, root, layer, name, kind)
-        m[name] = df
-        return df
-
-    sg = publish("staging", "stg_el_generation", staging.stage_generation(t.generation_raw), "view")
-    sp = publish("staging", "stg_el_prices", staging.stage_prices(t.prices_raw), "view")
-    sfx = publish("staging", "stg_fx_rates", staging.stage_fx_rates(t.fx_rates_raw), "view")
-    si = publish("staging", "stg_ipi", staging.stage_ipi(t.ipi_raw), "view")
-    sn = publish("staging", "stg_nace_codes", staging.nace_dimension(t.nace_labels), "view")
-    publish("intermediate", "fct_generation", facts.generation_fact(sg, t.bidding_zones, t.production_types), "table")
-    fp = publish("intermediate", "fct_prices", facts.convert_prices(sp, sfx), "table")
-    publish("intermediate", "dim_nace_codes", sn, "table")
-    mf = publish("core", "fct_energy_market_hourly", facts.market_hourly(sg, fp), "table")
-    publish("core", "fct_ipi", staging.fct_ipi(t.ipi_raw), "view")
-    publish("core", "dim_date", date_dimension(spark), "view")
-    publish("mart", "mart_energy_cost_simulation", marts.peak_shift_savings(mf), "view")
-    publish("mart", "mart_industrial_energy_correlation", marts.industry_energy_monthly(mf, si), "table")
+    def write(name: str, df: DataFrame, layer: str | None = None, by_month_of: str | None = None) -> DataFrame:
+        m[name] = writes.materialize(spark, df, root, layer or LAYERS[name], name, by_month_of)
+        return m[name]
+
+    generation = write("stg_el_generation", staging.stage_generation(t.generation_raw), by_month_of="generation_datetime_utc")
+    staged_prices = write("stg_el_prices", staging.stage_prices(t.prices_raw), by_month_of="prices_datetime_utc")
+    rates = write("stg_fx_rates", staging.stage_fx_rates(t.fx_rates_raw))
+    index = write("stg_ipi", staging.stage_ipi(t.ipi_raw))
+    labels = write("stg_nace_codes", staging.nace_dimension(t.nace_labels))
+    write("fct_generation", facts.generation_fact(generation, t.bidding_zones, t.production_types), by_month_of="generation_datetime_utc")
+    prices = write("fct_prices", facts.convert_prices(staged_prices, rates), by_month_of="prices_datetime_utc")
+    codes = write("dim_nace_codes", labels)
+    market = write("fct_energy_market_hourly", facts.market_hourly(generation, prices), by_month_of="generation_datetime_utc")
+    fct_ipi = write("fct_ipi", index)
+    write("dim_date", date_dimension(spark))
+    write("mart_energy_cost_simulation", marts.peak_shift_savings(market))
+    write("mart_industrial_energy_correlation", marts.industry_energy_monthly(market, index))
+    write("not_null_fct_ipi_nace_code", quality.check_not_null(fct_ipi, "nace_code"), TEST_LAYER)
+    write("relationships_fct_ipi_nace_code__dim_nace_codes",
+          quality.check_relationship(fct_ipi, "nace_code", codes, "nace_code"), TEST_LAYER)
     return m
 
 
-MODEL_KINDS = {
-    "stg_el_generation": ("staging", "view"), "stg_el_prices": ("staging", "view"),
-    "stg_fx_rates": ("staging", "view"), "stg_ipi": ("staging", "view"), "stg_nace_codes": ("staging", "view"),
-    "fct_generation": ("intermediate", "table"), "fct_prices": ("intermediate", "table"),
-    "dim_nace_codes": ("intermediate", "table"), "fct_energy_market_hourly": ("core", "table"),
-    "fct_ipi": ("core", "view"), "dim_date": ("core", "view"),
-    "mart_energy_cost_simulation": ("mart", "view"), "mart_industrial_energy_correlation": ("mart", "table"),
-}
+def publish_models(spark: SparkSession, root: str, models: dict[str, DataFrame]) -> None:
+    for name, df in models.items():
+        writes.publish(spark, root, LAYERS.get(name, TEST_LAYER), name, df.columns)
+
+
+def _summary(df: DataFrame, name: str) -> DataFrame:
+    model = name in LAYERS
+    failed = F.when(F.col("row_count") == 0, "pass").otherwise("fail")
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(LAYERS.get(name, TEST_LAYER)).alias("layer"), F.lit(name).alias("model"),
+        F.lit("table" if model else "data_test").alias("kind"), "row_count", (F.lit("built") if model else failed).alias("status"))
 
 
 def warehouse_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    """Build and publish all models of the raw tables; returns each model and data test with its row count."""
     root = new_run_dir(spark, "warehouse_model_build")
-    m = build_models(spark, t, root)
-    parts = [_summary(m[name], layer, name, kind) for name, (layer, kind) in MODEL_KINDS.items()]
-    parts.append(_test(quality.check_not_null(m["fct_ipi"], "nace_code"), "not_null_fct_ipi_nace_code"))
-    parts.append(_test(
-        quality.check_relationship(m["fct_ipi"], "nace_code", m["dim_nace_codes"], "nace_code"),
-        "relationships_fct_ipi_nace_code__dim_nace_codes",
-    ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    models = build_models(spark, Tables(spark, tables_dir), root)
+    publish_models(spark, root, models)
+    return reduce(DataFrame.unionByName, [_summary(df, name) for name, df in models.items()])

@@ -64,7 +64,7 @@ def test_distinct_instants_within_five_percent(spark):
 
 def test_warehouse_build_publishes_every_layer_and_runs_the_tests(spark):
     rows = {r["model"]: r for r in warehouse.warehouse_model_build(spark, tables("sf0.01")).collect()}
-    assert set(warehouse.MODEL_KINDS) <= set(rows)
+    assert set(warehouse.LAYERS) <= set(rows)
     assert rows["fct_generation"]["row_count"] == rows["stg_el_generation"]["row_count"]
     con = duck(tables("sf0.01"))
     assert rows["mart_energy_cost_simulation"]["row_count"] == con.execute(
@@ -74,4 +74,4 @@ def test_warehouse_build_publishes_every_layer_and_runs_the_tests(spark):
         f"SELECT count(*) FROM ({ref.IPI_NULL_CODE_CHECK_SQL})").fetchone()[0]
     assert rows["relationships_fct_ipi_nace_code__dim_nace_codes"]["row_count"] == con.execute(
         f"SELECT count(*) FROM ({ref.IPI_ORPHAN_CODE_CHECK_SQL})").fetchone()[0]
-    assert spark.catalog.tableExists("mart_mart_energy_cost_simulation")
+    assert spark.newSession().table("mart.mart_energy_cost_simulation").count() == rows["mart_energy_cost_simulation"]["row_count"]
