@@ -275,3 +275,28 @@ def missing_ranges(raw: DataFrame, source_name: str, zones: DataFrame, start: st
         F.min("day").alias("start_date"), F.date_add(F.max("day"), 1).alias("end_date"), F.count(F.lit(1)).alias("day_count"),
         F.sum("missing").alias("missing_hours")).select(
         F.lit(source_name).alias("source_name"), "bidding_zone", "start_date", "end_date", "day_count", "missing_hours")
+
+
+def value_differences(delivered: DataFrame, stored: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Values that only one side has or that differ, with both; each side has one row at most for its ``keys``."""
+    sides = delivered.withColumnRenamed(value, "delivered").join(stored.withColumnRenamed(value, "stored"), keys, "full")
+    return sides.where(~F.col("delivered").eqNullSafe(F.col("stored")))
+
+
+def reconciliation(delivered: DataFrame, differences: DataFrame, source_name: str) -> DataFrame:
+    """Per zone and month, how many values agree, differ, are missing from the table or are surplus there.
+
+    Values that agree follow from the delivered ones less those that differ, so the two sides are joined only once.
+    """
+    group = ["bidding_zone", month_start("datetime").alias("month")]
+    total = delivered.groupBy(*group).agg(F.count(F.lit(1)).alias("delivered_count"))
+    both = F.col("delivered").isNotNull() & F.col("stored").isNotNull()
+    found = differences.groupBy(*group).agg(
+        F.count_if(both).alias("changed_count"), F.count_if(F.col("stored").isNull()).alias("missing_count"),
+        F.count_if(F.col("delivered").isNull()).alias("surplus_count"), F.max(F.abs(F.col("delivered") - F.col("stored"))).alias("most"))
+    zero = F.lit(0).cast("long")
+    changed, missing, surplus = (F.coalesce(c, zero) for c in ("changed_count", "missing_count", "surplus_count"))
+    equal = F.coalesce("delivered_count", zero) - changed - missing
+    return total.join(found, ["bidding_zone", "month"], "full").select(
+        F.lit(source_name).alias("source_name"), "bidding_zone", "month", equal.alias("equal_count"), changed.alias("changed_count"),
+        missing.alias("missing_count"), surplus.alias("surplus_count"), F.coalesce("most", F.when(equal > 0, 0.0)).alias("max_difference"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import hour_of_day, hour_start, month_start
+from gridledger.functions.columns import hour_of_day, hour_start, local_day, month_start
 from gridledger.operators.dedupe import latest_prices
 from gridledger.operators.facts import enrich_production_type, fact_totals
 
@@ -299,3 +299,36 @@ def price_by_renewable_share(staged: DataFrame, types: DataFrame, prices: DataFr
         "bidding_zone_id", F.year("hour_start").alias("year"), band.alias("share_band")).agg(
         F.count(F.lit(1)).alias("hour_count"), F.avg("share").alias("avg_renewable_share"),
         F.avg("price_sek").alias("avg_price_sek"), F.count_if(F.col("price_sek") < 0).alias("negative_hours"))
+
+
+def flexible_run_schedule(prices_raw: DataFrame, hours: int = 4, tz: str = "Europe/Stockholm") -> DataFrame:
+    """The cheapest unbroken run of ``hours`` priced hours in each zone and local delivery day, beside the day's mean price.
+
+    Equal means, to 6 decimals, go to the earliest run.  A day has at most 25 hours, which one window orders.
+    """
+    start, price = F.col("hour_start"), F.col("avg_price_eur")
+    priced = hourly_price_resample(prices_raw).where(~F.isnan(price)).withColumn("day", local_day(start, tz))
+    day = Window.partitionBy("bidding_zone", "day")
+    after = [F.lead("avg_price_eur", i).over(day.orderBy("hour_start")) for i in range(hours)]
+    unbroken = F.unix_seconds(F.lead("hour_start", hours - 1).over(day.orderBy("hour_start"))) - F.unix_seconds(start) == 3600 * (hours - 1)
+    runs = priced.select("bidding_zone", "day", price, start.alias("run_start"),
+                         F.when(unbroken, sum(after[1:], after[0]) / hours).alias("run_price_eur"))
+    best = F.min(F.when(F.col("run_price_eur").isNotNull(), F.struct(
+        F.round("run_price_eur", 6).alias("rounded"), "run_start", "run_price_eur"))).alias("best")
+    return runs.groupBy("bidding_zone", "day").agg(best, F.avg(price).alias("day_price_eur")).where("best is not null").select(
+        "bidding_zone", "day", "best.run_start", "best.run_price_eur", "day_price_eur")
+
+
+def chart_figures(chart: str, result: DataFrame) -> DataFrame:
+    """A chart's result as one row for each figure: (chart, measure, month, bidding_zone_id, series, value)."""
+    found = {f.name: f.dataType.typeName() for f in result.schema}
+    figures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+               for c, kind in found.items() if kind in ("double", "integer", "long")]
+
+    def first_of(kind: str, *names: str) -> Column:
+        return next((F.col(c) for c in names if c in found), F.lit(None)).cast(kind)
+
+    return result.select(
+        F.lit(chart).alias("chart"), first_of("date", "month", "observation_month").alias("month"),
+        first_of("string", "bidding_zone_id").alias("bidding_zone_id"), first_of("string", "production_type", "nace_code").alias("series"),
+        F.inline(F.array(*figures))).select("chart", "measure", "month", "bidding_zone_id", "series", "value")

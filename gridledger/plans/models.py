@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.clock import ts_lit
+from gridledger.functions.clock import load_window, ts_lit
 from gridledger.operators import facts, marts, quality, reports, staging, writes
+from gridledger.operators.dedupe import dedupe_readings
 from gridledger.operators.selection import order_series
 from gridledger.session import new_run_dir
 from gridledger.sources import payloads
+from gridledger.sources.extracts import drop_missing_readings, newest_row_per_instant, read_generation, read_prices
 from gridledger.sources.extracts import generation_extract_long as _extract_long
 from gridledger.sources.tables import Selection, Tables, bounded
 
@@ -251,6 +255,55 @@ def peak_shift_cost_simulation(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.peak_shift_cost(price_fact(Tables(spark, tables_dir)))
 
 
+def flexible_run_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest unbroken four hours per zone and delivery day."""
+    return reports.flexible_run_schedule(Tables(spark, tables_dir).prices_raw)
+
+
+def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures of all dashboard charts as one table, published as ``dashboard.snapshot``.
+
+    Charts that share a mart read the same written one.  The name moves to the
+    new snapshot only after every chart is written.
+    """
+    t, root = Tables(spark, tables_dir), new_run_dir(spark, "dashboard_snapshot")
+    prices = price_fact(t)
+    cost = writes.materialize(spark, cost_mart(t), root, "mart", "mart_energy_cost_simulation")
+    industry = writes.materialize(spark, industry_mart(t), root, "mart", "mart_industrial_energy_correlation")
+    charts = {
+        "price_kpis": reports.price_kpis(prices), "price_trend_monthly": reports.price_trend(prices),
+        "zone_price_ranking": reports.zone_price_ranking(prices),
+        "generation_mix": reports.generation_mix(staged_generation(t), t.production_types),
+        "savings_waterfall": reports.savings_waterfall(cost), "savings_by_zone": reports.savings_by_zone(cost),
+        "industry_energy_mart": industry, "price_ipi_trend": reports.price_ipi_trend(industry),
+    }
+    figures = reduce(DataFrame.unionByName, [reports.chart_figures(name, df) for name, df in charts.items()])
+    snapshot = writes.materialize(spark, figures, root, "dashboard", "snapshot")
+    writes.publish(spark, root, "dashboard", "snapshot", snapshot.columns)
+    return snapshot
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str, start: str = "2023-01-01", end: str = "2025-12-01") -> DataFrame:
+    """How the stored generation and prices of local days from ``start`` up to ``end`` agree with the archived extracts.
+
+    Every value that differs is written with both sides, to a table for each source.
+    """
+    t, root = Tables(spark, tables_dir), new_run_dir(spark, "source_reconciliation")
+    lo, hi = map(ts_lit, load_window(None, start, end))
+    zones, out = bounded(t.bidding_zones), []
+    for name, archive, read, keys, value in (
+            ("generation_raw", t.generation_archive, read_generation, ["datetime", "bidding_zone", "production_type"], "actual_generation_mw"),
+            ("prices_raw", t.price_archive, read_prices, ["datetime", "bidding_zone"], "price_eur_mwh")):
+        newest = newest_row_per_instant(archive.where((F.col("utc_start") >= lo) & (F.col("utc_start") < hi)))
+        delivered = drop_missing_readings(read(newest, zones), value).select(*keys, value)
+        rows = t.scan(name).where((F.col("datetime") >= lo) & (F.col("datetime") < hi)).withColumn(value, F.nanvl(value, F.lit(None)))
+        stored = drop_missing_readings(dedupe_readings(rows.select(*keys, "ingested_at", value), keys, ["ingested_at", value]), value)
+        differences = writes.materialize(
+            spark, quality.value_differences(delivered, stored.select(*keys, value), keys, value), root, "differences", name)
+        out.append(quality.reconciliation(delivered, differences, name))
+    return out[0].unionByName(out[1])
+
+
 def price_by_renewable_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price and negative-price hours per zone, year and band of renewable share."""
     t = Tables(spark, tables_dir)

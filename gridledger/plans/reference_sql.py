@@ -946,3 +946,63 @@ SELECT date, base, quote, rate, fetched_at AS ingested_at FROM (
     WHERE base = 'EUR' AND quote = 'SEK' AND rate IS NOT NULL AND date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
 ) QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC, rate DESC) = 1
 """)
+
+
+FLEXIBLE_RUN_SCHEDULE_SQL = f"""
+WITH hours AS (
+    SELECT *, CAST(timezone('{TZ}', hour_start) AS DATE) AS day FROM ({HOURLY_PRICE_RESAMPLE_SQL}) WHERE NOT isnan(avg_price_eur)
+),
+runs AS (
+    SELECT a.bidding_zone, a.day, a.hour_start AS run_start, avg(b.avg_price_eur) AS run_price_eur
+    FROM hours a JOIN hours b ON a.bidding_zone = b.bidding_zone AND a.day = b.day
+         AND b.hour_start >= a.hour_start AND b.hour_start < a.hour_start + INTERVAL 4 HOUR
+    GROUP BY 1, 2, 3 HAVING count(*) = 4
+    QUALIFY row_number() OVER (PARTITION BY a.bidding_zone, a.day ORDER BY round(avg(b.avg_price_eur), 6), a.hour_start) = 1
+)
+SELECT r.*, d.day_price_eur
+FROM runs r JOIN (SELECT bidding_zone, day, avg(avg_price_eur) AS day_price_eur FROM hours GROUP BY 1, 2) d USING (bidding_zone, day)
+"""
+
+
+def _figures(chart: str, sql: str, measures: str, month: str = "NULL", zone: str = "NULL", series: str = "NULL") -> str:
+    values = ", ".join(f"{{'m': '{m}', 'v': CAST({m} AS DOUBLE)}}" for m in measures.split())
+    return f"""
+SELECT '{chart}' AS chart, f.m AS measure, CAST(month AS DATE) AS month, CAST(zone AS VARCHAR) AS bidding_zone_id,
+       CAST(series AS VARCHAR) AS series, f.v AS value
+FROM (SELECT {month} AS month, {zone} AS zone, {series} AS series, unnest([{values}]) AS f FROM ({sql}))
+"""
+
+
+DASHBOARD_SNAPSHOT_SQL = " UNION ALL ".join([
+    _figures("price_kpis", PRICE_KPIS_SQL, "max_price_sek avg_price_sek min_price_sek stddev_price_sek relative_stddev"),
+    _figures("price_trend_monthly", PRICE_TREND_MONTHLY_SQL, "avg_price_sek", "month", "bidding_zone_id"),
+    _figures("zone_price_ranking", ZONE_PRICE_RANKING_SQL, "avg_price_sek price_rank premium_over_cheapest", zone="bidding_zone_id"),
+    _figures("generation_mix", GENERATION_MIX_SQL, "total_generation_mw share", series="production_type"),
+    _figures("savings_waterfall", SAVINGS_WATERFALL_SQL, "standard_cost offpeak_cost gap running_gap", "month", "bidding_zone_id"),
+    _figures("savings_by_zone", SAVINGS_BY_ZONE_SQL, "month_count avg_saving_percentage saving_rank", zone="bidding_zone_id"),
+    _figures("industry_energy_mart", INDUSTRY_ENERGY_MART_SQL, "ipi_index total_generation_mw avg_price_sek total_revenue_sek",
+             "observation_month", series="nace_code"),
+    _figures("price_ipi_trend", PRICE_IPI_TREND_SQL, "avg_price_sek avg_ipi_index", "observation_month"),
+])
+
+
+def _reconciled(table: str, delivered: str, keys: str, value: str) -> str:
+    window = f"datetime >= {_ts(_ARCHIVE_WINDOW[0])} AND datetime < {_ts(_ARCHIVE_WINDOW[1])}"
+    return f"""
+SELECT '{table}' AS source_name, bidding_zone, CAST(date_trunc('month', timezone('UTC', datetime)) AS DATE) AS month,
+       count(*) FILTER (a = b) AS equal_count, count(*) FILTER (a <> b) AS changed_count, count(*) FILTER (b IS NULL) AS missing_count,
+       count(*) FILTER (a IS NULL) AS surplus_count, max(abs(a - b)) AS max_difference
+FROM (SELECT {keys}, {value} AS a FROM ({delivered}) WHERE {window} AND {value} IS NOT NULL AND NOT isnan({value})) d
+FULL JOIN (
+    SELECT * FROM (
+        SELECT {keys}, CASE WHEN isnan({value}) THEN NULL ELSE {value} END AS b, ingested_at FROM {table} WHERE {window}
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY ingested_at DESC, b DESC NULLS LAST) = 1
+    ) WHERE b IS NOT NULL
+) s USING ({keys})
+GROUP BY 1, 2, 3
+"""
+
+
+SOURCE_RECONCILIATION_SQL = (
+    _reconciled("generation_raw", _landed_generation("generation_archive"), "datetime, bidding_zone, production_type", "actual_generation_mw")
+    + " UNION ALL " + _reconciled("prices_raw", _landed_prices("price_archive"), "datetime, bidding_zone", "price_eur_mwh"))

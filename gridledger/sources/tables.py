@@ -39,6 +39,12 @@ def scan_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(spark, path, name)).parquet(path)
 
 
+def load_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a lookup kept as a UTF-8 CSV file with a header, typed by the table's schema; a bad row or header fails."""
+    return (spark.read.schema(schemas.TABLES[name]).option("header", True).option("enforceSchema", False).option("escape", '"')
+            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+
+
 def table_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
     """The schema of a table.  Wide extracts gain a column with each new production type, so theirs is found in the data."""
     if name in schemas.WIDE_EXTRACTS:

@@ -49,6 +49,9 @@ CASES = {
     "fx_rate_gap_report": (models.fx_rate_gap_report, ref.FX_RATE_GAP_REPORT_SQL),
     "zone_daily_coverage": (models.zone_daily_coverage, ref.ZONE_DAILY_COVERAGE_SQL),
     "source_freshness_check": (models.source_freshness_check, ref.SOURCE_FRESHNESS_CHECK_SQL),
+    "flexible_run_schedule": (models.flexible_run_schedule, ref.FLEXIBLE_RUN_SCHEDULE_SQL),
+    "dashboard_snapshot": (models.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT_SQL),
+    "source_reconciliation": (models.source_reconciliation, ref.SOURCE_RECONCILIATION_SQL),
     "peak_shift_cost_simulation": (models.peak_shift_cost_simulation, ref.PEAK_SHIFT_COST_SIMULATION_SQL),
     "price_by_renewable_share": (models.price_by_renewable_share, ref.PRICE_BY_RENEWABLE_SHARE_SQL),
     "backfill_window_plan": (models.backfill_window_plan, ref.BACKFILL_WINDOW_PLAN_SQL),
