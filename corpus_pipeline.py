@@ -32,20 +32,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that are not prose, and documents with little else."""
-    kept = clean_lines(docs).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    kept = clean_lines(docs.select(F.struct(*docs.columns).alias("_document"), "text")).where("kept")
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return kept.select(*[changed.get(c, F.col(f"_document.{c}")).alias(c) for c in docs.columns])
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, since ids may be missing or repeated."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    copies = near_duplicates(rows, key="_row").where("not kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontaminate(rows, read_table(spark, folder, "benchmark"), key="_row").where("contaminated").select("_row")
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
