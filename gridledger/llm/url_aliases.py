@@ -80,6 +80,14 @@ ENTITIES = {"/": "sol|#47|#x2f", ":": "colon|#58|#x3a", "?": "quest|#63|#x3f", "
             "'": "apos|#39|#x27", "#": "num|#35|#x23", "&": "amp|#38|#x26"}
 
 
+def plain_address(written: Column) -> Column:
+    """An address as markup writes it, with its entities decoded."""
+    plain = written
+    for character, names in ENTITIES.items():
+        plain = F.regexp_replace(plain, f"(?i)&(?:{names});", character)
+    return F.when(written.contains("&"), plain).otherwise(written)
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, target): the canonical link and the refresh redirect that a page's markup declares, if any.
 
@@ -88,12 +96,12 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     source = F.col(f"`{html}`")
     tags = F.concat(F.regexp_extract_all(source, F.lit(r"(?i)<link\s[^>]*rel\s*=\s*[\"']?canonical[^>]*>"), F.lit(0)),
                     F.regexp_extract_all(source, F.lit(r"(?i)<meta\s[^>]*http-equiv\s*=\s*[\"']?refresh[^>]*>"), F.lit(0)))
-    target = F.regexp_extract("tag", r"(?i)(?:\shref\s*=\s*[\"']?|;\s*url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
+    target = lambda tag: F.regexp_extract(tag, r"(?i)(?:\shref\s*=\s*[\"']?|;\s*url\s*=\s*[\"']?)([^\"'\s>]+)", 1)
     base = F.regexp_extract(source, r"(?i)<base\s(?:[^>]*\s)?href\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    for character, written in ENTITIES.items():
-        target, base = (F.regexp_replace(x, f"(?i)&(?:{written});", character) for x in (target, base))
-    return (pages.select(F.col(f"`{url}`").alias("url"), base.alias("base"), F.explode(tags).alias("tag")).where("url is not null")
-            .select("url", "base", target.alias("target")).where("target <> ''")
+    # decoded inside the list, so that each address is decoded once and not wherever it is used
+    found = F.transform(tags, lambda tag: F.struct(plain_address(target(tag)).alias("target"), plain_address(base).alias("base")))
+    return (pages.select(F.col(f"`{url}`").alias("url"), F.explode(found).alias("link")).where("url is not null")
+            .select("url", "link.*").where("target <> ''")
             .withColumn("base", F.when(F.col("base") != "", resolve(F.col("url"), F.col("base"))))
             .select("url", resolve(F.coalesce("base", "url"), F.col("target")).alias("target")).where("target is not null"))
 
