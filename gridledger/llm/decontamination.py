@@ -73,7 +73,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     held = F.slice("near", before - F.col("place") + 1, F.size("words"))
     joined = hits.join(bounded(windows), "word", "left").withColumn(
         "found", F.coalesce((F.col("place") <= before) & (F.when(F.col("place") <= before, F.transform(held, small_letters)) == F.col("words")), F.lit(False)))
-    place = lambda c: F.when(F.col("found"), c)
+
+    def place(value: Column) -> Column:
+        return F.when(F.col("found"), value)
+
     return joined.where("found or n_words is not null").select(
         F.col("key").alias(key), F.col("n_words").cast("long").alias("n_words"),
         place(F.col("at") - F.col("place") - F.col("lead")).alias("start"), place(F.size("words")).alias("length"),

@@ -51,7 +51,10 @@ def words_of(text: Column) -> Column:
 
 def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
     """Whether a line holds text worth keeping; blank lines pass."""
-    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(line, F.lit(pattern))
+
     navigation = line.rlike(rf"(?:[|»›•·][ \t]+[^|»›•·]*){{{rules.nav_separators}}}")
     symbols = count(SYMBOLS) > rules.symbols_per_word * count(r"\S+")
     capitals = count(r"\p{Lu}")
@@ -82,7 +85,9 @@ def repeated_words(words: Column, window: int = 8) -> Column:
         order = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def starts(runs: Column) -> Column:
-            same = lambda x, j: (F.get(runs, j - 1)["h"] == x["h"]) | (F.get(runs, j + 1)["h"] == x["h"])
+            def same(x: Column, j: Column) -> Column:
+                return (F.get(runs, j - 1)["h"] == x["h"]) | (F.get(runs, j + 1)["h"] == x["h"])
+
             twice = F.filter(runs, lambda x, j: F.coalesce(same(x, j), (F.get(runs, j + 1)["h"] == x["h"]), F.lit(False)))
             return F.array_sort(F.transform(twice, lambda x: x["i"]))
 

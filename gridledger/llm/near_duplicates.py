@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.components import connected_components, cut_lineage
+from gridledger.llm.components import FREQUENT, connected_components, cut_lineage, join_groups
 from gridledger.llm.textblocks import SPACED, blocks, distinct, mix, shingles, word_hashes
 
 
@@ -41,13 +41,17 @@ class NearDuplicateSettings:
     """``shingle`` words a shingle; link from ``percent`` per cent similarity.
 
     With 20 values of four MinHashes a side, a pair of exactly 80 % similarity
-    shares a table entry with probability 0.9999.
+    shares a table entry with probability 0.9999.  Values of ``frequent`` texts or
+    more are joined by broadcast, and texts are paired at most ``part`` by all
+    others of their value in one task; neither changes the result.
     """
 
     shingle: int = 5
     percent: int = 80
     side: int = 20
     depth: int = 4
+    frequent: int = FREQUENT
+    part: int = 10_000
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -128,10 +132,10 @@ def _similar(settings: NearDuplicateSettings) -> Column:
     return F.col("shared") * 100 >= settings.percent * F.col("total")
 
 
-def _closest(shared: DataFrame) -> DataFrame:
+def _closest(shared: DataFrame, most: int, frequent: int) -> DataFrame:
     """(head, id): for each text of ``shared(i, a, id, own)``, the text of another group that leads most of its values."""
-    heads = shared.groupBy("i", "a").agg(F.min(F.struct("own", "id")).alias("first"))
-    return (shared.join(heads, ["i", "a"]).where("own <> first.own")
+    first = F.min(F.struct("own", "id")).alias("first")
+    return (join_groups(shared.select("i", "a", "id", "own"), ["i", "a"], [first], most, frequent).where("own <> first.own")
             .groupBy("id", F.col("first.id").alias("head")).agg(F.count("*").alias("c"))
             .groupBy("id").agg(F.max_by("head", F.struct("c", -F.col("head"))).alias("head")).select("head", "id"))
 
@@ -168,8 +172,11 @@ def _open_pairs(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """
     share, count = settings.percent / 100, 2 * settings.side * settings.depth
     limit = count * (1 - share) + 5 * (count * share * (1 - share)) ** 0.5
-    x, y = texts.alias("x"), texts.alias("y")
-    return x.join(y, (F.col("x.i") == F.col("y.i")) & (F.col("x.a") == F.col("y.a"))
+    # a value of many texts is cut into parts, each of which meets all of its texts
+    parts = F.ceil(F.col("uses") / settings.part).cast("int")
+    x = texts.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).alias("x")
+    y = texts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("y")
+    return x.join(y, (F.col("x.i") == F.col("y.i")) & (F.col("x.a") == F.col("y.a")) & (F.col("x.part") == F.col("y.part"))
                   & (F.col("x.own") < F.col("y.own"))
                   & (F.least("x.common", "y.common") * (100 + settings.percent)
                      >= (F.col("x.n") + F.col("y.n")) * settings.percent)
@@ -197,9 +204,9 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
                           .select("h1", "h2", "n", "r.*"))
 
     # a table entry needs a value of the left collection that two texts share: all others stop here
+    most = classes.count()  # a class has each value once
     left = classes.select("id", F.posexplode("left").alias("i", "a"))
-    met = left.groupBy("i", "a").agg(F.count("*").alias("c")).where("c > 1").drop("c")
-    shared = cut_lineage(left.join(met, ["i", "a"]))
+    shared = cut_lineage(join_groups(left, ["i", "a"], [F.count("*").alias("c")], most, settings.frequent).where("c > 1").drop("c"))
     sets = cut_lineage(source.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(
         _full_sets(settings.shingle), "id long, items array<long>, parity array<long>"))
 
@@ -207,24 +214,24 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         """The rows of ``shared``, with their group, whose value also occurs in another group."""
         owned = shared.join(groups.toDF("id", "component"), "id", "left").select(
             "i", "a", "id", F.coalesce("component", "id").alias("own"))
-        mixed = owned.groupBy("i", "a").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-        return cut_lineage(owned.join(mixed.select("i", "a"), ["i", "a"]))
+        values = [F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("uses")]
+        return cut_lineage(join_groups(owned, ["i", "a"], values, most, settings.frequent).where("low < high").drop("low", "high"))
 
-    links = cut_lineage(_compare(_closest(shared.withColumn("own", F.col("id"))), sets)
+    links = cut_lineage(_compare(_closest(shared.withColumn("own", F.col("id")), most, settings.frequent), sets)
                         .where(_similar(settings)).select("head", "id"))
-    between = apart(connected_components(links.toDF("a", "b")))
-    links = cut_lineage(links.union(_compare(_closest(between), sets).where(_similar(settings)).select("head", "id")))
-    between = apart(connected_components(links.toDF("a", "b")))
+    between = apart(connected_components(links.toDF("a", "b"), settings.frequent))
+    links = cut_lineage(links.union(_compare(_closest(between, most, settings.frequent), sets).where(_similar(settings)).select("head", "id")))
+    between = apart(connected_components(links.toDF("a", "b"), settings.frequent))
     items = sets.join(between.select("id", "own").distinct(), "id").select("id", "own", F.explode("items").alias("item"))
     spread = items.groupBy("item").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     able = (items.join(spread, "item").groupBy("id").agg(F.count("*").alias("common")).join(classes, "id")
             .join(sets.select("id", "parity"), "id")
             .where(F.col("common") * 100 >= F.col("n") * settings.percent))
     texts = between.join(able, "id").select(
-        "i", "a", "id", "own", "n", "common", "right", "sketch", "parity", F.slice("left", 1, F.col("i")).alias("before"))
+        "i", "a", "uses", "id", "own", "n", "common", "right", "sketch", "parity", F.slice("left", 1, F.col("i")).alias("before"))
     pairs = cut_lineage(_open_pairs(texts, settings))
     links = links.union(_compare(pairs, sets).where(_similar(settings)).select("head", "id"))
-    groups = connected_components(links.toDF("a", "b"))
+    groups = connected_components(links.toDF("a", "b"), settings.frequent)
 
     named = classes.select("h1", "h2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))

@@ -274,7 +274,7 @@ def score_texts(docs: DataFrame, trie: ByteTrie, text: str = "text", key: str =
                      pa.array(total), pa.ListArray.from_arrays(cuts, found)], ["row", "key", "score", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
         score, f"row long, key {kind}, score double, rare array<struct<run:long,n:long>>"), "text-scores")
     asked = store(rows.select(F.explode("rare.run").alias("run")).distinct(), "asked-runs")
     looked = (rows.select("row", F.inline("rare")).join(_rare_costs(asked, trie), "run")

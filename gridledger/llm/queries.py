@@ -47,12 +47,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a PPM model and a unigram word model; fold 1 of 5 is held out."""
+    """Log probability of every document under a PPM model and a unigram word model; fold 1 of 5 is held out.
+
+    Rows are joined by id and text, as equal texts have equal scores, so that ids may repeat or be null.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("content")))
     training = docs.where(fold("doc_id", 5) != 1)
-    base = unigram_baseline(docs, training)
-    scores = score_texts(docs, train_ppm(training))
-    return base.join(scores, "doc_id").withColumn("held_out", fold("doc_id", 5) == 1).select(
+    base = unigram_baseline(docs, training, key="row")
+    scores = score_texts(docs, train_ppm(training), key="row").dropDuplicates(["row"])
+    return base.join(scores, "row").select("row.doc_id", "*").withColumn("held_out", fold("doc_id", 5) == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

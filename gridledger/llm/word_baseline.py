@@ -50,8 +50,8 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, text: str = "text", k
 
     Tokens are the words between white space, A-Z lower-cased, and one end.  A
     token seen c times among N training tokens of V kinds costs
-    log10((c + 0.5) / (N + 0.5 * (V + 1))).  Null texts are empty; keys must be
-    unique.
+    log10((c + 0.5) / (N + 0.5 * (V + 1))).  Null texts are empty; keys may repeat
+    or be null.
     """
     counts = store(training.select(F.col(f"`{text}`")).mapInArrow(_count, "word long, uses long")
                          .groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
@@ -63,7 +63,7 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, text: str = "text", k
         words, uses = shared.value
         table = LongMap(words.view(np.uint64), uses)
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 found, offsets = word_hashes(block, SPACED)
                 count = np.append(table.get(found, 0), 0)
                 logs = np.where(count > 0, np.log10(count + 0.5), 0.0)
@@ -72,18 +72,19 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, text: str = "text", k
                 rare = count[:-1] == 0
                 cuts = np.append(0, np.cumsum(rare))[offsets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), pa.array(np.diff(offsets) + 1),
+                    [batch.column(0).slice(block.first, len(block)), batch.column(1).slice(block.first, len(block)),
+                     pa.array(np.diff(offsets) + 1),
                      pa.array(np.diff(known[offsets]) + (ends > 0)), pa.array(np.diff(sums[offsets]) + np.log10(ends + 0.5)),
                      pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(found[rare].view(np.int64)))],
-                    ["key", "n_tokens", "n_known", "logs", "rare"])
+                    ["row", "key", "n_tokens", "n_known", "logs", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = store(docs.select(F.col(f"`{key}`"), F.col(f"`{text}`")).mapInArrow(
-        look_up, f"key {kind}, n_tokens long, n_known long, logs double, rare array<long>"), "word-scores")
-    looked = (rows.select("key", F.explode("rare").alias("word")).join(counts, "word", "left")
-              .groupBy("key").agg(F.count("uses").alias("known"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + 0.5)).alias("more")))
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
+        look_up, f"row long, key {kind}, n_tokens long, n_known long, logs double, rare array<long>"), "word-scores")
+    looked = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+              .groupBy("row").agg(F.count("uses").alias("known"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + 0.5)).alias("more")))
     per_token = float(np.log10(total + 0.5 * (kinds + 1)))
-    return rows.join(looked, "key", "left").select(
+    return rows.join(looked, "row", "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"))
