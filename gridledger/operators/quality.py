@@ -7,7 +7,7 @@ map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import ts_lit
@@ -259,7 +259,10 @@ def missing_ranges(raw: DataFrame, source_name: str, zones: DataFrame, start: st
     hour with any row is there.  Rows are reduced to hours, then days, and only
     zones and days, never hours, are listed to find what has no row at all.
     """
-    midnight = lambda day: F.to_utc_timestamp(day.cast("timestamp"), tz)
+
+    def midnight(day: Column) -> Column:
+        return F.to_utc_timestamp(day.cast("timestamp"), tz)
+
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     hours = (raw.where((F.col("datetime") >= midnight(first)) & (F.col("datetime") < midnight(last)))
              .select("bidding_zone", F.date_trunc("hour", "datetime").alias("hour")).distinct())
