@@ -34,6 +34,8 @@ _BEFORE, _AFTER = 0xFE, 0xFF
 _SHORT = 3
 #: About so many runs are rated in one task.
 _SHARE = 1 << 16
+#: Texts are read in blocks of about so many bytes, and so many runs are rated at once: each takes some 60 bytes of memory meanwhile.
+_PART = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ class ByteTrie:
     counts: DataFrame | None = None
 
 
-def _runs(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """(run, document): for every byte and every text's end, the ``order`` bytes before it and itself.
+def _runs(block: Block, order: int) -> np.ndarray:
+    """For every byte and every text's end, text by text: the ``order`` bytes before it and itself.
 
     The byte itself is the lowest one of the number, the one before it the next, and so on.
     """
@@ -75,11 +77,12 @@ def _runs(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
     data[block.offsets[1:] + shift + order] = _AFTER
     runs = data.astype(np.uint64)
     for j in range(1, order + 1):
-        runs[j:] |= data[:-j].astype(np.uint64) << np.uint64(8 * j)
-    document = np.repeat(np.arange(len(n)), n + order + 1)
+        before = data[:-j].astype(np.uint64)
+        before <<= np.uint64(8 * j)
+        runs[j:] |= before
     predicted = np.ones(len(data), dtype=bool)
     predicted[((block.offsets[:-1] + shift)[:, None] + np.arange(order)).ravel()] = False
-    return runs[predicted], document[predicted]
+    return runs[predicted]
 
 
 def _tally(runs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,23 +93,27 @@ def _tally(runs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_runs(order: int, pending: int = 1 << 20):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, uses = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def out() -> pa.RecordBatch:
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            runs, uses = (np.concatenate(x) for x in zip(*held, strict=True))
+            rank = np.argsort(runs, kind="stable")  # quick, as it is made of sorted parts
+            return _tally(runs[rank], uses[rank])
+
+        def out(runs: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(uses)], ["run", "uses"])
 
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                new = np.sort(_runs(block, order)[0])
-                new, n = _tally(new, np.ones(len(new), dtype=np.int64))
-                every = np.concatenate([runs, new])
-                rank = np.argsort(every, kind="stable")
-                runs, uses = _tally(every[rank], np.concatenate([uses, n])[rank])
-                if len(runs) > pending:
-                    yield out()
-                    runs, uses = runs[:0], uses[:0]
-        if len(runs):
-            yield out()
+            for block in blocks(batch.column(0), _PART):
+                new = _runs(block, order)
+                new.sort()
+                held.append(_tally(new, np.ones(len(new), dtype=np.int64)))
+                if 2 * sum(len(runs) for runs, _ in held[1:]) > pending:
+                    held = [merge()]
+                    if len(held[0][0]) > pending:
+                        yield out(*held.pop())
+        if held:
+            yield out(*merge())
 
     return count
 
@@ -257,9 +264,10 @@ def score_texts(docs: DataFrame, trie: ByteTrie, text: str = "text", key: str =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = _Predictor(shared.value)
         for batch in batches:
-            for block in blocks(batch.column(2)):
-                runs, document = _runs(block, shared.value.order)
-                cost = predictor.score(runs)
+            for block in blocks(batch.column(2), _PART):
+                runs = _runs(block, shared.value.order)
+                document = np.repeat(np.arange(len(block)), np.diff(block.offsets) + 1)
+                cost = np.concatenate([predictor.score(runs[at : at + _PART]) for at in range(0, len(runs), _PART)])
                 rare = np.isnan(cost)
                 total = np.bincount(document, np.where(rare, 0.0, cost), len(block))
                 runs, document = runs[rare], document[rare]
