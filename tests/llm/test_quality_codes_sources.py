@@ -166,3 +166,11 @@ def test_quality_without_both_labels_scores_all_alike(spark, labels):
     frame = spark.createDataFrame([(i, "some text", y) for i, y in enumerate(labels)], "doc_id long, text string, quality int")
     other = spark.createDataFrame([(1, "A"), (2, "b ### c")], "doc_id long, text string")
     assert {r.quality for r in score_quality(other, train_quality(frame, frame)).collect()} == {0.5}
+
+
+def test_quality_learns_from_every_labelled_text(spark):
+    frame = spark.range(21_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") >= 9_000).cast("int").alias("quality"),
+        F.when(F.col("id") >= 9_000, F.concat(F.lit("The mill is old, and number "), "id", F.lit(" is far."))).otherwise(
+            F.concat(F.lit("### $$$ "), "id", F.lit(" ### $$$"))).alias("text"))
+    assert train_quality(frame, frame).quantile == 9 / 21
