@@ -11,20 +11,31 @@ from gridledger.functions.columns import (
 from gridledger.operators.dedupe import dedupe_readings
 
 GENERATION_KEYS = ["datetime", "production_type", "bidding_zone"]
+#: The column by which :func:`by_utc_day` deals rows.
+UTC_DAY = "utc_day"
 
 
-def stage_generation(raw: DataFrame, hour_tz: str = "UTC") -> DataFrame:
+def by_utc_day(df: DataFrame, instant: str) -> DataFrame:
+    """Deal rows to tasks by the UTC day of a column, which becomes ``UTC_DAY``.
+
+    Steps that have this column among their keys then need no shuffle of their
+    own, a task writes few partitions of a table, and rows that arrived together
+    stay side by side, so the one shuffle that is left compresses well.
+    """
+    return df.withColumn(UTC_DAY, F.col(instant).cast("date")).repartition(UTC_DAY)
+
+
+def stage_generation(raw: DataFrame, hour_tz: str = "UTC", by_day: bool = False) -> DataFrame:
     """One reading per (instant, type, zone), UTC wall-clock time, NULL readings as 0.
 
     The newest ``ingested_at`` wins, then the larger reading (NULL counted as 0).
+    With ``by_day`` the readings are dealt by :func:`by_utc_day` and keep its column, for steps that go on with them.
     """
-    mw = fill_default("actual_generation_mw", 0.0)
-    best = dedupe_readings(
-        raw.select(*GENERATION_KEYS, "ingested_at", mw.alias("mw")),
-        GENERATION_KEYS,
-        ["ingested_at", "mw"],
-    )
+    rows = raw.select(*GENERATION_KEYS, "ingested_at", fill_default("actual_generation_mw", 0.0).alias("mw"))
+    day = [UTC_DAY] if by_day else []
+    best = dedupe_readings(by_utc_day(rows, "datetime") if by_day else rows, [*day, *GENERATION_KEYS], ["ingested_at", "mw"])
     return best.select(
+        *day,
         to_utc("datetime").alias("generation_datetime_utc"),
         hour_of_day("datetime", hour_tz).alias("generation_hour"),
         "production_type",
