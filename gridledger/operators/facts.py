@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import date_label, energy_value, time_label, to_utc
+from gridledger.operators.staging import UTC_DAY, by_utc_day
 from gridledger.sources.tables import bounded
 
 FALLBACK_EUR_SEK = 10.8
@@ -53,12 +54,16 @@ def reading_totals(generation: DataFrame, prices: DataFrame) -> DataFrame:
     Prices are added up for each instant and zone before the join, so a reading
     stays one row however often its price was delivered.  ``price_count``,
     ``price_total``, ``generation_total`` and ``revenue_total`` add up what
-    the fact would list.
+    the fact would list.  Readings that are dealt by UTC day stay where they are.
     """
-    at = prices.groupBy(F.col("prices_datetime_utc").alias("generation_datetime_utc"), "bidding_zone_id").agg(
+    keys = ["generation_datetime_utc", "bidding_zone_id"]
+    prices = prices.select(F.col("prices_datetime_utc").alias("generation_datetime_utc"), "bidding_zone_id", "price_sek_mwh")
+    if UTC_DAY in generation.columns:
+        keys, prices = [UTC_DAY, *keys], by_utc_day(prices, "generation_datetime_utc")
+    at = prices.groupBy(*keys).agg(
         F.count("price_sek_mwh").alias("price_count"), F.sum("price_sek_mwh").alias("price_total"))
     mw = F.col("actual_generation_mw")
-    return generation.join(at, ["generation_datetime_utc", "bidding_zone_id"]).select(
+    return generation.join(at, keys).select(
         F.col("generation_datetime_utc").cast("date").alias("date_day"), "bidding_zone_id", "production_type",
         "price_count", "price_total", (mw * F.col("price_count")).alias("generation_total"),
         energy_value(mw, "price_total").alias("revenue_total"))
@@ -91,15 +96,18 @@ def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Each staged reading paired with every SEK price at the same instant and zone, with revenue.
 
     A hash join on (instant, zone): the instant spreads even the largest zone
-    over many tasks.
+    over many tasks.  Readings that are dealt by UTC day stay where they are, and
+    so does the fact, which can then be written as it lies.
     """
-    g = generation.select("generation_datetime_utc", "bidding_zone_id", "production_type", "actual_generation_mw")
+    keys = ["generation_datetime_utc", "bidding_zone_id"]
+    day = [UTC_DAY] if UTC_DAY in generation.columns else []
+    g = generation.select(*day, "generation_datetime_utc", "bidding_zone_id", "production_type", "actual_generation_mw")
     p = prices.select(
         F.col("prices_datetime_utc").alias("generation_datetime_utc"),
         "bidding_zone_id",
         F.col("price_sek_mwh").alias("price_sek_per_mwh"),
     )
-    joined = g.join(p, ["generation_datetime_utc", "bidding_zone_id"], "inner")
+    joined = g.join(by_utc_day(p, "generation_datetime_utc") if day else p, [*day, *keys], "inner")
     return joined.select(
         "generation_datetime_utc",
         date_label("generation_datetime_utc").alias("date_day"),

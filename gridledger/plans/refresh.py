@@ -39,9 +39,12 @@ def collect_days(df: DataFrame, col: str = "day") -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def store_by_grain(df: DataFrame, path: str, ts_col: str, grain: str) -> T.StructType:
-    """Write a fact partitioned by the UTC day or month of ``ts_col``; returns the stored schema."""
-    writes.write_table(df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain)), path, [grain])
+def store_by_grain(df: DataFrame, path: str, ts_col: str, grain: str, dealt: bool = False) -> T.StructType:
+    """Write a fact partitioned by the UTC day or month of ``ts_col``; returns the stored schema.
+
+    The market fact is ``dealt`` by day already, so it is written without another shuffle.
+    """
+    writes.write_table(df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain)), path, [grain], dealt=dealt)
     return writes.with_partition(df.schema, grain, T.DateType())
 
 
@@ -86,8 +89,9 @@ def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str =
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'fact_incremental_refresh')}/fct_generation"
     before = t.generation_raw.where(F.col("ingested_at") < ts_lit(since))
-    first = facts.generation_fact(staging.stage_generation(before), t.bidding_zones, t.production_types)
-    schema = store_by_grain(first, path, "generation_datetime_utc", grain)
+    readings = staging.stage_generation(before, by_day=True).drop(staging.UTC_DAY)
+    first = facts.generation_fact(readings, t.bidding_zones, t.production_types)
+    schema = store_by_grain(first, path, "generation_datetime_utc", grain, dealt=True)
     refresh_generation_fact(spark, path, schema, t, since, grain)
     return writes.read_table(spark, path, schema).drop(grain)
 
@@ -138,14 +142,14 @@ def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str =
     path = f"{new_run_dir(spark, 'market_fact_daily_refresh')}/fct_energy_market_hourly"
     old = F.col("ingested_at") < ts_lit(since)
     first = market_fact(Selection(t, generation_raw=old, prices_raw=old, fx_rates_raw=old))
-    schema = store_by_grain(first, path, "generation_datetime_utc", grain)
+    schema = store_by_grain(first, path, "generation_datetime_utc", grain, dealt=True)
     parts = writes.grain_values(touched_days(t, since, with_generation=True), grain)
     if parts:
         days = writes.days_of(parts, grain)
         rebuilt = market_fact(Selection(t, generation_raw=day_ranges("datetime", days), prices_raw=day_ranges("datetime", days)))
         writes.replace_partitions(
             spark, path, schema, with_part(rebuilt, "generation_datetime_utc", grain), grain, parts,
-            reads_target=False, may_empty=False,
+            reads_target=False, may_empty=False, dealt=True,
         )
     return writes.read_table(spark, path, schema).drop(grain)
 
@@ -156,7 +160,7 @@ def market_hourly_fact(spark: SparkSession, tables_dir: str, grain: str = writes
     """The market fact, written once as a table partitioned by ``grain`` (both marts read it)."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_hourly_fact')}/fct_energy_market_hourly"
-    schema = store_by_grain(market_fact(t), path, "generation_datetime_utc", grain)
+    schema = store_by_grain(market_fact(t), path, "generation_datetime_utc", grain, dealt=True)
     return writes.read_table(spark, path, schema).drop(grain)
 
 

@@ -40,3 +40,17 @@ def test_market_fact_scans_read_only_needed_columns(spark):
 def test_partial_aggregation_before_the_dedupe_shuffle(spark):
     text = plan(models.stage_generation(spark, tables("sf0.01")))
     assert "partial_max" in text
+
+
+def test_market_fact_shuffles_readings_once(spark):
+    # the readings' shuffle and the prices' one serve the dedupe, the join and the write
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(models.market_hourly_fact_view(spark, tables("sf0.01"))).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_revision_report_shuffles_readings_once(spark):
+    assert plan(models.generation_revision_report(spark, tables("sf0.01"))).count("Exchange") == 1
