@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.columns import hour_of_day, hour_start, local_day, month_start
 from gridledger.operators.dedupe import latest_prices
 from gridledger.operators.facts import enrich_production_type, fact_totals
+from gridledger.operators.staging import UTC_DAY
 
 
 def price_kpis(prices: DataFrame) -> DataFrame:
@@ -224,9 +225,10 @@ def hourly_generation_resample(staged: DataFrame) -> DataFrame:
 
 
 def hourly_generation_totals(staged: DataFrame) -> DataFrame:
+    day = [UTC_DAY] if UTC_DAY in staged.columns else []  # readings that are dealt by day stay where they are
     return staged.groupBy(
-        "bidding_zone_id", hour_start("generation_datetime_utc").cast("timestamp_ntz").alias("hour_start")
-    ).agg(F.count(F.lit(1)).alias("reading_count"), F.sum("actual_generation_mw").alias("total_generation_mw"))
+        *day, "bidding_zone_id", hour_start("generation_datetime_utc").cast("timestamp_ntz").alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("reading_count"), F.sum("actual_generation_mw").alias("total_generation_mw")).drop(*day)
 
 
 def offpeak_price_approx(market: DataFrame, q: float = 0.3, accuracy: int = 10000, since: str = "2019-01-01") -> DataFrame:

@@ -100,3 +100,12 @@ def test_replayed_index_reply_keeps_its_repeated_items(spark, scratch):
 def test_day_partitioned_layout(spark, job, sql):
     root = tables("sf0.01")
     assert_same(job(spark, root, grain="day"), duck(root), sql)
+
+
+def test_a_backlog_in_many_batches_rebuilds_its_partitions_once(spark, scratch, monkeypatch):
+    written, replace = [], streams.writes.replace_partitions
+    monkeypatch.setattr(streams.writes, "replace_partitions", lambda *a, **k: (written.extend(a[5]), replace(*a, **k)))
+    folder = _land(scratch, "generation_raw", "ingested_at", 3)
+    out = streams.hourly_generation_stream(spark, folder, max_files_per_trigger=1)
+    assert_same(out, duck(tables("sf0.01")), ref.HOURLY_GENERATION_TOTALS_SQL)
+    assert written and len(written) == len(set(written))
