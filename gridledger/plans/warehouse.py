@@ -33,19 +33,24 @@ def build_models(spark: SparkSession, t, root: str) -> dict[str, DataFrame]:
     """Write all models and the failing rows of the data tests under ``root``; ``t`` holds the raw tables and lookups."""
     m: dict[str, DataFrame] = {}
 
-    def write(name: str, df: DataFrame, layer: str | None = None, by_month_of: str | None = None) -> DataFrame:
-        m[name] = writes.materialize(spark, df, root, layer or LAYERS[name], name, by_month_of)
+    def write(name: str, df: DataFrame, layer: str | None = None, by_month_of: str | None = None,
+              dealt: bool = False) -> DataFrame:
+        m[name] = writes.materialize(spark, df, root, layer or LAYERS[name], name, by_month_of, dealt)
         return m[name]
 
-    generation = write("stg_el_generation", staging.stage_generation(t.generation_raw), by_month_of="generation_datetime_utc")
+    # what is read from a model that is stored by month is written as it lies
+    readings = staging.stage_generation(t.generation_raw, by_day=True).drop(staging.UTC_DAY)
+    generation = write("stg_el_generation", readings, by_month_of="generation_datetime_utc", dealt=True)
     staged_prices = write("stg_el_prices", staging.stage_prices(t.prices_raw), by_month_of="prices_datetime_utc")
     rates = write("stg_fx_rates", staging.stage_fx_rates(t.fx_rates_raw))
     index = write("stg_ipi", staging.stage_ipi(t.ipi_raw))
     labels = write("stg_nace_codes", staging.nace_dimension(t.nace_labels))
-    write("fct_generation", facts.generation_fact(generation, t.bidding_zones, t.production_types), by_month_of="generation_datetime_utc")
-    prices = write("fct_prices", facts.convert_prices(staged_prices, rates), by_month_of="prices_datetime_utc")
+    write("fct_generation", facts.generation_fact(generation, t.bidding_zones, t.production_types),
+          by_month_of="generation_datetime_utc", dealt=True)
+    prices = write("fct_prices", facts.convert_prices(staged_prices, rates), by_month_of="prices_datetime_utc", dealt=True)
     codes = write("dim_nace_codes", labels)
-    market = write("fct_energy_market_hourly", facts.market_hourly(generation, prices), by_month_of="generation_datetime_utc")
+    market = write("fct_energy_market_hourly", facts.market_hourly(staging.by_utc_day(generation, "generation_datetime_utc"), prices),
+                   by_month_of="generation_datetime_utc", dealt=True)
     fct_ipi = write("fct_ipi", index)
     write("dim_date", date_dimension(spark))
     write("mart_energy_cost_simulation", marts.peak_shift_savings(market))
