@@ -101,10 +101,10 @@ def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """
     keys = ["generation_datetime_utc", "bidding_zone_id"]
     day = [UTC_DAY] if UTC_DAY in generation.columns else []
-    g = generation.select(*day, "generation_datetime_utc", "bidding_zone_id", "production_type", "actual_generation_mw")
+    g = generation.select(*day, "bidding_zone_id", "production_type", "generation_datetime_utc", "actual_generation_mw")
     p = prices.select(
-        F.col("prices_datetime_utc").alias("generation_datetime_utc"),
         "bidding_zone_id",
+        F.col("prices_datetime_utc").alias("generation_datetime_utc"),
         F.col("price_sek_mwh").alias("price_sek_per_mwh"),
     )
     joined = g.join(by_utc_day(p, "generation_datetime_utc") if day else p, [*day, *keys], "inner")

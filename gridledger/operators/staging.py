@@ -22,7 +22,7 @@ def by_utc_day(df: DataFrame, instant: str) -> DataFrame:
     own, a task writes few partitions of a table, and rows that arrived together
     stay side by side, so the one shuffle that is left compresses well.
     """
-    return df.withColumn(UTC_DAY, F.col(instant).cast("date")).repartition(UTC_DAY)
+    return df.select(F.col(instant).cast("date").alias(UTC_DAY), "*").repartition(UTC_DAY)
 
 
 def stage_generation(raw: DataFrame, hour_tz: str = "UTC", by_day: bool = False) -> DataFrame:
@@ -31,7 +31,8 @@ def stage_generation(raw: DataFrame, hour_tz: str = "UTC", by_day: bool = False)
     The newest ``ingested_at`` wins, then the larger reading (NULL counted as 0).
     With ``by_day`` the readings are dealt by :func:`by_utc_day` and keep its column, for steps that go on with them.
     """
-    rows = raw.select(*GENERATION_KEYS, "ingested_at", fill_default("actual_generation_mw", 0.0).alias("mw"))
+    # what differs from one reading to the next stands last and together, which makes the shuffled rows smaller
+    rows = raw.select("bidding_zone", "production_type", "ingested_at", "datetime", fill_default("actual_generation_mw", 0.0).alias("mw"))
     day = [UTC_DAY] if by_day else []
     best = dedupe_readings(by_utc_day(rows, "datetime") if by_day else rows, [*day, *GENERATION_KEYS], ["ingested_at", "mw"])
     return best.select(
