@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.functions.columns import flatten_header
+from gridledger.operators.staging import UTC_DAY, by_utc_day
 
 EXTRACT_ID_COLUMNS = ["utc_start", "area_code", "extract_id", "fetched_at"]
 
@@ -66,12 +67,12 @@ def newest_extract_per_area(extracts: DataFrame, not_after=None) -> DataFrame:
 
 
 def newest_row_per_instant(extracts: DataFrame, not_after=None) -> DataFrame:
-    """For each area and instant, the row of the newest extract (ties: larger extract id)."""
+    """For each area and instant, the row of the newest extract (ties: larger extract id), dealt by UTC day."""
     if not_after is not None:
         extracts = extracts.where(F.col("fetched_at") <= not_after)
     rest = [c for c in extracts.columns if c not in ("area_code", "utc_start", "fetched_at", "extract_id")]
     return (
-        extracts.groupBy("area_code", "utc_start")
+        by_utc_day(extracts, "utc_start").groupBy(UTC_DAY, "area_code", "utc_start")
         .agg(F.max(F.struct("fetched_at", "extract_id", *rest)).alias("w"))
         .select("utc_start", *[F.col(f"w.{c}").alias(c) for c in rest], "area_code",
                 F.col("w.extract_id").alias("extract_id"), F.col("w.fetched_at").alias("fetched_at"))

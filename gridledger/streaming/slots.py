@@ -74,27 +74,33 @@ class SlotTable:
         best = slots.groupBy(*keys).agg(F.max(F.struct(*VERSION)).alias("_v")).select(
             *keys, F.col("_v.v_time").alias("v_time"), F.col("_v.v_id").alias("v_id")
         )
-        parts = sorted(r[0] for r in best.select(self.part).distinct().collect())
+        parts = sorted(r[0] for r in slots.select(self.part).distinct().collect())
         if not parts:
             return
         present = writes.existing_partitions(self.spark, self.winners_path, self.part, parts)
         stored = writes.read_table(self.spark, self.winners_path, self.winners_table, self.part, present)
-        cmp = best.join(stored.select(*keys, F.struct(*VERSION).alias("_stored")), keys, "left")
-        # the winning slots of a batch are few (bounded by the batch's units), so they are checked and broadcast
-        newer = bounded(cmp.where(F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))).drop("_stored"))
-        same = bounded(cmp.where(F.struct(*VERSION) == F.col("_stored")).drop("_stored"))
+        cmp = best.join(stored.select(*keys, F.struct(*VERSION).alias("_stored")), keys, "left").select(
+            *keys, *VERSION, (F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))).alias("_newer"),
+            (F.struct(*VERSION) == F.col("_stored")).alias("_same"))
+        with writes.staged(self.spark, cmp.where("_newer or _same"), self.winners_path) as winning:
+            self._replace(rows, winning, stored, keys, parts)
+
+    def _replace(self, rows: DataFrame, winning: DataFrame, stored: DataFrame, keys: list[str], parts: list) -> None:
+        """Store the rows of the winning slots, and their versions among the ``stored`` ones."""
+        # few winning slots (bounded by the batch's units) are broadcast
+        newer, same = (bounded(winning.where(c).select(*keys, *VERSION)) for c in ("_newer", "_same"))
         table_cols = [f.name for f in self.table_schema.fields]
         parts_t = writes.existing_partitions(self.spark, self.path, self.part, parts)
         current = writes.read_table(self.spark, self.path, self.table_schema, self.part, parts_t)
         touched = newer.select(*keys).unionByName(same.select(*keys))
         kept = current.join(touched, keys, "left_anti").select(*table_cols)
         fresh = rows.join(newer, keys + VERSION, "left_semi").select(*table_cols)
-        again = writes.conform(rows.join(same, keys + VERSION, "left_semi"), self.table_schema)
-        merged = again.unionByName(
-            current.join(same.select(*keys), keys, "left_semi").select(*table_cols).exceptAll(again))
-        writes.replace_partitions(
-            self.spark, self.path, self.table_schema, kept.unionByName(fresh).unionByName(merged), self.part, parts,
-        )
+        new = kept.unionByName(fresh) if parts_t else fresh
+        if not same.isEmpty():
+            again = writes.conform(rows.join(same, keys + VERSION, "left_semi"), self.table_schema)
+            new = new.unionByName(again).unionByName(
+                current.join(same.select(*keys), keys, "left_semi").select(*table_cols).exceptAll(again))
+        writes.replace_partitions(self.spark, self.path, self.table_schema, new, self.part, parts, reads_target=bool(parts_t))
         kept_w = stored.join(newer.select(*keys), keys, "left_anti")
         writes.replace_partitions(
             self.spark, self.winners_path, self.winners_table,

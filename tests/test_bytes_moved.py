@@ -1,10 +1,11 @@
 """Tables are written as their rows lie, compressed, and no batch or shuffle does the work of another again."""
 
+import os
 import uuid
 
 from gridledger import schemas
 from gridledger.sources.tables import Tables
-from gridledger.streaming import jobs
+from gridledger.streaming import archive, jobs
 from tests.conftest import tables
 
 
@@ -21,3 +22,10 @@ def test_streamed_rows_are_stored_without_a_shuffle(spark, scratch):
     mirror = jobs.RawMirror(spark, f"{scratch}/mirror", schemas.PRICES_RAW).create()
     prices = Tables(spark, tables("sf0.001")).prices_raw
     assert stages(spark, lambda: mirror.append(prices, 0)) == 1
+
+
+def test_a_stopped_archive_batch_stores_its_readings_once(spark, monkeypatch):
+    applied, apply = [], archive.apply_instants
+    monkeypatch.setattr(archive, "apply_instants", lambda table, *a: (applied.append(os.path.basename(table.path)), apply(table, *a)))
+    archive.resumable_archive_ingest(spark, tables("sf0.001"))
+    assert applied == ["generation_raw", "prices_raw"]
