@@ -4,6 +4,7 @@ import os
 import uuid
 
 from gridledger import schemas
+from gridledger.plans import loads
 from gridledger.sources.tables import Tables
 from gridledger.streaming import archive, jobs
 from tests.conftest import tables
@@ -24,6 +25,11 @@ def test_streamed_rows_are_stored_without_a_shuffle(spark, scratch):
     assert stages(spark, lambda: mirror.append(prices, 0)) == 1
 
 
+def test_raw_tables_are_imported_without_a_shuffle(spark, scratch):
+    prices = Tables(spark, tables("sf0.001")).prices_raw
+    assert stages(spark, lambda: loads.import_timeseries(prices, f"{scratch}/prices")) == 1
+
+
 def test_a_stopped_archive_batch_stores_its_readings_once(spark, monkeypatch):
     applied, apply = [], archive.apply_instants
     monkeypatch.setattr(archive, "apply_instants", lambda table, *a: (applied.append(os.path.basename(table.path)), apply(table, *a)))
