@@ -1,10 +1,14 @@
 """Tables are written as their rows lie, compressed, and no batch or shuffle does the work of another again."""
 
+import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
+import pytest
+
 from gridledger import schemas
-from gridledger.plans import loads
+from gridledger.plans import loads, refresh
 from gridledger.sources.tables import Tables
 from gridledger.streaming import archive, jobs
 from tests.conftest import tables
@@ -35,3 +39,10 @@ def test_a_stopped_archive_batch_stores_its_readings_once(spark, monkeypatch):
     monkeypatch.setattr(archive, "apply_instants", lambda table, *a: (applied.append(os.path.basename(table.path)), apply(table, *a)))
     archive.resumable_archive_ingest(spark, tables("sf0.001"))
     assert applied == ["generation_raw", "prices_raw"]
+
+
+@pytest.mark.parametrize("job", [refresh.market_fact_daily_refresh])
+def test_refreshed_facts_are_stored_compressed(spark, job):
+    folder = job(spark, tables("sf0.001"), grain="month").inputFiles()[0].removeprefix("file:").split("/month=")[0]
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/month=*/*.parquet")]
+    assert {m.row_group(0).column(0).compression for m in files if m.num_row_groups} == {"ZSTD"}
