@@ -41,7 +41,7 @@ def test_a_stopped_archive_batch_stores_its_readings_once(spark, monkeypatch):
     assert applied == ["generation_raw", "prices_raw"]
 
 
-@pytest.mark.parametrize("job", [refresh.market_fact_daily_refresh])
+@pytest.mark.parametrize("job", [refresh.market_fact_daily_refresh, refresh.fact_incremental_refresh])
 def test_refreshed_facts_are_stored_compressed(spark, job):
     folder = job(spark, tables("sf0.001"), grain="month").inputFiles()[0].removeprefix("file:").split("/month=")[0]
     files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/month=*/*.parquet")]
