@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridledger import schemas
-from gridledger.plans import loads, refresh
+from gridledger.operators import reports, staging
+from gridledger.plans import loads, models, refresh
 from gridledger.sources.tables import Tables
 from gridledger.streaming import archive, jobs
 from tests.conftest import tables
@@ -46,3 +47,10 @@ def test_refreshed_facts_are_stored_compressed(spark, job):
     folder = job(spark, tables("sf0.001"), grain="month").inputFiles()[0].removeprefix("file:").split("/month=")[0]
     files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/month=*/*.parquet")]
     assert {m.row_group(0).column(0).compression for m in files if m.num_row_groups} == {"ZSTD"}
+
+
+def test_dashboard_shuffles_readings_before_it_sorts_them(spark, monkeypatch):
+    seen, mix = [], reports.generation_mix
+    monkeypatch.setattr(reports, "generation_mix", lambda staged, types: (seen.extend(staged.columns), mix(staged, types))[1])
+    models.dashboard_snapshot(spark, tables("sf0.001"))
+    assert staging.UTC_DAY in seen
