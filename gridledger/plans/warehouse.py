@@ -41,7 +41,7 @@ def build_models(spark: SparkSession, t, root: str) -> dict[str, DataFrame]:
     # what is read from a model that is stored by month is written as it lies
     readings = staging.stage_generation(t.generation_raw, by_day=True).drop(staging.UTC_DAY)
     generation = write("stg_el_generation", readings, by_month_of="generation_datetime_utc", dealt=True)
-    staged_prices = write("stg_el_prices", staging.stage_prices(t.prices_raw), by_month_of="prices_datetime_utc")
+    staged_prices = write("stg_el_prices", staging.stage_prices(t.prices_raw), by_month_of="prices_datetime_utc", dealt=True)
     rates = write("stg_fx_rates", staging.stage_fx_rates(t.fx_rates_raw))
     index = write("stg_ipi", staging.stage_ipi(t.ipi_raw))
     labels = write("stg_nace_codes", staging.nace_dimension(t.nace_labels))
