@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import date_label, energy_value, time_label, to_utc
-from gridledger.operators.staging import UTC_DAY, by_utc_day
+from gridledger.operators.staging import PART_OF_GRAIN, UTC_DAY, UTC_MONTH, by_utc_day, day_keys
 from gridledger.sources.tables import bounded
 
 FALLBACK_EUR_SEK = 10.8
@@ -92,22 +92,26 @@ def weighted_prices(generation_raw: DataFrame, prices: DataFrame) -> DataFrame:
         "date_day", F.col("generation_datetime_utc").cast("date"))
 
 
-def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
+def market_hourly(generation: DataFrame, prices: DataFrame, grain: str | None = None) -> DataFrame:
     """Each staged reading paired with every SEK price at the same instant and zone, with revenue.
 
     A hash join on (instant, zone): the instant spreads even the largest zone
     over many tasks.  Readings that are dealt by UTC day stay where they are, and
-    so does the fact, which can then be written as it lies.
+    so does the fact, which can then be written as it lies.  If they are dealt
+    for a table of this ``grain``, the fact gets the table's partition column and
+    is sorted by it.
     """
     keys = ["generation_datetime_utc", "bidding_zone_id"]
-    day = [UTC_DAY] if UTC_DAY in generation.columns else []
+    day = day_keys(generation)
     g = generation.select(*day, "bidding_zone_id", "production_type", "generation_datetime_utc", "actual_generation_mw")
     p = prices.select(
         "bidding_zone_id",
         F.col("prices_datetime_utc").alias("generation_datetime_utc"),
         F.col("price_sek_mwh").alias("price_sek_per_mwh"),
     )
-    joined = g.join(by_utc_day(p, "generation_datetime_utc") if day else p, [*day, *keys], "inner")
+    if day:
+        p = by_utc_day(p, "generation_datetime_utc", "month" if UTC_MONTH in day else "day")
+    joined = g.join(p, [*day, *keys], "inner")
     return joined.select(
         "generation_datetime_utc",
         date_label("generation_datetime_utc").alias("date_day"),
@@ -117,4 +121,5 @@ def market_hourly(generation: DataFrame, prices: DataFrame) -> DataFrame:
         "actual_generation_mw",
         "price_sek_per_mwh",
         energy_value("actual_generation_mw", "price_sek_per_mwh").alias("estimated_revenue_sek"),
+        *([F.col(PART_OF_GRAIN[grain]).alias(grain)] if grain else []),
     )

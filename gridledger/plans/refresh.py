@@ -44,12 +44,13 @@ def store_by_grain(df: DataFrame, path: str, ts_col: str, grain: str, dealt: boo
 
     The market fact is ``dealt`` by day already, so it is written without another shuffle.
     """
-    writes.write_table(df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain)), path, [grain], dealt=dealt)
-    return writes.with_partition(df.schema, grain, T.DateType())
+    writes.write_table(with_part(df, ts_col, grain), path, [grain], dealt=dealt)
+    return writes.with_partition(df.drop(grain).schema, grain, T.DateType())
 
 
 def with_part(df: DataFrame, ts_col: str, grain: str) -> DataFrame:
-    return df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain))
+    """``df`` with its partition column, unless it has one."""
+    return df if grain in df.columns else df.withColumn(grain, writes.grain_value(F.col(ts_col).cast("date"), grain))
 
 
 # -- generation fact ------------------------------------------------------------------
@@ -89,7 +90,7 @@ def fact_incremental_refresh(spark: SparkSession, tables_dir: str, since: str =
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'fact_incremental_refresh')}/fct_generation"
     before = t.generation_raw.where(F.col("ingested_at") < ts_lit(since))
-    readings = staging.stage_generation(before, by_day=True).drop(staging.UTC_DAY)
+    readings = staging.stored_by(staging.stage_generation(before, by_day=True, grain=grain), grain)
     first = facts.generation_fact(readings, t.bidding_zones, t.production_types)
     schema = store_by_grain(first, path, "generation_datetime_utc", grain, dealt=True)
     refresh_generation_fact(spark, path, schema, t, since, grain)
@@ -160,7 +161,7 @@ def market_hourly_fact(spark: SparkSession, tables_dir: str, grain: str = writes
     """The market fact, written once as a table partitioned by ``grain`` (both marts read it)."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_hourly_fact')}/fct_energy_market_hourly"
-    schema = store_by_grain(market_fact(t), path, "generation_datetime_utc", grain, dealt=True)
+    schema = store_by_grain(market_fact(t, grain=grain), path, "generation_datetime_utc", grain, dealt=True)
     return writes.read_table(spark, path, schema).drop(grain)
 
 

@@ -110,7 +110,7 @@ def market_history_backfill(spark: SparkSession, tables_dir: str, start: str = "
         loads.import_timeseries(getattr(landed, name), tables.path(name))
         load(spark, tables.path(name), archive, landed.bidding_zones, now, start, end, newest="row")
     path = f"{root}/fct_energy_market_hourly"
-    schema = store_by_grain(market_fact(tables), path, "generation_datetime_utc", "month", dealt=True)
+    schema = store_by_grain(market_fact(tables, grain="month"), path, "generation_datetime_utc", "month", dealt=True)
     return writes.read_table(spark, path, schema).drop("month")
 
 

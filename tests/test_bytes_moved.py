@@ -1,5 +1,6 @@
 """Tables are written as their rows lie, compressed, and no batch or shuffle does the work of another again."""
 
+import datetime as dt
 import glob
 import os
 import uuid
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridledger import schemas
-from gridledger.operators import reports, staging
+from gridledger.functions import clock
+from gridledger.operators import reports, staging, writes
 from gridledger.plans import loads, models, refresh
+from gridledger.session import TASK_SIZE, use_utc
 from gridledger.sources.tables import Tables
 from gridledger.streaming import archive, jobs
 from tests.conftest import tables
@@ -54,3 +57,37 @@ def test_dashboard_shuffles_readings_before_it_sorts_them(spark, monkeypatch):
     monkeypatch.setattr(reports, "generation_mix", lambda staged, types: (seen.extend(staged.columns), mix(staged, types))[1])
     models.dashboard_snapshot(spark, tables("sf0.001"))
     assert staging.UTC_DAY in seen
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_the_market_fact_is_sorted_once_for_all_steps(spark, grain):
+    # one sort of the readings serves their dedupe, the join and the partitioned write; the other is of the prices
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = models.market_fact(Tables(spark, tables("sf0.001")), grain=grain).sortWithinPartitions(grain)
+        assert fact._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_load_writes_its_batch_to_the_table_only(spark, scratch, monkeypatch):
+    lo, hi = (dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc) for day in (10, 12))
+
+    def rows(*days):  # made up for the test
+        return spark.createDataFrame([(dt.datetime(2024, 3, d, tzinfo=dt.timezone.utc), float(d), "SE1", lo) for d in days], schemas.PRICES_RAW)
+
+    loads.import_timeseries(rows(9, 10, 11), f"{scratch}/prices")
+    written, writer = [], writes.writer
+    monkeypatch.setattr(writes, "writer", lambda df: (written.append(df.count()), writer(df))[1])
+    writes.replace_time_range(spark, f"{scratch}/prices", loads.timeseries_schema(schemas.PRICES_RAW, "month"), rows(10, 11),
+                              clock.ts_lit(lo), clock.ts_lit(hi), clock.utc_days(lo, hi), grain="month")
+    assert written == [1, 3]  # the row that stays, then the whole month
+
+
+def test_tasks_are_small_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    use_utc(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == TASK_SIZE["spark.sql.adaptive.advisoryPartitionSizeInBytes"]

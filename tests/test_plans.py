@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from gridledger.plans import models
+from gridledger.sources.tables import Tables
 from tests.conftest import tables
 
 JOBS = sorted(n for n, f in inspect.getmembers(models, inspect.isfunction)
@@ -27,7 +28,7 @@ def test_lookups_and_rates_are_broadcast(spark):
 
 
 def test_cost_mart_pushes_its_date_filter_to_the_scans(spark):
-    text = plan(models.offpeak_savings_mart(spark, tables("sf0.01")))
+    text = plan(models.cost_mart(Tables(spark, tables("sf0.01"))))  # as it is before it is stored
     assert text.count("GreaterThanOrEqual(datetime") >= 2
 
 
