@@ -142,14 +142,14 @@ def market_fact_daily_refresh(spark: SparkSession, tables_dir: str, since: str =
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'market_fact_daily_refresh')}/fct_energy_market_hourly"
     old = F.col("ingested_at") < ts_lit(since)
-    first = market_fact(Selection(t, generation_raw=old, prices_raw=old, fx_rates_raw=old))
+    first = market_fact(Selection(t, generation_raw=old, prices_raw=old, fx_rates_raw=old), grain=grain)
     schema = store_by_grain(first, path, "generation_datetime_utc", grain, dealt=True)
     parts = writes.grain_values(touched_days(t, since, with_generation=True), grain)
     if parts:
         days = writes.days_of(parts, grain)
-        rebuilt = market_fact(Selection(t, generation_raw=day_ranges("datetime", days), prices_raw=day_ranges("datetime", days)))
+        rebuilt = market_fact(Selection(t, generation_raw=day_ranges("datetime", days), prices_raw=day_ranges("datetime", days)), grain=grain)
         writes.replace_partitions(
-            spark, path, schema, with_part(rebuilt, "generation_datetime_utc", grain), grain, parts,
+            spark, path, schema, rebuilt, grain, parts,
             reads_target=False, may_empty=False, dealt=True,
         )
     return writes.read_table(spark, path, schema).drop(grain)
