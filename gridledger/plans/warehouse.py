@@ -39,7 +39,7 @@ def build_models(spark: SparkSession, t, root: str) -> dict[str, DataFrame]:
         return m[name]
 
     # what is read from a model that is stored by month is written as it lies
-    readings = staging.stage_generation(t.generation_raw, by_day=True).drop(staging.UTC_DAY)
+    readings = staging.stored_by(staging.stage_generation(t.generation_raw, by_day=True, grain="month"), "month")
     generation = write("stg_el_generation", readings, by_month_of="generation_datetime_utc", dealt=True)
     staged_prices = write("stg_el_prices", staging.stage_prices(t.prices_raw), by_month_of="prices_datetime_utc", dealt=True)
     rates = write("stg_fx_rates", staging.stage_fx_rates(t.fx_rates_raw))
@@ -49,7 +49,10 @@ def build_models(spark: SparkSession, t, root: str) -> dict[str, DataFrame]:
           by_month_of="generation_datetime_utc", dealt=True)
     prices = write("fct_prices", facts.convert_prices(staged_prices, rates), by_month_of="prices_datetime_utc", dealt=True)
     codes = write("dim_nace_codes", labels)
-    market = write("fct_energy_market_hourly", facts.market_hourly(staging.by_utc_day(generation, "generation_datetime_utc"), prices),
+    # the type, which changes from row to row, stands beside the reading: this makes the shuffled rows smaller
+    readings = generation.select("generation_datetime_utc", "bidding_zone_id", "actual_generation_mw", "production_type")
+    market = write("fct_energy_market_hourly",
+                   facts.market_hourly(staging.by_utc_day(readings, "generation_datetime_utc", "month"), prices, "month"),
                    by_month_of="generation_datetime_utc", dealt=True)
     fct_ipi = write("fct_ipi", index)
     write("dim_date", date_dimension(spark))
